@@ -1,7 +1,6 @@
 """Rule-based insight jobs over the stored facts.
 
-The SQL statements leave out the free-text ``description`` column; checks compare the
-other columns and test separately that each description names its subject and rate.
+The SQL statements spell out the same message wording, so whole rows can be compared.
 """
 
 from __future__ import annotations
@@ -16,7 +15,9 @@ INSIGHT_LOW_CONVERSION_SQL = with_ctes(COURSE_ROWS_SQL) + """,
 m AS (SELECT dataset_id, median(views) AS med FROM course_rows GROUP BY dataset_id)
 SELECT c.dataset_id,
   row_number() OVER (PARTITION BY c.dataset_id ORDER BY views DESC, course_id, course_name, category) AS position,
-  'warning' AS type, course_id, course_name, category, views, conversion_rate
+  'warning' AS type, course_id, course_name, category, views, conversion_rate,
+  '''' || course_name || ''' draws ' || CAST(views AS VARCHAR) || ' views but converts only '
+    || CAST(conversion_rate AS VARCHAR) || '% of them into enrollments.' AS description
 FROM course_rows c JOIN m USING (dataset_id)
 WHERE views >= med AND conversion_rate < 15
 """
@@ -27,9 +28,11 @@ def insight_low_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 
 INSIGHT_BEST_CATEGORY_SQL = with_ctes(CATEGORY_ROWS_SQL) + """
-SELECT dataset_id, 'success' AS type, arg_min(category, (-conversion_rate, category)) AS category,
-       max(conversion_rate) AS conversion_rate
-FROM category_rows GROUP BY dataset_id
+SELECT *, 'Category ''' || category || ''' converts best, at ' || CAST(conversion_rate AS VARCHAR) || '%.'
+         AS description
+FROM (SELECT dataset_id, 'success' AS type, arg_min(category, (-conversion_rate, category)) AS category,
+             max(conversion_rate) AS conversion_rate
+      FROM category_rows GROUP BY dataset_id)
 """
 
 
@@ -38,9 +41,11 @@ def insight_best_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 INSIGHT_PEAK_HOUR_SQL = """
-SELECT dataset_id, 'info' AS type, printf('%02d:00', arg_min(h, (-n, h))) AS hour_label
-FROM (SELECT dataset_id, hour(timestamp) AS h, count(*) AS n FROM enroll_facts GROUP BY ALL)
-GROUP BY dataset_id
+SELECT *, 'Most enrollments happen around ' || hour_label || '; schedule promotions for that hour.'
+         AS description
+FROM (SELECT dataset_id, 'info' AS type, printf('%02d:00', arg_min(h, (-n, h))) AS hour_label
+      FROM (SELECT dataset_id, hour(timestamp) AS h, count(*) AS n FROM enroll_facts GROUP BY ALL)
+      GROUP BY dataset_id)
 """
 
 
@@ -49,7 +54,10 @@ def insight_peak_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 INSIGHT_KEYWORD_GAP_SQL = f"WITH {KEYWORD_MATCH_SQL.strip()}" + """
-SELECT dataset_id, 'danger' AS type, keyword, search_count, conversion_rate FROM (
+SELECT dataset_id, 'danger' AS type, keyword, search_count, conversion_rate,
+  'Searches for ''' || keyword || ''' (' || CAST(search_count AS VARCHAR) || ' searches) convert at only '
+    || CAST(conversion_rate AS VARCHAR) || '%; the catalogue may be missing what they look for.' AS description
+FROM (
   SELECT *, row_number() OVER (PARTITION BY dataset_id
                                ORDER BY conversion_rate, search_count DESC, keyword) AS r
   FROM kr WHERE search_count >= 3 AND conversion_rate < 25) WHERE r = 1

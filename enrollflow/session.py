@@ -61,3 +61,33 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/enrollflow-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python on executors (workbook decoding) need the package there. When
+    it is not installed cluster-wide, a zip of it is written once per session under
+    :func:`shared_dir` and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    key = "spark.enrollflow.shipped"
+    if spark.conf.get(key, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("install enrollflow on the executors; it cannot be shipped to a remote folder")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "enrollflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(key, "true")

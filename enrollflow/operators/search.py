@@ -13,12 +13,17 @@ of the product of the two vocabularies.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enrollflow.functions.actions import ENROLL, SEARCH, VIEW, count_action
 from enrollflow.functions.numeric import rate_or_zero, ratio_pct, round_exact
 from enrollflow.functions.text import is_blank
+from enrollflow.session import ship_package
 
 GRAM = 3
 
@@ -156,3 +161,83 @@ def low_conversion_keywords(
         .where(F.col("rank") <= k)
         .select("dataset_id", "rank", "keyword", "search_count", "views", "enrollments", "conversion_rate")
     )
+
+
+# ---------------------------------------------------------------- regular-expression mode
+
+# Characters with a special meaning in a regular expression.
+_REGEX_SPECIAL = r".^$*+?{}[]\|()"
+
+
+@F.pandas_udf(T.BooleanType())
+def _regex_found(pattern: pd.Series, text: pd.Series) -> pd.Series:
+    """Case-insensitive unanchored search of each pattern in its text. A pattern that
+    does not compile is matched literally (case-insensitive) instead."""
+    cache: dict[str, re.Pattern | None] = {}
+    out = []
+    for p, t in zip(pattern, text):
+        if p not in cache:
+            try:
+                cache[p] = re.compile(p, re.IGNORECASE)
+            except re.error:
+                cache[p] = None
+        rx = cache[p]
+        out.append(bool(rx.search(t)) if rx is not None else p.lower() in t.lower())
+    return pd.Series(out, dtype=bool)
+
+
+def match_keywords_regex(keywords: DataFrame, events: DataFrame) -> DataFrame:
+    """Like :func:`match_keywords`, but each keyword is a case-insensitive regular
+    expression searched anywhere in the recorded keyword.
+
+    Patterns that begin with literal text are joined through the substring index on
+    that text; only patterns without a literal start are tried against every
+    recorded keyword of their dataset. Candidates are confirmed by Python's ``re`` in
+    an Arrow-batched pandas UDF.
+    """
+    ship_package(events.sparkSession)
+    recorded = recorded_keyword_counts(events)
+    grams = recorded.select(
+        "dataset_id",
+        "recorded",
+        F.explode(
+            F.array_distinct(F.concat(*[_substrings(F.col("recorded"), n) for n in range(1, GRAM + 1)]))
+        ).alias("gram"),
+    )
+    probes = keywords.select("dataset_id", "keyword").distinct()
+    special = "".join("\\" + ch for ch in _REGEX_SPECIAL)
+    probes = probes.withColumn("_run", F.regexp_extract("keyword", f"^[^{special}]*", 0))
+    nxt = F.substring(F.col("keyword"), F.length("_run") + 1, 1)
+    usable = F.when(nxt.isin("*", "?", "{"), F.expr("substring(_run, 1, length(_run) - 1)")).otherwise(F.col("_run"))
+    probes = probes.withColumn(
+        "gram",
+        F.when(F.contains(F.col("keyword"), F.lit("|")), F.lit("")).otherwise(F.lower(F.substring(usable, 1, GRAM))),
+    ).drop("_run")
+    indexed = probes.where(F.col("gram") != "").join(grams, ["dataset_id", "gram"]).select(
+        "dataset_id", "keyword", "recorded"
+    )
+    open_ended = (
+        probes.where(F.col("gram") == "")
+        .join(recorded.select("dataset_id", "recorded"), "dataset_id")
+        .select("dataset_id", "keyword", "recorded")
+    )
+    hits = indexed.unionByName(open_ended).where(_regex_found(F.col("keyword"), F.col("recorded")))
+    matched = (
+        hits.join(recorded, ["dataset_id", "recorded"])
+        .groupBy("dataset_id", "keyword")
+        .agg(F.sum("views").alias("views"), F.sum("enrollments").alias("enrollments"))
+    )
+    return (
+        keywords.join(matched, ["dataset_id", "keyword"], "left")
+        .withColumn("views", F.coalesce("views", F.lit(0)).cast("long"))
+        .withColumn("enrollments", F.coalesce("enrollments", F.lit(0)).cast("long"))
+        .withColumn("conversion_rate", round_exact(rate_or_zero("enrollments", "views")))
+    )
+
+
+def keyword_conversion_regex(events: DataFrame) -> DataFrame:
+    """Keyword conversion with every keyword read as a case-insensitive regular
+    expression (the dashboard's original mode: 'ml' also matches 'html')."""
+    return match_keywords_regex(keyword_frequency(events), events).select(
+        "dataset_id", "keyword", "search_count", "views", "enrollments", "conversion_rate"
+    )

@@ -89,3 +89,7 @@ SELECT * FROM (
 
 def low_conversion_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return search.low_conversion_keywords(events(spark, root), k)
+
+
+def keyword_conversion_regex(spark: SparkSession, root: str) -> DataFrame:
+    return search.keyword_conversion_regex(events(spark, root))

@@ -33,7 +33,14 @@ CSV_NULL_TOKENS = (
     "null",
 )
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters Python's str.strip() removes: ASCII controls \t \n \v \f \r, the file,
+# group, record and unit separators, space, NEL, no-break space, and the Unicode space
+# separators, line and paragraph separators.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 
 
@@ -42,8 +49,8 @@ def col_(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (tabs and newlines included)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space exactly as Python's ``str.strip()``."""
+    return F.trim(col_(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -21,17 +21,18 @@ _SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?)?$
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def _group(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
+def _part(parts: Column, i: int) -> Column:
+    """The i-th (0-based) piece of a split, null when absent."""
+    return F.try_element_at(parts, F.lit(i + 1))
 
 
-def _int_or(s: Column, default: int) -> Column:
-    return F.when(s == "", F.lit(default)).otherwise(s.cast("int"))
+def _int_or(c: Column, default: int) -> Column:
+    return F.coalesce(c.cast("int"), F.lit(default))
 
 
 def _seconds(sec: Column, frac: Column) -> Column:
-    whole = F.when(sec == "", F.lit("0")).otherwise(sec)
-    micros = F.when(frac == "", F.lit("0")).otherwise(F.substring(frac, 1, 6))
+    whole = F.coalesce(sec, F.lit("0"))
+    micros = F.coalesce(F.substring(frac, 1, 6), F.lit("0"))
     return F.concat(whole, F.lit("."), micros).cast("decimal(16,6)")
 
 
@@ -49,23 +50,26 @@ def parse_log_timestamp(raw: Column | str) -> Column:
     day-first.
     """
     s = strip_ws(raw)
+    # The full-match patterns guarantee the layout, so one split yields the fields.
+    p = F.split(s, r"[-T:. ]")
     iso = F.try_make_timestamp_ntz(
-        _group(s, _ISO, 1).cast("int"),
-        _group(s, _ISO, 2).cast("int"),
-        _group(s, _ISO, 3).cast("int"),
-        _int_or(_group(s, _ISO, 4), 0),
-        _int_or(_group(s, _ISO, 5), 0),
-        _seconds(_group(s, _ISO, 6), _group(s, _ISO, 7)),
+        _part(p, 0).cast("int"),
+        _part(p, 1).cast("int"),
+        _part(p, 2).cast("int"),
+        _int_or(_part(p, 3), 0),
+        _int_or(_part(p, 4), 0),
+        _seconds(_part(p, 5), _part(p, 6)),
     )
-    a = _group(s, _SLASHED, 1).cast("int")
-    b = _group(s, _SLASHED, 2).cast("int")
+    q = F.split(s, r"[/:]|\s+")
+    a = _part(q, 0).cast("int")
+    b = _part(q, 1).cast("int")
     slashed = F.try_make_timestamp_ntz(
-        _group(s, _SLASHED, 3).cast("int"),
+        _part(q, 2).cast("int"),
         F.when(a <= 12, a).otherwise(b),
         F.when(a <= 12, b).otherwise(a),
-        _int_or(_group(s, _SLASHED, 4), 0),
-        _int_or(_group(s, _SLASHED, 5), 0),
-        _seconds(_group(s, _SLASHED, 6), F.lit("")),
+        _int_or(_part(q, 3), 0),
+        _int_or(_part(q, 4), 0),
+        _seconds(_part(q, 5), F.lit(None).cast("string")),
     )
     return (
         F.when(s.rlike(_ISO), iso)

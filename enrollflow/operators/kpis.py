@@ -27,6 +27,15 @@ def _weighted(events: DataFrame) -> DataFrame:
     return events.withColumn(WEIGHT, F.lit(1).cast("long"))
 
 
+def _only(events: DataFrame, *actions: str) -> DataFrame:
+    """Rows of the given actions. On the pre-counted grain nothing is filtered: the
+    conditional sums ignore other actions, and leaving the grain untouched lets every
+    KPI share one scan and one shuffle of it (Spark reuses the identical exchange)."""
+    if WEIGHT in events.columns:
+        return events
+    return _weighted(events).where(F.col("action").isin(*actions))
+
+
 def _count(action: str):
     return F.coalesce(F.sum(F.when(F.col("action") == action, F.col(WEIGHT))), F.lit(0).cast("long"))
 
@@ -42,9 +51,11 @@ def kpi_grain(events: DataFrame) -> DataFrame:
     one shuffle of the facts; the grain is bounded by courses x spellings x 24 hours
     per dataset, however many events there are.
     """
-    return events.groupBy(
-        "dataset_id", "action", "course_id", "course_name", "category", hour_of("timestamp").alias("hour")
-    ).agg(F.count("*").alias(WEIGHT))
+    return (
+        events.where(F.col("dataset_id").isNotNull())
+        .groupBy("dataset_id", "action", "course_id", "course_name", "category", hour_of("timestamp").alias("hour"))
+        .agg(F.count("*").alias(WEIGHT))
+    )
 
 
 def funnel_counts(events: DataFrame) -> DataFrame:
@@ -65,7 +76,7 @@ def kpi_totals(events: DataFrame) -> DataFrame:
 def kpi_course_averages(events: DataFrame) -> DataFrame:
     """Views and enrollments per distinct viewed course id (0 when none)."""
     agg = (
-        _weighted(events).where(F.col("action").isin(VIEW, ENROLL))
+        _only(events, VIEW, ENROLL)
         .groupBy("dataset_id")
         .agg(
             _count(VIEW).alias("v"),
@@ -87,9 +98,10 @@ def kpi_course_averages(events: DataFrame) -> DataFrame:
 def kpi_highest_viewed(events: DataFrame) -> DataFrame:
     """Most viewed exact course name (ties: smallest name)."""
     per_name = (
-        _weighted(events).where(F.col("action") == VIEW)
+        _only(events, VIEW)
         .groupBy("dataset_id", "course_name")
-        .agg(F.sum(WEIGHT).alias("views"))
+        .agg(_count(VIEW).alias("views"))
+        .where(F.col("views") > 0)
     )
     best = per_name.groupBy("dataset_id").agg(
         F.min(F.struct((-F.col("views")).alias("neg"), F.col("course_name").alias("name"))).alias("b")
@@ -105,7 +117,7 @@ def kpi_lowest_conversion(events: DataFrame, min_views: int = 5) -> DataFrame:
     """Lowest-converting course name among names with ``min_views`` views, or among
     all viewed names when none reaches it."""
     per_name = (
-        _weighted(events).where(F.col("action").isin(VIEW, ENROLL))
+        _only(events, VIEW, ENROLL)
         .groupBy("dataset_id", "course_name")
         .agg(_count(VIEW).alias("views"), _count(ENROLL).alias("enrollments"))
         .where(F.col("views") > 0)
@@ -130,7 +142,7 @@ def kpi_lowest_conversion(events: DataFrame, min_views: int = 5) -> DataFrame:
 def kpi_category_extremes(events: DataFrame) -> DataFrame:
     """Best and worst converting viewed category (unrounded comparison)."""
     per_cat = (
-        _weighted(events).where(F.col("action").isin(VIEW, ENROLL))
+        _only(events, VIEW, ENROLL)
         .groupBy("dataset_id", "category")
         .agg(_count(VIEW).alias("views"), _count(ENROLL).alias("enrollments"))
         .where(F.col("views") > 0)
@@ -153,9 +165,10 @@ def busiest_hour(events: DataFrame, action: str) -> DataFrame:
     """Per dataset with rows of ``action``: the hour of day with most rows (ties:
     smallest hour) as ``peak_hour``."""
     per_hour = (
-        _weighted(events).where(F.col("action") == action)
+        _only(events, action)
         .groupBy("dataset_id", _hour(events).alias("hour"))
-        .agg(F.sum(WEIGHT).alias("n"))
+        .agg(_count(action).alias("n"))
+        .where(F.col("n") > 0)
     )
     return per_hour.groupBy("dataset_id").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("hour").alias("h"))).alias("p")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollflow.operators import clean, ingest, profile
-from enrollflow.plans.common import raw_log, uploads
+from enrollflow.plans.common import raw_lines, raw_log, uploads
 
 _STRIPPED = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _ACTION_SQL = """CASE
@@ -42,7 +42,7 @@ WHERE NOT {_BLANK_TIME_SQL}
 
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_timestamps(raw_log(spark, root), uploads(spark, root))
+    return ingest.parse_timestamps(raw_lines(spark, root), uploads(spark, root))
 
 
 _TOKENS = "('NA', 'N/A', 'null', 'None', 'nan', 'NaN')"
@@ -184,7 +184,7 @@ def clean_fill_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_standardize(spark: SparkSession, root: str) -> DataFrame:
-    return clean.standardize(raw_log(spark, root))
+    return clean.standardize(raw_lines(spark, root))
 
 
 def cleaned_log(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from enrollflow.functions.actions import ENROLL, SEARCH, VIEW
 from enrollflow.operators import clean, ingest, profile
+from enrollflow.plans.common import raw_lines, raw_log
 from enrollflow.session import fresh_dir
 from enrollflow.sources import csv_logs
 from enrollflow.sources.store import CATEGORIES, FACTS, PROFILES, REGISTRY, DatasetStore
@@ -194,7 +195,7 @@ def _store(spark: SparkSession, label: str) -> DatasetStore:
 def ingest_uploaded_logs(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every uploaded log under ``root`` into a new store; return the stored facts."""
     store = _store(spark, "ingest")
-    load_logs(store, read_table(spark, root, RAW_ACTIVITY), read_table(spark, root, UPLOADS))
+    load_logs(store, raw_lines(spark, root), read_table(spark, root, UPLOADS))
     return store_events(store).select(
         F.col("event_id").alias("event_seq"),
         "dataset_id",
@@ -211,7 +212,7 @@ def ingest_uploaded_logs(spark: SparkSession, root: str) -> DataFrame:
 def dataset_profile_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Profile every uploaded log into the catalog and list it back."""
     store = _store(spark, "catalog")
-    log = read_table(spark, root, RAW_ACTIVITY)
+    log = raw_log(spark, root)
     store.replace({PROFILES: profile_catalog(log, read_table(spark, root, UPLOADS))}, log.select("dataset_id"))
     return store.read(PROFILES, PROFILE_SCHEMA).select(
         "dataset_id", "filename", "row_count", "col_count", "duplicate_count", "missing_count", "columns"
@@ -222,7 +223,7 @@ def clean_and_reload(spark: SparkSession, root: str) -> DataFrame:
     """Clean each log (dedup, drop incomplete lines, standardise), save it as a new
     table, re-profile it and reload the dataset's facts from it."""
     store = _store(spark, "clean")
-    log = read_table(spark, root, RAW_ACTIVITY)
+    log = raw_log(spark, root)
     uploads = read_table(spark, root, UPLOADS)
     cleaned = clean.clean_log(log, strategy="drop").select("dataset_id", *LOG_SCHEMA.fieldNames())
     store.replace({CLEANED_LOGS: cleaned}, log.select("dataset_id"))
@@ -258,7 +259,7 @@ def drop_dataset(spark: SparkSession, root: str, dataset_id: int = 1) -> DataFra
 def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export every log as headed CSV (one folder per dataset) and read it back."""
     out = fresh_dir(spark, "export")
-    csv_logs.write_csv_logs(read_table(spark, root, RAW_ACTIVITY), out)
+    csv_logs.write_csv_logs(raw_log(spark, root), out)
     return csv_logs.read_exported_logs(spark, out)
 
 

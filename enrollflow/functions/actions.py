@@ -27,6 +27,23 @@ def normalize_action(raw: Column | str) -> Column:
     )
 
 
-def count_action(action: str, col: str = "action") -> Column:
-    """Number of rows of one action inside an aggregate."""
-    return F.count_if(F.col(col) == F.lit(action))
+WEIGHT = "_n"
+
+
+def count_action(action: str, col: str = "action", weight: str | None = None, only: Column | None = None) -> Column:
+    """Number of rows of one action inside an aggregate.
+
+    With ``weight``, rows are pre-counted and their weights are summed instead; ``only``
+    adds a further condition a row must meet to count.
+    """
+    hit = F.col(col) == F.lit(action)
+    if only is not None:
+        hit = hit & only
+    if weight is None:
+        return F.count_if(hit)
+    return F.coalesce(F.sum(F.when(hit, F.col(weight))), F.lit(0).cast("long"))
+
+
+def weight_of(events) -> str | None:
+    """The weight column of a pre-counted event frame, or None for raw events."""
+    return WEIGHT if WEIGHT in events.columns else None

@@ -15,18 +15,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollflow.functions.actions import ENROLL, SEARCH, VIEW, count_action
+from enrollflow.functions.actions import ENROLL, SEARCH, VIEW, count_action, weight_of
 from enrollflow.functions.numeric import rate_or_zero, ratio_pct, round_scaled
 
 UNCLASSIFIED = "Unclassified"
 
 
 def category_counts(events: DataFrame) -> DataFrame:
-    """Per dataset and viewed category: views, enrollments and the rounded rate."""
+    """Per dataset and viewed category: views, enrollments and the rounded rate.
+
+    Accepts raw events or the pre-counted grain (then without a row filter, so the
+    grain's shuffle can be shared)."""
+    weight = weight_of(events)
+    source = events if weight else events.where(F.col("action").isin(VIEW, ENROLL))
     return (
-        events.where(F.col("action").isin(VIEW, ENROLL))
-        .groupBy("dataset_id", "category")
-        .agg(count_action(VIEW).alias("views"), count_action(ENROLL).alias("enrollments"))
+        source.groupBy("dataset_id", "category")
+        .agg(
+            count_action(VIEW, weight=weight).alias("views"),
+            count_action(ENROLL, weight=weight).alias("enrollments"),
+        )
         .where(F.col("views") > 0)
         .withColumn("conversion_rate", round_scaled(rate_or_zero("enrollments", "views")))
     )

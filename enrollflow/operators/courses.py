@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollflow.functions.actions import ENROLL, SEARCH, VIEW, count_action
+from enrollflow.functions.actions import ENROLL, SEARCH, VIEW, count_action, weight_of
 from enrollflow.functions.numeric import rate_or_zero, round_scaled, stable_hash32
 
 COURSE_KEY = ("course_id", "course_name", "category")
@@ -23,23 +23,31 @@ DIFFICULTY_LEVELS = ("Beginner", "Intermediate", "Advanced")
 
 
 def course_rows(events: DataFrame, with_searches: bool = True) -> DataFrame:
-    """Per dataset and viewed course spelling: views, enrollments, rate, search_count."""
+    """Per dataset and viewed course spelling: views, enrollments, rate, search_count.
+
+    ``events`` may be raw events or the pre-counted grain of
+    :func:`enrollflow.operators.kpis.kpi_grain`; on the grain no row filter is applied
+    before aggregating, so several analyses of one grain share its shuffle.
+    """
     actions = (SEARCH, VIEW, ENROLL) if with_searches else (VIEW, ENROLL)
+    weight = weight_of(events)
     is_view = F.col("action") == VIEW
+    source = events if weight else events.where(F.col("action").isin(*actions) & F.col("course_id").isNotNull())
+    known = F.col("course_id").isNotNull()
     counted = (
-        events.where(F.col("action").isin(*actions) & F.col("course_id").isNotNull())
-        .select(
+        source.select(
             "dataset_id",
             "course_id",
             F.when(is_view, F.col("course_name")).alias("course_name"),
             F.when(is_view, F.col("category")).alias("category"),
             "action",
+            *([weight] if weight else []),
         )
         .groupBy("dataset_id", "course_id", "course_name", "category")
         .agg(
-            count_action(VIEW).alias("views"),
-            count_action(ENROLL).alias("enrollments"),
-            count_action(SEARCH).alias("search_count"),
+            count_action(VIEW, weight=weight, only=known).alias("views"),
+            count_action(ENROLL, weight=weight, only=known).alias("enrollments"),
+            count_action(SEARCH, weight=weight, only=known).alias("search_count"),
         )
     )
     per_id = Window.partitionBy("dataset_id", "course_id")

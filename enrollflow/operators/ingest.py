@@ -8,11 +8,14 @@ Per line, with no shuffle except the lookup of each dataset's upload time:
 3. a null or blank timestamp discards the line; otherwise it is parsed on its own, and
    an unreadable value falls back to the upload time of its dataset;
 4. text defaults: user stripped (null -> 'U_UNKNOWN'), keyword, course id and name
-   null -> '' (not stripped), category null -> 'General' ('' stays '');
+   null -> '' (not stripped), category null -> 'General';
 5. searches keep no course name or category, and an empty course id becomes null.
 
-The upload-time lookup is a join on ``dataset_id`` with one row per dataset; adaptive
-execution broadcasts it when it is small and otherwise splits skewed datasets.
+Only lines whose timestamp cannot be read need their dataset's upload time. When the
+upload registry is provably small (a row count under ``BROADCAST_UPLOAD_ROWS``) it is
+broadcast to every line; otherwise the readable lines pass through without any join and
+only the unreadable ones (a few percent) are joined with a shuffle, so a dataset holding
+a large share of all lines is never shuffled just for the lookup.
 """
 
 from __future__ import annotations
@@ -41,6 +44,9 @@ FACT_COLUMNS = (
     "category",
 )
 
+# Largest upload registry broadcast to every task (two columns: about 16 bytes a row).
+BROADCAST_UPLOAD_ROWS = 2_000_000
+
 UNKNOWN_USER = "U_UNKNOWN"
 DEFAULT_CATEGORY = "General"
 
@@ -50,21 +56,31 @@ def normalize_actions(log: DataFrame) -> DataFrame:
     return log.select("event_seq", F.col("action").alias("raw_action"), normalize_action("action").alias("action"))
 
 
-def with_fallback_time(log: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Add ``fallback_time``: the upload time of the line's dataset."""
-    return log.join(
-        uploads.select("dataset_id", F.col("uploaded_at").alias("fallback_time")), "dataset_id", "left"
+def resolve_times(log: DataFrame, uploads: DataFrame, raw_col: str = "timestamp") -> DataFrame:
+    """Add ``_parsed`` (the value read from ``raw_col``, or null) and ``_time`` (the
+    parsed value, or the upload time of the line's dataset when unreadable)."""
+    parsed = log.withColumn("_parsed", parse_log_timestamp(raw_col))
+    lookup = uploads.select("dataset_id", F.col("uploaded_at").alias("_fallback"))
+    if lookup.count() <= BROADCAST_UPLOAD_ROWS:
+        joined = parsed.join(F.broadcast(lookup), "dataset_id", "left")
+        return joined.withColumn("_time", F.coalesce("_parsed", "_fallback")).drop("_fallback")
+    readable = parsed.where(F.col("_parsed").isNotNull()).withColumn("_time", F.col("_parsed"))
+    unreadable = (
+        parsed.where(F.col("_parsed").isNull())
+        .join(lookup, "dataset_id", "left")
+        .withColumn("_time", F.col("_fallback"))
+        .drop("_fallback")
     )
+    return readable.unionByName(unreadable)
 
 
 def parse_timestamps(log: DataFrame, uploads: DataFrame) -> DataFrame:
     """Lines with a timestamp text: parsed value, or the upload time if unreadable."""
     kept = log.where(~is_blank_timestamp("timestamp"))
-    parsed = with_fallback_time(kept, uploads).withColumn("_parsed", parse_log_timestamp("timestamp"))
-    return parsed.select(
+    return resolve_times(kept, uploads).select(
         "event_seq",
         F.col("timestamp").alias("raw_timestamp"),
-        F.coalesce("_parsed", "fallback_time").alias("timestamp"),
+        F.col("_time").alias("timestamp"),
         F.col("_parsed").isNull().alias("fell_back"),
     )
 
@@ -115,9 +131,7 @@ def log_to_facts(
     routed = cells.withColumn("action", normalize_action("action")).where(
         F.col("action").isNotNull() & ~is_blank_timestamp("timestamp")
     )
-    timed = with_fallback_time(routed, uploads).withColumn(
-        "timestamp", F.coalesce(parse_log_timestamp("timestamp"), F.col("fallback_time"))
-    )
+    timed = resolve_times(routed, uploads).withColumn("timestamp", F.col("_time"))
     is_search = F.col("action") == SEARCH
     course_id = F.coalesce(F.col("course_id"), F.lit(""))
     return timed.select(

@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollflow.functions.actions import ENROLL, VIEW
+from enrollflow.functions.actions import ENROLL, VIEW, WEIGHT
 from enrollflow.functions.timeparse import hour_label
 from enrollflow.operators.categories import category_counts
 from enrollflow.operators.courses import COURSE_KEY, course_rows
-from enrollflow.operators.kpis import busiest_hour
+from enrollflow.operators.kpis import busiest_hour, kpi_grain
 from enrollflow.operators.search import low_conversion_keywords
 
 LOW_CONVERSION_PCT = 15.0
@@ -113,8 +113,14 @@ def insight_keyword_gap(events: DataFrame) -> DataFrame:
 
 
 def business_insights(events: DataFrame) -> DataFrame:
-    """All rules per dataset in order, ``rule_order`` 1, 2, ..."""
-    courses = insight_low_conversion(events).select(
+    """All rules per dataset in order, ``rule_order`` 1, 2, ...
+
+    The course, category and hour rules and the no-data check all read one pre-counted
+    grain of the facts (one scan and one shared shuffle); the keyword rule reads the
+    keyword columns separately.
+    """
+    grain = kpi_grain(events)
+    courses = insight_low_conversion(grain).select(
         "dataset_id",
         F.lit(1).alias("_rule"),
         F.col("position").alias("_pos"),
@@ -123,7 +129,7 @@ def business_insights(events: DataFrame) -> DataFrame:
         F.lit("Low conversion course").alias("title"),
         "description",
     )
-    category = insight_best_category(events).select(
+    category = insight_best_category(grain).select(
         "dataset_id",
         F.lit(2).alias("_rule"),
         F.lit(1).cast("long").alias("_pos"),
@@ -132,7 +138,7 @@ def business_insights(events: DataFrame) -> DataFrame:
         F.lit("Best converting category").alias("title"),
         "description",
     )
-    hour = insight_peak_hour(events).select(
+    hour = insight_peak_hour(grain).select(
         "dataset_id",
         F.lit(3).alias("_rule"),
         F.lit(1).cast("long").alias("_pos"),
@@ -150,7 +156,10 @@ def business_insights(events: DataFrame) -> DataFrame:
         F.lit("Search demand not met").alias("title"),
         "description",
     )
-    viewed = events.where(F.col("action") == VIEW).select("dataset_id").distinct()
+    per_dataset = grain.groupBy("dataset_id").agg(
+        F.sum(F.when(F.col("action") == VIEW, F.col(WEIGHT))).alias("_views")
+    )
+    viewed = per_dataset.where(F.col("_views") > 0).select("dataset_id")
     rules = (
         courses.unionByName(category)
         .unionByName(hour)
@@ -158,9 +167,7 @@ def business_insights(events: DataFrame) -> DataFrame:
         .join(viewed, "dataset_id", "left_semi")
     )
     no_views = (
-        events.select("dataset_id")
-        .distinct()
-        .join(viewed, "dataset_id", "left_anti")
+        per_dataset.where(F.coalesce(F.col("_views"), F.lit(0)) == 0)
         .select(
             "dataset_id",
             F.lit(0).alias("_rule"),

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollflow.functions.actions import ENROLL, SEARCH, VIEW
+from enrollflow.functions.actions import ENROLL, SEARCH, VIEW, WEIGHT
 from enrollflow.functions.numeric import ratio_pct, rate_or_zero, round_exact
 from enrollflow.functions.timeparse import hour_of, hour_range_label
 
 NOT_AVAILABLE = "N/A"
-WEIGHT = "_n"
 
 
 def _weighted(events: DataFrame) -> DataFrame:

@@ -534,3 +534,16 @@ FROM x
 
 def search_share(spark: SparkSession, root: str) -> DataFrame:
     return categories.search_share(events(spark, root))
+
+
+def kpi_summary(
+    spark: SparkSession,
+    root: str,
+    course_id: str = "",
+    category: str = EXAMPLE_CATEGORY,
+    start: str = "2026-04-01",
+    end: str = "2026-06-30",
+) -> DataFrame:
+    """The full KPI row per dataset after the dashboard's course, category and date
+    filters."""
+    return kpis.kpi_summary(apply_filters(events(spark, root), Filters(course_id, category, start, end)))

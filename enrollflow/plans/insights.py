@@ -70,3 +70,30 @@ def insight_keyword_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def business_insights_report(spark: SparkSession, root: str) -> DataFrame:
     return insights.business_insights(events(spark, root))
+
+
+BUSINESS_INSIGHTS_REPORT_SQL = (
+    "WITH low AS (" + INSIGHT_LOW_CONVERSION_SQL + "),\n"
+    "best AS (" + INSIGHT_BEST_CATEGORY_SQL + "),\n"
+    "peak AS (" + INSIGHT_PEAK_HOUR_SQL + "),\n"
+    "gap AS (" + INSIGHT_KEYWORD_GAP_SQL + "),\n"
+    + """
+viewed AS (SELECT DISTINCT dataset_id FROM view_facts),
+any_fact AS (SELECT dataset_id FROM search_facts UNION SELECT dataset_id FROM view_facts
+             UNION SELECT dataset_id FROM enroll_facts),
+rules AS (
+  SELECT dataset_id, 1 AS r, position AS p, type, course_name AS subject, 'Low conversion course' AS title,
+         description FROM low
+  UNION ALL SELECT dataset_id, 2, 1, type, category, 'Best converting category', description FROM best
+  UNION ALL SELECT dataset_id, 3, 1, type, hour_label, 'Peak enrollment hour', description FROM peak
+  UNION ALL SELECT dataset_id, 4, 1, type, keyword, 'Search demand not met', description FROM gap),
+all_rows AS (
+  SELECT * FROM rules WHERE dataset_id IN (SELECT dataset_id FROM viewed)
+  UNION ALL
+  SELECT dataset_id, 0, 1, 'warning', '', 'No Data Available', 'There are no course views to analyse yet.'
+  FROM any_fact WHERE dataset_id NOT IN (SELECT dataset_id FROM viewed))
+SELECT dataset_id, row_number() OVER (PARTITION BY dataset_id ORDER BY r, p) AS rule_order,
+       type, subject, title, description
+FROM all_rows
+"""
+)

@@ -81,7 +81,7 @@ LOG_SCHEMA = T.StructType(
 # ---------------------------------------------------------------- building blocks
 
 
-def profile_catalog(log: DataFrame, uploads: DataFrame) -> DataFrame:
+def profile_catalog_rows(log: DataFrame, uploads: DataFrame) -> DataFrame:
     """One profile row per upload with log lines: sizes, duplicate and missing counts,
     and per-column statistics both as an array of structs and as JSON text."""
     columns = (
@@ -145,7 +145,7 @@ def load_logs(store: DatasetStore, log: DataFrame, uploads: DataFrame, datasets:
         {
             FACTS: facts_for_store(ingest.log_to_facts(log, uploads)),
             CATEGORIES: category_rows(log),
-            PROFILES: profile_catalog(log, uploads),
+            PROFILES: profile_catalog_rows(log, uploads),
             REGISTRY: registry,
         },
         ids,
@@ -213,7 +213,7 @@ def dataset_profile_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Profile every uploaded log into the catalog and list it back."""
     store = _store(spark, "catalog")
     log = raw_log(spark, root)
-    store.replace({PROFILES: profile_catalog(log, read_table(spark, root, UPLOADS))}, log.select("dataset_id"))
+    store.replace({PROFILES: profile_catalog_rows(log, read_table(spark, root, UPLOADS))}, log.select("dataset_id"))
     return store.read(PROFILES, PROFILE_SCHEMA).select(
         "dataset_id", "filename", "row_count", "col_count", "duplicate_count", "missing_count", "columns"
     )
@@ -256,6 +256,41 @@ def drop_dataset(spark: SparkSession, root: str, dataset_id: int = 1) -> DataFra
     )
 
 
+def export_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Clean every log (dedup, drop incomplete lines, standardise), export the cleaned
+    log as headed CSV and read it back."""
+    out = fresh_dir(spark, "export-cleaned")
+    cleaned = clean.clean_log(raw_log(spark, root), strategy="drop")
+    csv_logs.write_csv_logs(cleaned, out)
+    return csv_logs.read_exported_logs(spark, out)
+
+
+def profile_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles stored in the catalog, read back through their JSON column text: one
+    row per dataset and profiled column."""
+    store = _store(spark, "profiles")
+    log = raw_log(spark, root)
+    store.replace({PROFILES: profile_catalog_rows(log, read_table(spark, root, UPLOADS))}, log.select("dataset_id"))
+    stored = store.read(PROFILES, PROFILE_SCHEMA)
+    return stored.select(
+        "dataset_id",
+        "filename",
+        "row_count",
+        "duplicate_count",
+        F.posexplode(F.from_json("columns_json", COLUMN_STATS)).alias("position", "col"),
+    ).select(
+        "dataset_id",
+        "filename",
+        "row_count",
+        "duplicate_count",
+        (F.col("position") + 1).cast("long").alias("position"),
+        "col.name",
+        "col.type",
+        "col.missing_count",
+        "col.unique_count",
+    )
+
+
 def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export every log as headed CSV (one folder per dataset) and read it back."""
     out = fresh_dir(spark, "export")
@@ -306,6 +341,22 @@ FROM uploads u WHERE u.dataset_id <> 1
 """
 
 # A written '' reads back as null, which the export allows.
+PROFILE_CATALOG_SQL = """
+WITH cols AS (""" + "\nUNION ALL\n".join(
+    f"""SELECT dataset_id, {i + 1}::BIGINT AS position, '{c}' AS name, 'string' AS type,
+  count_if({c} IS NULL OR {c} = '') AS missing_count, count(DISTINCT {c}) AS unique_count
+FROM raw_activity GROUP BY dataset_id"""
+    for i, c in enumerate(LOG_COLUMNS)
+) + """),
+sizes AS (SELECT dataset_id, count(*) AS row_count FROM raw_activity GROUP BY dataset_id),
+dups AS (SELECT dataset_id, (sum(n) - count(*))::BIGINT AS duplicate_count
+         FROM (SELECT dataset_id, """ + ", ".join(LOG_COLUMNS) + """, count(*) AS n FROM raw_activity GROUP BY ALL)
+         GROUP BY dataset_id)
+SELECT c.dataset_id, u.filename, s.row_count, d.duplicate_count, c.position, c.name, c.type,
+       c.missing_count, c.unique_count
+FROM cols c JOIN sizes s USING (dataset_id) JOIN dups d USING (dataset_id) JOIN uploads u USING (dataset_id)
+"""
+
 EXPORT_CLEAN_CSV_SQL = """
 SELECT dataset_id, nullif(timestamp, '') AS timestamp, nullif(user_id, '') AS user_id,
   nullif(action, '') AS action, nullif(search_keyword, '') AS search_keyword,

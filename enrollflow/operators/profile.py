@@ -91,7 +91,11 @@ def approx_profile_columns(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS,
     def approx(cells: DataFrame) -> DataFrame:
         return cells.groupBy("dataset_id", "position", "name").agg(
             F.count_if(is_missing("value")).alias("missing_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("approx_unique_count"),
+            # the sketch ignores empty strings, so every value gets a one-letter prefix
+            # (null stays null and is not counted, '' becomes countable)
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col("value")), lg_k)).alias(
+                "approx_unique_count"
+            ),
         )
 
     return _column_stats(log, columns, approx).select(

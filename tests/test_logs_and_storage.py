@@ -201,3 +201,58 @@ def test_stream_counts_survive_restarts(spark, scratch_dir):
         q.stop()
     got = jobs.read_funnel_counts(spark, f"{base}/out").collect()
     assert [tuple(r) for r in got] == [(1, 9, 6, 3, 50.0)]
+
+
+def test_stream_daily_trend_counts_late_rows(spark, scratch_dir):
+    fact = "dataset_id long, {id} long, timestamp timestamp_ntz, user_id string, search_keyword string, course_id string, course_name string, category string"
+    base = os.path.join(scratch_dir, "trend")
+    schemas = {"v": fact.format(id="view_id"), "e": fact.format(id="enroll_id")}
+    for k, schema in schemas.items():
+        spark.createDataFrame([], schema).write.parquet(f"{base}/in/{k}")
+
+    def start():
+        v, e = [jobs.read_stream(spark, f"{base}/in/{k}", spark.createDataFrame([], s).schema, 1) for k, s in schemas.items()]
+        return jobs.start_daily_trend(jobs.daily_trend_stream(v, e), f"{base}/out", f"{base}/ck")
+
+    # made up for the test: August rows of dataset 1 first, then March rows arriving late,
+    # and a dataset (2) that only ever has enrollments
+    batches = [
+        ({"v": [(1, 1, dt.datetime(2026, 8, 20, 9)), (1, 2, dt.datetime(2026, 8, 21, 9))], "e": [(2, 1, dt.datetime(2026, 8, 1))]}),
+        ({"v": [(1, 3, dt.datetime(2026, 3, 2, 9))], "e": [(1, 2, dt.datetime(2026, 3, 2, 10)), (1, 3, dt.datetime(2026, 8, 20, 1))]}),
+    ]
+    for batch in batches:
+        for k, rows in batch.items():
+            full = [(d, i, t, "u", "k", "C", "n", "c") for d, i, t in rows]
+            spark.createDataFrame(full, schemas[k]).write.mode("append").parquet(f"{base}/in/{k}")
+        q = start()
+        q.awaitTermination()
+        q.stop()
+    got = sorted(tuple(r) for r in jobs.read_daily_trend(spark, f"{base}/out").collect())
+    assert got == [
+        (1, dt.date(2026, 3, 2), 1, 1),
+        (1, dt.date(2026, 8, 20), 1, 1),
+        (1, dt.date(2026, 8, 21), 1, 0),
+    ]
+
+
+def test_incremental_ingest_resumes_without_repeats(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "ingest")
+    uploads = uploads_frame(spark, [1, 2])
+    spark.createDataFrame([], LOG).write.parquet(f"{base}/in")
+
+    def start():
+        lines = jobs.read_stream(spark, f"{base}/in", spark.createDataFrame([], LOG).schema, 1)
+        return jobs.start_incremental_ingest(jobs.ingest_stream(lines, uploads), f"{base}/out", f"{base}/ck")
+
+    for part in (LINES[:3], LINES[3:]):
+        log_frame(spark, part).write.mode("append").parquet(f"{base}/in")
+        q = start()
+        q.awaitTermination()
+        q.stop()
+    # a restart with nothing new must not write anything again
+    q = start()
+    q.awaitTermination()
+    q.stop()
+    got = sorted(r["event_seq"] for r in jobs.read_ingested(spark, f"{base}/out").collect())
+    want = sorted(r["event_seq"] for r in ingest.log_to_facts(log_frame(spark, LINES), uploads).collect())
+    assert got == want == [1, 2, 3, 7]

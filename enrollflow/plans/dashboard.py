@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollflow.operators import categories, courses, kpis
+from enrollflow.operators import categories, courses, kpis, users
 from enrollflow.operators.filters import (
     Filters,
     apply_filters,
@@ -547,3 +547,26 @@ def kpi_summary(
     """The full KPI row per dataset after the dashboard's course, category and date
     filters."""
     return kpis.kpi_summary(apply_filters(events(spark, root), Filters(course_id, category, start, end)))
+
+
+COURSE_USER_FUNNEL_SQL = """
+WITH u AS (
+  SELECT dataset_id, course_id, user_id,
+         min(CASE WHEN a = 'v' THEN timestamp END) AS first_view,
+         max(CASE WHEN a = 'e' THEN timestamp END) AS last_enroll
+  FROM (SELECT dataset_id, course_id, user_id, timestamp, 'v' AS a FROM view_facts
+        UNION ALL SELECT dataset_id, course_id, user_id, timestamp, 'e' FROM enroll_facts)
+  WHERE user_id NOT IN ('', 'nan', 'U_UNKNOWN')
+  GROUP BY ALL)
+SELECT dataset_id, course_id, count(first_view) AS viewers, count(last_enroll) AS enrollers,
+  count_if(coalesce(last_enroll >= first_view, false)) AS converted_viewers,
+  CASE WHEN count(first_view) = 0 THEN 0.0
+       ELSE printf('%.2f', count_if(coalesce(last_enroll >= first_view, false))::DOUBLE / count(first_view) * 100)::DOUBLE
+  END AS user_conversion_rate
+FROM u GROUP BY dataset_id, course_id
+"""
+
+
+def course_user_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users per course: viewers, enrollers and viewers who went on to enroll."""
+    return users.course_user_funnel(events(spark, root))

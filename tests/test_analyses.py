@@ -209,3 +209,19 @@ def test_top_viewed_ties_by_key(spark, k):
     views = [(i, 1, ts(1), cid, "n", "D", "") for i, cid in enumerate(["B", "A", "C", "A", "B"])]
     got = rows(courses.top_viewed_courses(make_events(spark, views=views), k), "rank", "course_id")
     assert got == [(1, "A"), (2, "B"), (3, "C")][:k]
+
+
+def test_user_funnel_counts_enrollment_after_first_view(spark):
+    from enrollflow.operators import users
+
+    def facts(rows, id_col):
+        data = [(i, 1, t, u, "C1", "n", "D", "") for i, (u, t) in enumerate(rows)]
+        return spark.createDataFrame(data, FACT.format(id=id_col))
+
+    views = facts([("U1", ts(2)), ("U1", ts(5)), ("U2", ts(3)), ("nan", ts(1)), ("U4", ts(9))], "view_id")
+    enrolls = facts([("U1", ts(4)), ("U2", ts(1)), ("U3", ts(2)), ("nan", ts(2)), ("U4", ts(9))], "enroll_id")
+    s = spark.createDataFrame([], SEARCH)
+    got = users.course_user_funnel(events_from_facts(s, views, enrolls)).collect()[0]
+    # U1 enrolled after viewing, U2 only before, U3 never viewed, U4 at the same moment
+    assert (got["viewers"], got["enrollers"], got["converted_viewers"]) == (3, 4, 2)
+    assert got["user_conversion_rate"] == 66.67

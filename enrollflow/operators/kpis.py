@@ -94,48 +94,52 @@ def kpi_course_averages(events: DataFrame) -> DataFrame:
     )
 
 
-def kpi_highest_viewed(events: DataFrame) -> DataFrame:
-    """Most viewed exact course name (ties: smallest name)."""
-    per_name = (
-        _only(events, VIEW)
+def _per_name(events: DataFrame, *actions: str) -> DataFrame:
+    """Views, enrollments and rate per exact course name with at least one view."""
+    return (
+        _only(events, *actions)
         .groupBy("dataset_id", "course_name")
-        .agg(_count(VIEW).alias("views"))
+        .agg(_count(VIEW).alias("views"), _count(ENROLL).alias("enrollments"))
         .where(F.col("views") > 0)
+        .withColumn("rate", ratio_pct("enrollments", "views"))
     )
-    best = per_name.groupBy("dataset_id").agg(
-        F.min(F.struct((-F.col("views")).alias("neg"), F.col("course_name").alias("name"))).alias("b")
-    )
-    return best.select(
-        "dataset_id",
-        F.col("b.name").alias("highest_viewed_course"),
-        (-F.col("b.neg")).alias("highest_views_count"),
+
+
+def _most_viewed_name():
+    return F.min(F.struct((-F.col("views")).alias("neg"), F.col("course_name").alias("name"))).alias("b")
+
+
+def _least_converting_name(min_views: int):
+    return F.min(
+        F.struct(
+            (F.col("views") < min_views).alias("too_few"),
+            F.col("rate").alias("rate"),
+            F.col("course_name").alias("name"),
+        )
+    ).alias("w")
+
+
+_HIGHEST = (F.col("b.name").alias("highest_viewed_course"), (-F.col("b.neg")).alias("highest_views_count"))
+
+
+def _lowest():
+    return (
+        F.col("w.name").alias("lowest_conversion_course"),
+        round_exact(F.col("w.rate")).alias("lowest_conversion_rate"),
     )
 
 
+def kpi_highest_viewed(events: DataFrame) -> DataFrame:
+    """Most viewed exact course name (ties: smallest name)."""
+    best = _per_name(events, VIEW).groupBy("dataset_id").agg(_most_viewed_name())
+    return best.select("dataset_id", *_HIGHEST)
+
+
 def kpi_lowest_conversion(events: DataFrame, min_views: int = 5) -> DataFrame:
     """Lowest-converting course name among names with ``min_views`` views, or among
     all viewed names when none reaches it."""
-    per_name = (
-        _only(events, VIEW, ENROLL)
-        .groupBy("dataset_id", "course_name")
-        .agg(_count(VIEW).alias("views"), _count(ENROLL).alias("enrollments"))
-        .where(F.col("views") > 0)
-        .withColumn("rate", ratio_pct("enrollments", "views"))
-    )
-    worst = per_name.groupBy("dataset_id").agg(
-        F.min(
-            F.struct(
-                (F.col("views") < min_views).alias("too_few"),
-                F.col("rate").alias("rate"),
-                F.col("course_name").alias("name"),
-            )
-        ).alias("w")
-    )
-    return worst.select(
-        "dataset_id",
-        F.col("w.name").alias("lowest_conversion_course"),
-        round_exact(F.col("w.rate")).alias("lowest_conversion_rate"),
-    )
+    worst = _per_name(events, VIEW, ENROLL).groupBy("dataset_id").agg(_least_converting_name(min_views))
+    return worst.select("dataset_id", *_lowest())
 
 
 def kpi_category_extremes(events: DataFrame) -> DataFrame:
@@ -209,14 +213,36 @@ def funnel(events: DataFrame) -> DataFrame:
 def kpi_summary(events: DataFrame) -> DataFrame:
     """The full KPI row per dataset with any fact; 'N/A' and 0 where there are no
     views (or no enrollments, for the peak hour)."""
-    events = kpi_grain(events)
-    base = kpi_totals(events)
+    grain = kpi_grain(events)
+    base = grain.groupBy("dataset_id").agg(
+        _count(SEARCH).alias("total_searches"),
+        _count(VIEW).alias("total_views"),
+        _count(ENROLL).alias("total_enrollments"),
+        F.count_distinct(F.when(F.col("action") == VIEW, F.col("course_id"))).alias("_n"),
+    )
+    per_course = base.select(
+        "dataset_id",
+        "total_searches",
+        "total_views",
+        "total_enrollments",
+        round_exact(rate_or_zero("total_enrollments", "total_views")).alias("conversion_rate"),
+        round_exact(F.coalesce(F.try_divide(F.col("total_views").cast("double"), F.col("_n")), F.lit(0.0))).alias(
+            "avg_views_per_course"
+        ),
+        round_exact(
+            F.coalesce(F.try_divide(F.col("total_enrollments").cast("double"), F.col("_n")), F.lit(0.0))
+        ).alias("avg_enrollments_per_course"),
+    )
+    names = (
+        _per_name(grain, VIEW, ENROLL)
+        .groupBy("dataset_id")
+        .agg(_most_viewed_name(), _least_converting_name(5))
+        .select("dataset_id", *_HIGHEST, *_lowest())
+    )
     out = (
-        base.join(kpi_course_averages(events), "dataset_id", "left")
-        .join(kpi_highest_viewed(events), "dataset_id", "left")
-        .join(kpi_lowest_conversion(events), "dataset_id", "left")
-        .join(kpi_category_extremes(events), "dataset_id", "left")
-        .join(kpi_peak_hour(events), "dataset_id", "left")
+        per_course.join(names, "dataset_id", "left")
+        .join(kpi_category_extremes(grain), "dataset_id", "left")
+        .join(kpi_peak_hour(grain), "dataset_id", "left")
     )
     na = F.lit(NOT_AVAILABLE)
     zero = F.lit(0.0)

@@ -107,7 +107,7 @@ GROUP BY dataset_id
 
 
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
-    return profile.duplicate_count(raw_log(spark, root))
+    return profile.duplicate_count(raw_lines(spark, root))
 
 
 PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
@@ -119,11 +119,11 @@ FROM raw_activity GROUP BY dataset_id"""
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
-    return profile.profile_columns(raw_log(spark, root))
+    return profile.profile_columns(raw_lines(spark, root))
 
 
 def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
-    return profile.approx_profile_columns(raw_log(spark, root))
+    return profile.approx_profile_columns(raw_lines(spark, root))
 
 
 PREVIEW_ROWS_SQL = """
@@ -144,7 +144,7 @@ FROM raw_activity GROUP BY ALL
 
 
 def clean_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return clean.dedup(raw_log(spark, root))
+    return clean.dedup(raw_lines(spark, root))
 
 
 CLEAN_DROP_MISSING_SQL = "SELECT * FROM raw_activity WHERE " + " AND ".join(
@@ -189,6 +189,6 @@ def clean_standardize(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_log(spark: SparkSession, root: str) -> DataFrame:
     """The default cleaning pipeline: dedup, drop incomplete lines, standardise text."""
-    return clean.clean_log(raw_log(spark, root), strategy="drop").select(
+    return clean.clean_log(raw_lines(spark, root), strategy="drop").select(
         "event_seq", "dataset_id", *[F.col(c) for c in _COLS]
     )

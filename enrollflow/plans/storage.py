@@ -223,7 +223,7 @@ def clean_and_reload(spark: SparkSession, root: str) -> DataFrame:
     """Clean each log (dedup, drop incomplete lines, standardise), save it as a new
     table, re-profile it and reload the dataset's facts from it."""
     store = _store(spark, "clean")
-    log = raw_log(spark, root)
+    log = raw_lines(spark, root)
     uploads = read_table(spark, root, UPLOADS)
     cleaned = clean.clean_log(log, strategy="drop").select("dataset_id", *LOG_SCHEMA.fieldNames())
     store.replace({CLEANED_LOGS: cleaned}, log.select("dataset_id"))
@@ -260,7 +260,7 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Clean every log (dedup, drop incomplete lines, standardise), export the cleaned
     log as headed CSV and read it back."""
     out = fresh_dir(spark, "export-cleaned")
-    cleaned = clean.clean_log(raw_log(spark, root), strategy="drop")
+    cleaned = clean.clean_log(raw_lines(spark, root), strategy="drop")
     csv_logs.write_csv_logs(cleaned, out)
     return csv_logs.read_exported_logs(spark, out)
 

@@ -119,7 +119,8 @@ def _least_converting_name(min_views: int):
     ).alias("w")
 
 
-_HIGHEST = (F.col("b.name").alias("highest_viewed_course"), (-F.col("b.neg")).alias("highest_views_count"))
+def _highest():
+    return (F.col("b.name").alias("highest_viewed_course"), (-F.col("b.neg")).alias("highest_views_count"))
 
 
 def _lowest():
@@ -132,7 +133,7 @@ def _lowest():
 def kpi_highest_viewed(events: DataFrame) -> DataFrame:
     """Most viewed exact course name (ties: smallest name)."""
     best = _per_name(events, VIEW).groupBy("dataset_id").agg(_most_viewed_name())
-    return best.select("dataset_id", *_HIGHEST)
+    return best.select("dataset_id", *_highest())
 
 
 def kpi_lowest_conversion(events: DataFrame, min_views: int = 5) -> DataFrame:
@@ -237,7 +238,7 @@ def kpi_summary(events: DataFrame) -> DataFrame:
         _per_name(grain, VIEW, ENROLL)
         .groupBy("dataset_id")
         .agg(_most_viewed_name(), _least_converting_name(5))
-        .select("dataset_id", *_HIGHEST, *_lowest())
+        .select("dataset_id", *_highest(), *_lowest())
     )
     out = (
         per_course.join(names, "dataset_id", "left")

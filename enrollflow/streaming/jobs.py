@@ -55,14 +55,38 @@ def _changes_sink(out: str):
     return write
 
 
-def _latest_rows(spark: SparkSession, out: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Current value per key: the row of the newest batch that changed it."""
+def _folders(out: str | list[str]) -> list[str]:
+    return [out] if isinstance(out, str) else list(out)
+
+
+def _latest_rows(spark: SparkSession, out: str | list[str], schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current value per key: the row of the newest batch that changed it. ``out`` may
+    list several folders, e.g. a compacted snapshot and the live results folder."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(full).option("recursiveFileLookup", True).parquet(out).distinct()
+    rows = spark.read.schema(full).option("recursiveFileLookup", True).parquet(*_folders(out)).distinct()
     newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
 
 
+def compact_results(spark: SparkSession, out: str, schema: T.StructType, keys: list[str], target: str) -> str:
+    """Fold a results folder into one snapshot (the newest row per key, tagged with
+    the newest batch id) written to ``target``; readers can then start from ``target``.
+
+    Long-running streams append changed rows every micro-batch; compacting keeps reads
+    proportional to the number of keys instead of the number of batches. Rows keep their
+    batch ids, so the snapshot can be read together with the live folder (batches that
+    arrive later win). Nothing is deleted: the old folder stays until an operator
+    archives it.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(full).option("recursiveFileLookup", True).parquet(out).distinct()
+    newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    latest = rows.join(newest, [*keys, "batch_id"], "left_semi")
+    last_batch = rows.agg(F.max("batch_id")).first()[0]
+    latest.write.mode("errorifexists").parquet(f"{target}/batch={last_batch}/attempt=compacted")
+    return target
+
+
 # ---------------------------------------------------------------- funnel counts
 
 FUNNEL_COUNT_SCHEMA = T.StructType(
@@ -94,7 +118,7 @@ def start_funnel_counts(counts: DataFrame, out: str, checkpoint: str, available_
     return writer.start()
 
 
-def read_funnel_counts(spark: SparkSession, out: str) -> DataFrame:
+def read_funnel_counts(spark: SparkSession, out: str | list[str]) -> DataFrame:
     """Current counts with the conversion rate."""
     return _latest_rows(spark, out, FUNNEL_COUNT_SCHEMA, ["dataset_id"]).withColumn(
         "conversion_rate", round_exact(rate_or_zero("total_enrollments", "total_views"))
@@ -133,7 +157,7 @@ def start_daily_trend(trend: DataFrame, out: str, checkpoint: str, available_now
     return writer.start()
 
 
-def read_daily_trend(spark: SparkSession, out: str) -> DataFrame:
+def read_daily_trend(spark: SparkSession, out: str | list[str]) -> DataFrame:
     """Current daily rows of datasets that have at least one view."""
     rows = _latest_rows(spark, out, DAILY_TREND_SCHEMA, ["dataset_id", "date"])
     viewed = rows.groupBy("dataset_id").agg(F.sum("views").alias("_v")).where(F.col("_v") > 0)

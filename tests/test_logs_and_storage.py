@@ -256,3 +256,20 @@ def test_incremental_ingest_resumes_without_repeats(spark, scratch_dir):
     got = sorted(r["event_seq"] for r in jobs.read_ingested(spark, f"{base}/out").collect())
     want = sorted(r["event_seq"] for r in ingest.log_to_facts(log_frame(spark, LINES), uploads).collect())
     assert got == want == [1, 2, 3, 7]
+
+
+def test_compacted_results_read_the_same(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "results")
+    schema = jobs.FUNNEL_COUNT_SCHEMA
+    batches = [[(1, 1, 2, 1), (2, 0, 1, 0)], [(1, 3, 4, 2)], [(1, 3, 4, 2)], [(3, 1, 0, 0)]]
+    for b, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        jobs._changes_sink(out)(df, b if b < 2 else b - 1)  # batch 1 replayed once
+    before = sorted(tuple(r) for r in jobs.read_funnel_counts(spark, out).collect())
+    target = jobs.compact_results(spark, out, schema, ["dataset_id"], os.path.join(scratch_dir, "compacted"))
+    after = sorted(tuple(r) for r in jobs.read_funnel_counts(spark, target).collect())
+    assert before == after == [(1, 3, 4, 2, 50.0), (2, 0, 1, 0, 0.0), (3, 1, 0, 0, 0.0)]
+    # a batch arriving after compaction wins when both folders are read together
+    jobs._changes_sink(out)(spark.createDataFrame([(2, 5, 5, 5)], schema), 7)
+    both = sorted(tuple(r) for r in jobs.read_funnel_counts(spark, [target, out]).collect())
+    assert both == [(1, 3, 4, 2, 50.0), (2, 5, 5, 5, 100.0), (3, 1, 0, 0, 0.0)]

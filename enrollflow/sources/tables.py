@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enrollflow.functions.actions import ENROLL, SEARCH, VIEW
 
@@ -53,13 +54,58 @@ EVENT_COLUMNS = (
 )
 
 
+def _schema(ddl: str) -> T.StructType:
+    """'name type, ...' with the few types the tables use -> StructType."""
+    return T.StructType(
+        [T.StructField(n, _TYPES[t]) for n, t in (part.strip().split(" ") for part in ddl.split(","))]
+    )
+
+
+_TYPES = {
+    "bigint": T.LongType(),
+    "string": T.StringType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+}
+
+# Column types of the stored tables. Reading with a declared schema skips schema
+# inference (a listing plus footer reads per table), and a missing column reads as null.
+SCHEMAS = {
+    UPLOADS: _schema(
+        "dataset_id bigint, owner_id bigint, filename string, uploaded_at timestamp_ntz, "
+        "is_active boolean, note string"
+    ),
+    RAW_ACTIVITY: _schema(
+        "event_seq bigint, dataset_id bigint, timestamp string, user_id string, action string, "
+        "search_keyword string, course_id string, course_name string, category string, device string"
+    ),
+    SEARCH_FACTS: _schema(
+        "search_id bigint, dataset_id bigint, timestamp timestamp_ntz, user_id string, "
+        "search_keyword string, course_id string"
+    ),
+    VIEW_FACTS: _schema(
+        "view_id bigint, dataset_id bigint, timestamp timestamp_ntz, user_id string, course_id string, "
+        "course_name string, category string, search_keyword string"
+    ),
+    ENROLL_FACTS: _schema(
+        "enroll_id bigint, dataset_id bigint, timestamp timestamp_ntz, user_id string, course_id string, "
+        "course_name string, category string, search_keyword string"
+    ),
+    CATEGORY_LIST: _schema("category_id bigint, dataset_id bigint, name string"),
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one stored table ``<root>/<name>.parquet`` (with its declared schema when
+    the table is one of :data:`SCHEMAS`)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 def events_from_facts(searches: DataFrame, views: DataFrame, enrollments: DataFrame) -> DataFrame:

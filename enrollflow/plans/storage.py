@@ -15,7 +15,7 @@ from enrollflow.functions.actions import ENROLL, SEARCH, VIEW
 from enrollflow.operators import clean, ingest, profile
 from enrollflow.plans.common import raw_lines, raw_log
 from enrollflow.session import fresh_dir
-from enrollflow.sources import csv_logs
+from enrollflow.sources import csv_logs, workbooks
 from enrollflow.sources.store import CATEGORIES, FACTS, PROFILES, REGISTRY, DatasetStore
 from enrollflow.sources.tables import (
     CATEGORY_LIST,
@@ -152,6 +152,38 @@ def load_logs(store: DatasetStore, log: DataFrame, uploads: DataFrame, datasets:
     )
 
 
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uploaded log file of ``folder`` (CSV and ``.xlsx``; other types are
+    rejected) as log lines with ``event_seq`` in file line order.
+
+    The file name carries the dataset id. Line numbers only need to be unique within
+    a dataset, which holds for one file per dataset.
+    """
+    files = csv_logs.list_files(spark, folder)
+    csv_logs.check_extensions(files)
+    frames = []
+    if any(p.lower().endswith(".csv") for p in files):
+        frames.append(csv_logs.read_csv_logs(spark, folder))
+    if any(p.lower().endswith(".xlsx") for p in files):
+        frames.append(workbooks.read_workbooks(spark, folder))
+    if not frames:
+        empty = T.StructType(
+            [LOG_SCHEMA["event_seq"], T.StructField("dataset_id", T.LongType())]
+            + [LOG_SCHEMA[c] for c in LOG_COLUMNS]
+        )
+        return spark.createDataFrame([], empty)
+    lines = frames[0]
+    for more in frames[1:]:
+        lines = lines.unionByName(more)
+    return lines.withColumnRenamed("line_seq", "event_seq").select("event_seq", "dataset_id", *LOG_COLUMNS)
+
+
+def ingest_log_folder(store: DatasetStore, folder: str, uploads: DataFrame) -> int:
+    """Read a folder of uploaded log files and replace each file's dataset in the store
+    (facts, category list, profile, registry entry)."""
+    return load_logs(store, read_log_folder(store.spark, folder), uploads)
+
+
 def import_stored_tables(store: DatasetStore, spark: SparkSession, root: str) -> int:
     """Copy already-ingested facts, category lists and uploads under ``root`` into the
     store as one commit (ids of facts are kept as event ids)."""

@@ -273,3 +273,27 @@ def test_compacted_results_read_the_same(spark, scratch_dir):
     jobs._changes_sink(out)(spark.createDataFrame([(2, 5, 5, 5)], schema), 7)
     both = sorted(tuple(r) for r in jobs.read_funnel_counts(spark, [target, out]).collect())
     assert both == [(1, 3, 4, 2, 50.0), (2, 5, 5, 5, 100.0), (3, 1, 0, 0, 0.0)]
+
+
+def test_ingest_from_a_folder_of_csv_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "uploads")
+    os.makedirs(folder)
+    # made up for the test: two uploaded logs, one with a quoted line break
+    with open(os.path.join(folder, "1.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(LOG_COLUMNS) + "\n")
+        fh.write('2026-07-01 10:00:00,U1,click,ml,C1,"Intro\nto ML",Data,web\n')
+        fh.write("2026-07-01 11:00:00,U2,query,ml,,,,web\n")
+    with open(os.path.join(folder, "2.CSV"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(LOG_COLUMNS) + "\n")
+        fh.write("not a date,U3,purchase,,C2,Stats,Maths,ios\n")
+    store = DatasetStore(spark, os.path.join(scratch_dir, "store"))
+    storage.ingest_log_folder(store, folder, uploads_frame(spark, [1, 2]))
+    got = sorted(
+        (r["dataset_id"], r["action"], r["course_name"], r["timestamp"])
+        for r in storage.store_events(store).collect()
+    )
+    assert got == [
+        (1, "search", None, dt.datetime(2026, 7, 1, 11)),
+        (1, "view", "Intro\nto ML", dt.datetime(2026, 7, 1, 10)),
+        (2, "enroll", "Stats", UPLOADED_AT),
+    ]

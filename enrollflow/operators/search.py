@@ -169,6 +169,97 @@ def low_conversion_keywords(
 _REGEX_SPECIAL = r".^$*+?{}[]\|()"
 
 
+def _is_counted(pattern: str, i: int) -> bool:
+    """Whether the '{' at ``i`` opens a repeat count such as {2}, {0,3}, {,4} or {,}."""
+    return re.match(r"\{\d*,?\d*\}", pattern[i:]) is not None
+
+
+def required_literal(pattern: str) -> str:
+    """The longest run of literal text that every match of ``pattern`` contains, or
+    '' when no such run can be read off the pattern (alternation, only classes).
+
+    Text inside groups and bracket classes is never taken; a character followed by a
+    quantifier that allows zero repeats is dropped; escaped punctuation is literal.
+    """
+    if "|" in pattern:
+        return ""
+    runs, cur, i, depth = [], "", 0, 0
+
+    def flush():
+        nonlocal cur
+        if cur:
+            runs.append(cur)
+        cur = ""
+
+    while i < len(pattern):
+        c = pattern[i]
+        if c == "\\":
+            nxt = pattern[i + 1] if i + 1 < len(pattern) else ""
+            i += 2
+            if nxt and not nxt.isalnum() and depth == 0:
+                cur += nxt
+            else:
+                flush()
+            continue
+        if c == "[":
+            flush()
+            j = i + 1
+            if j < len(pattern) and pattern[j] == "^":
+                j += 1
+            if j < len(pattern) and pattern[j] == "]":
+                j += 1
+            while j < len(pattern) and pattern[j] != "]":
+                j += 2 if pattern[j] == "\\" else 1
+            i = j + 1
+            continue
+        if c == "(":
+            flush()
+            depth += 1
+        elif c == ")":
+            flush()
+            depth = max(depth - 1, 0)
+        elif c in "*?{" and not (c == "{" and not _is_counted(pattern, i)):
+            optional = c in "*?" or pattern[i + 1 : i + 2] in ("0", ",")
+            if optional and cur:
+                cur = cur[:-1]
+            flush()
+            if c == "{":
+                i = pattern.index("}", i)
+            i += 1
+            if i < len(pattern) and pattern[i] in "?+":
+                i += 1
+            continue
+        elif c == "+":
+            flush()
+            i += 1
+            if i < len(pattern) and pattern[i] in "?+":
+                i += 1
+            continue
+        elif c in ".^$":
+            flush()
+        elif depth == 0:
+            cur += c
+        i += 1
+    flush()
+    return max(runs, key=len) if runs else ""
+
+
+@F.pandas_udf(T.StringType())
+def _regex_gram(pattern: pd.Series) -> pd.Series:
+    """Index gram of each pattern: the first characters (lower-cased) of the literal
+    text every match must contain; a pattern that does not compile is matched
+    literally, so its own text is used; '' when the pattern guarantees no text."""
+    out = []
+    for p in pattern:
+        try:
+            re.compile(p, re.IGNORECASE)
+            text = required_literal(p)
+        except re.error:
+            text = p
+        out.append(text.lower()[:GRAM])
+    return pd.Series(out, dtype=object)
+
+
 @F.pandas_udf(T.BooleanType())
 def _regex_found(pattern: pd.Series, text: pd.Series) -> pd.Series:
     """Case-insensitive unanchored search of each pattern in its text. A pattern that
@@ -190,10 +281,12 @@ def match_keywords_regex(keywords: DataFrame, events: DataFrame) -> DataFrame:
     """Like :func:`match_keywords`, but each keyword is a case-insensitive regular
     expression searched anywhere in the recorded keyword.
 
-    Patterns that begin with literal text are joined through the substring index on
-    that text; only patterns without a literal start are tried against every
-    recorded keyword of their dataset. Candidates are confirmed by Python's ``re`` in
-    an Arrow-batched pandas UDF.
+    Each distinct pattern gets an index gram from the literal text all its matches
+    must contain (its own text when it does not compile and is matched literally);
+    candidates come from the same substring index as the literal mode. Only patterns
+    that guarantee no text at all (pure classes or alternations) are tried against
+    every recorded keyword of their dataset. Candidates are confirmed by Python's
+    ``re`` in an Arrow-batched pandas UDF.
     """
     ship_package(events.sparkSession)
     recorded = recorded_keyword_counts(events)
@@ -204,15 +297,7 @@ def match_keywords_regex(keywords: DataFrame, events: DataFrame) -> DataFrame:
             F.array_distinct(F.concat(*[_substrings(F.col("recorded"), n) for n in range(1, GRAM + 1)]))
         ).alias("gram"),
     )
-    probes = keywords.select("dataset_id", "keyword").distinct()
-    special = "".join("\\" + ch for ch in _REGEX_SPECIAL)
-    probes = probes.withColumn("_run", F.regexp_extract("keyword", f"^[^{special}]*", 0))
-    nxt = F.substring(F.col("keyword"), F.length("_run") + 1, 1)
-    usable = F.when(nxt.isin("*", "?", "{"), F.expr("substring(_run, 1, length(_run) - 1)")).otherwise(F.col("_run"))
-    probes = probes.withColumn(
-        "gram",
-        F.when(F.contains(F.col("keyword"), F.lit("|")), F.lit("")).otherwise(F.lower(F.substring(usable, 1, GRAM))),
-    ).drop("_run")
+    probes = keywords.select("dataset_id", "keyword").distinct().withColumn("gram", _regex_gram("keyword"))
     indexed = probes.where(F.col("gram") != "").join(grams, ["dataset_id", "gram"]).select(
         "dataset_id", "keyword", "recorded"
     )

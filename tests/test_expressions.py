@@ -1,8 +1,10 @@
 """Column expressions against plain-Python statements of the same rules."""
 
 import datetime as dt
+import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from enrollflow.functions.actions import normalize_action
 from enrollflow.functions.numeric import round_exact, round_scaled, stable_hash32
 from enrollflow.functions.text import strip_ws, title_case
 from enrollflow.functions.timeparse import hour_range_label, parse_log_timestamp
+from enrollflow.operators.search import required_literal
 
 TITLE_ALPHABET = st.sampled_from(list("abcXYZ éÉñÑüÜ'/-.&:3_\t") + ["données", "ui", "IT'S"])
 
@@ -112,3 +115,42 @@ def test_stable_hash_is_md5_prefix(spark):
     ids = ["C_2040", "C101", "", "Ünïcode"]
     got = _apply(spark, ids, stable_hash32)
     assert got == [int(hashlib.md5(i.encode("utf-8")).hexdigest()[:8], 16) for i in ids]
+
+
+REQUIRED_LITERAL_CASES = {
+    "ml": "ml",
+    "c++": "c",
+    "node.js": "node",
+    "(beta": "",
+    "ab*c": "a",
+    "abc+d": "abc",
+    "a\\.net": "a.net",
+    "[abc]x": "x",
+    "x(ab)?yz": "yz",
+    "a|b": "",
+    "\\d{3}-abcd": "-abcd",
+    "ab{0,2}cd": "cd",
+    "^py$": "py",
+}
+
+
+@pytest.mark.parametrize("pattern,expected", sorted(REQUIRED_LITERAL_CASES.items()))
+def test_required_literal_examples(pattern, expected):
+    assert required_literal(pattern) == expected
+
+
+@settings(max_examples=400, deadline=None)
+@given(
+    st.text(alphabet="abAB.*+?()[]|{}12,\\^$-", max_size=8),
+    st.lists(st.text(alphabet="abAB.12-{},", max_size=10), min_size=1, max_size=8),
+)
+def test_required_literal_is_in_every_match(pattern, texts):
+    try:
+        rx = re.compile(pattern, re.IGNORECASE)
+    except re.error:
+        return
+    need = required_literal(pattern).lower()
+    for t in texts:
+        m = rx.search(t)
+        if m is not None:
+            assert need in m.group(0).lower()

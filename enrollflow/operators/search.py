@@ -174,14 +174,71 @@ def _is_counted(pattern: str, i: int) -> bool:
     return re.match(r"\{\d*,?\d*\}", pattern[i:]) is not None
 
 
+def _escape_end(pattern: str, i: int) -> int:
+    """Index just past the escape starting at ``i`` (a backslash followed by a letter
+    or digit), including its arguments: hex and Unicode codes, named characters,
+    octal codes and group references."""
+    kind = pattern[i + 1 : i + 2]
+    j = i + 2
+    if kind in ("x", "u", "U"):
+        width = {"x": 2, "u": 4, "U": 8}[kind]
+        while j < len(pattern) and j < i + 2 + width and pattern[j] in "0123456789abcdefABCDEF":
+            j += 1
+    elif kind == "N" and pattern[j : j + 1] == "{":
+        close = pattern.find("}", j)
+        j = close + 1 if close >= 0 else len(pattern)
+    elif kind.isdigit():
+        while j < len(pattern) and j < i + 4 and pattern[j].isdigit():
+            j += 1
+    return j
+
+
+def top_level_branches(pattern: str) -> list[str]:
+    """Split a pattern at its top-level '|' (not inside groups, classes or escapes)."""
+    branches, start, depth, i = [], 0, 0, 0
+    while i < len(pattern):
+        c = pattern[i]
+        if c == "\\":
+            i += 2
+            continue
+        if c == "[":
+            j = i + 1
+            if j < len(pattern) and pattern[j] == "^":
+                j += 1
+            if j < len(pattern) and pattern[j] == "]":
+                j += 1
+            while j < len(pattern) and pattern[j] != "]":
+                j += 2 if pattern[j] == "\\" else 1
+            i = j + 1
+            continue
+        if c == "(":
+            depth += 1
+        elif c == ")":
+            depth = max(depth - 1, 0)
+        elif c == "|" and depth == 0:
+            branches.append(pattern[start:i])
+            start = i + 1
+        i += 1
+    branches.append(pattern[start:])
+    return branches
+
+
+def required_literals(pattern: str) -> list[str]:
+    """One literal per top-level alternative such that every match contains one of
+    them; [] when some alternative guarantees no text at all."""
+    found = [required_literal(b) for b in top_level_branches(pattern)]
+    return found if all(found) else []
+
+
 def required_literal(pattern: str) -> str:
     """The longest run of literal text that every match of ``pattern`` contains, or
-    '' when no such run can be read off the pattern (alternation, only classes).
+    '' when no such run can be read off the pattern (top-level alternation, only
+    classes or wildcards).
 
     Text inside groups and bracket classes is never taken; a character followed by a
     quantifier that allows zero repeats is dropped; escaped punctuation is literal.
     """
-    if "|" in pattern:
+    if len(top_level_branches(pattern)) > 1:
         return ""
     runs, cur, i, depth = [], "", 0, 0
 
@@ -195,10 +252,12 @@ def required_literal(pattern: str) -> str:
         c = pattern[i]
         if c == "\\":
             nxt = pattern[i + 1] if i + 1 < len(pattern) else ""
-            i += 2
-            if nxt and not nxt.isalnum() and depth == 0:
-                cur += nxt
+            if nxt and not nxt.isalnum():
+                i += 2
+                if depth == 0:
+                    cur += nxt
             else:
+                i = _escape_end(pattern, i)
                 flush()
             continue
         if c == "[":
@@ -244,19 +303,20 @@ def required_literal(pattern: str) -> str:
     return max(runs, key=len) if runs else ""
 
 
-@F.pandas_udf(T.StringType())
-def _regex_gram(pattern: pd.Series) -> pd.Series:
-    """Index gram of each pattern: the first characters (lower-cased) of the literal
-    text every match must contain; a pattern that does not compile is matched
-    literally, so its own text is used; '' when the pattern guarantees no text."""
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _regex_grams(pattern: pd.Series) -> pd.Series:
+    """Index grams of each pattern: the first characters (lower-cased) of the literal
+    text a match must contain, one per top-level alternative; a pattern that does not
+    compile is matched literally, so its own text is used; [] when the pattern
+    guarantees no text."""
     out = []
     for p in pattern:
         try:
             re.compile(p, re.IGNORECASE)
-            text = required_literal(p)
+            texts = required_literals(p)
         except re.error:
-            text = p
-        out.append(text.lower()[:GRAM])
+            texts = [p]
+        out.append(sorted({t.lower()[:GRAM] for t in texts}))
     return pd.Series(out, dtype=object)
 
 
@@ -281,11 +341,12 @@ def match_keywords_regex(keywords: DataFrame, events: DataFrame) -> DataFrame:
     """Like :func:`match_keywords`, but each keyword is a case-insensitive regular
     expression searched anywhere in the recorded keyword.
 
-    Each distinct pattern gets an index gram from the literal text all its matches
-    must contain (its own text when it does not compile and is matched literally);
-    candidates come from the same substring index as the literal mode. Only patterns
-    that guarantee no text at all (pure classes or alternations) are tried against
-    every recorded keyword of their dataset. Candidates are confirmed by Python's
+    Each distinct pattern gets index grams from the literal text its matches must
+    contain, one per top-level alternative (its own text when it does not compile and
+    is matched literally); candidates come from the same substring index as the
+    literal mode. Only patterns with an alternative that guarantees no text at all
+    (pure classes or wildcards) are tried against every recorded keyword of their
+    dataset. Candidates are confirmed by Python's
     ``re`` in an Arrow-batched pandas UDF.
     """
     ship_package(events.sparkSession)
@@ -297,12 +358,16 @@ def match_keywords_regex(keywords: DataFrame, events: DataFrame) -> DataFrame:
             F.array_distinct(F.concat(*[_substrings(F.col("recorded"), n) for n in range(1, GRAM + 1)]))
         ).alias("gram"),
     )
-    probes = keywords.select("dataset_id", "keyword").distinct().withColumn("gram", _regex_gram("keyword"))
-    indexed = probes.where(F.col("gram") != "").join(grams, ["dataset_id", "gram"]).select(
-        "dataset_id", "keyword", "recorded"
+    probes = keywords.select("dataset_id", "keyword").distinct().withColumn("grams", _regex_grams("keyword"))
+    indexed = (
+        probes.where(F.size("grams") > 0)
+        .select("dataset_id", "keyword", F.explode("grams").alias("gram"))
+        .join(grams, ["dataset_id", "gram"])
+        .select("dataset_id", "keyword", "recorded")
+        .distinct()
     )
     open_ended = (
-        probes.where(F.col("gram") == "")
+        probes.where(F.size("grams") == 0)
         .join(recorded.select("dataset_id", "recorded"), "dataset_id")
         .select("dataset_id", "keyword", "recorded")
     )

@@ -13,7 +13,7 @@ from enrollflow.functions.actions import normalize_action
 from enrollflow.functions.numeric import round_exact, round_scaled, stable_hash32
 from enrollflow.functions.text import strip_ws, title_case
 from enrollflow.functions.timeparse import hour_range_label, parse_log_timestamp
-from enrollflow.operators.search import required_literal
+from enrollflow.operators.search import required_literal, required_literals
 
 TITLE_ALPHABET = st.sampled_from(list("abcXYZ éÉñÑüÜ'/-.&:3_\t") + ["données", "ui", "IT'S"])
 
@@ -128,6 +128,8 @@ REQUIRED_LITERAL_CASES = {
     "[abc]x": "x",
     "x(ab)?yz": "yz",
     "a|b": "",
+    "\\x41b": "b",
+    ".\\222?": "",
     "\\d{3}-abcd": "-abcd",
     "ab{0,2}cd": "cd",
     "^py$": "py",
@@ -139,18 +141,18 @@ def test_required_literal_examples(pattern, expected):
     assert required_literal(pattern) == expected
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=600, deadline=None)
 @given(
-    st.text(alphabet="abAB.*+?()[]|{}12,\\^$-", max_size=8),
-    st.lists(st.text(alphabet="abAB.12-{},", max_size=10), min_size=1, max_size=8),
+    st.text(alphabet="abAB.*+?()[]|{}12,\\^$-x0N", max_size=9),
+    st.lists(st.text(alphabet="abAB.12-{},|x0\x12", max_size=10), min_size=1, max_size=8),
 )
-def test_required_literal_is_in_every_match(pattern, texts):
+def test_required_literals_are_in_every_match(pattern, texts):
     try:
         rx = re.compile(pattern, re.IGNORECASE)
     except re.error:
         return
-    need = required_literal(pattern).lower()
+    needs = [n.lower() for n in required_literals(pattern)]
     for t in texts:
         m = rx.search(t)
-        if m is not None:
-            assert need in m.group(0).lower()
+        if m is not None and needs:
+            assert any(n in m.group(0).lower() for n in needs)

@@ -20,7 +20,6 @@ from enrollflow.sources.store import CATEGORIES, FACTS, PROFILES, REGISTRY, Data
 from enrollflow.sources.tables import (
     CATEGORY_LIST,
     LOG_COLUMNS,
-    RAW_ACTIVITY,
     UPLOADS,
     read_table,
     scan_events,

@@ -53,30 +53,38 @@ def _column_stats(log: DataFrame, columns: Sequence[str], distinct_fn) -> DataFr
     return distinct_fn(cells)
 
 
-def profile_columns(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
-    """Type name, missing count and exact distinct count per dataset and column.
+def column_value_stats(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+    """Per dataset and column: lines, missing cells and exact distinct non-null values.
 
     Distinct values are found with a shuffle on (dataset, column, value) after a
     partial aggregate, so no task ever holds a whole column of a dataset.
     """
-    types = {f.name: f.dataType.simpleString() for f in log.schema.fields}
 
     def exact(cells: DataFrame) -> DataFrame:
         per_value = cells.groupBy("dataset_id", "position", "name", "value").agg(
             F.count("*").alias("n"), F.count_if(is_missing("value")).alias("m")
         )
         return per_value.groupBy("dataset_id", "position", "name").agg(
-            F.sum("m").alias("missing_count"), F.count("value").alias("unique_count")
+            F.sum("n").alias("lines"), F.sum("m").alias("missing_count"), F.count("value").alias("unique_count")
         )
 
+    return _column_stats(log, columns, exact)
+
+
+def profile_columns(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS, with_lines: bool = False) -> DataFrame:
+    """Type name, missing count and exact distinct count per dataset and column (and
+    the dataset's line count, with ``with_lines``)."""
+    types = {f.name: f.dataType.simpleString() for f in log.schema.fields}
     type_map = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types.get(c, "string")))])
-    return _column_stats(log, columns, exact).select(
+    extra = [F.col("lines").cast("long").alias("lines")] if with_lines else []
+    return column_value_stats(log, columns).select(
         "dataset_id",
         "position",
         "name",
         type_map[F.col("name")].alias("type"),
         F.col("missing_count").cast("long").alias("missing_count"),
         F.col("unique_count").cast("long").alias("unique_count"),
+        *extra,
     )
 
 

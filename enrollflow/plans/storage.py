@@ -82,32 +82,31 @@ LOG_SCHEMA = T.StructType(
 
 def profile_catalog_rows(log: DataFrame, uploads: DataFrame) -> DataFrame:
     """One profile row per upload with log lines: sizes, duplicate and missing counts,
-    and per-column statistics both as an array of structs and as JSON text."""
-    columns = (
-        profile.profile_columns(log)
-        .groupBy("dataset_id")
-        .agg(
-            F.array_sort(
-                F.collect_list(F.struct("position", "name", "type", "missing_count", "unique_count"))
-            ).alias("cols")
-        )
-        .select(
-            "dataset_id",
-            F.transform(
-                "cols",
-                lambda c: F.struct(
-                    c["name"].alias("name"),
-                    c["type"].alias("type"),
-                    c["missing_count"].alias("missing_count"),
-                    c["unique_count"].alias("unique_count"),
-                ),
-            ).alias("columns"),
-        )
+    and per-column statistics both as an array of structs and as JSON text.
+
+    Line and missing counts come from the same per-column aggregate as the column
+    statistics, so a profile scans the log twice: once for the column values and once
+    for duplicate lines.
+    """
+    per_dataset = profile.profile_columns(log, with_lines=True).groupBy("dataset_id").agg(
+        F.max("lines").cast("long").alias("row_count"),
+        F.count("*").cast("long").alias("col_count"),
+        F.sum("missing_count").cast("long").alias("missing_count"),
+        F.array_sort(
+            F.collect_list(F.struct("position", "name", "type", "missing_count", "unique_count"))
+        ).alias("cols"),
+    )
+    columns = F.transform(
+        "cols",
+        lambda c: F.struct(
+            c["name"].alias("name"),
+            c["type"].alias("type"),
+            c["missing_count"].alias("missing_count"),
+            c["unique_count"].alias("unique_count"),
+        ),
     )
     return (
-        profile.profile_summary(log)
-        .join(profile.duplicate_count(log), "dataset_id")
-        .join(columns, "dataset_id")
+        per_dataset.join(profile.duplicate_count(log), "dataset_id")
         .join(uploads.select("dataset_id", "filename"), "dataset_id")
         .select(
             "dataset_id",
@@ -116,8 +115,8 @@ def profile_catalog_rows(log: DataFrame, uploads: DataFrame) -> DataFrame:
             "col_count",
             "duplicate_count",
             "missing_count",
-            "columns",
-            F.to_json("columns").alias("columns_json"),
+            columns.alias("columns"),
+            F.to_json(columns).alias("columns_json"),
         )
     )
 
@@ -160,6 +159,9 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = csv_logs.list_files(spark, folder)
     csv_logs.check_extensions(files)
+    legacy = [p for p in files if p.lower().endswith(".xls")]
+    if legacy:
+        raise ValueError(f"legacy .xls workbooks cannot be decoded; save {legacy[0]} as .xlsx or .csv")
     frames = []
     if any(p.lower().endswith(".csv") for p in files):
         frames.append(csv_logs.read_csv_logs(spark, folder))

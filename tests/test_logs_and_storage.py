@@ -297,3 +297,12 @@ def test_ingest_from_a_folder_of_csv_files(spark, scratch_dir):
         (1, "view", "Intro\nto ML", dt.datetime(2026, 7, 1, 10)),
         (2, "enroll", "Stats", UPLOADED_AT),
     ]
+
+
+def test_legacy_workbooks_are_refused(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "uploads")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "3.XLS"), "wb") as fh:
+        fh.write(b"\xd0\xcf\x11\xe0")
+    with pytest.raises(ValueError, match="xls"):
+        storage.read_log_folder(spark, folder)

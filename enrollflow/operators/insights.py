@@ -33,11 +33,11 @@ def _num(c):
 
 def insight_low_conversion(events: DataFrame, max_rate: float = LOW_CONVERSION_PCT) -> DataFrame:
     rows = course_rows(events, with_searches=False)
-    # the median and the ranking share one partitioning by dataset: no join, one shuffle
-    per_dataset = Window.partitionBy("dataset_id")
-    order = per_dataset.orderBy(F.desc("views"), *COURSE_KEY)
+    # one median per dataset, joined back to the dataset's course rows
+    median = rows.groupBy("dataset_id").agg(F.median("views").alias("_median"))
+    order = Window.partitionBy("dataset_id").orderBy(F.desc("views"), *COURSE_KEY)
     return (
-        rows.withColumn("_median", F.median("views").over(per_dataset))
+        rows.join(median, "dataset_id")
         .where((F.col("views") >= F.col("_median")) & (F.col("conversion_rate") < max_rate))
         .withColumn("position", F.row_number().over(order).cast("long"))
         .select(

@@ -1,6 +1,6 @@
 """Rates, rounding and the stable hash used for placeholder course attributes.
 
-Two rounding rules appear in the dashboard and both are kept:
+Figures use one of two rounding rules:
 
 * table rates (course and category tables) round ``x * 100`` half-to-even and divide
   by 100 - :func:`round_scaled`;

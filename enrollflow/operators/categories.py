@@ -74,8 +74,7 @@ def attribute_searches(events: DataFrame) -> DataFrame:
 def category_analysis(events: DataFrame) -> DataFrame:
     """Viewed categories with views, enrollments, rate and attributed searches.
 
-    ``average_searches`` is a count of attributed searches, kept under the dashboard's
-    historical name.
+    ``average_searches`` holds the number of searches attributed to the category.
     """
     attributed = attribute_searches(events).withColumnRenamed("searches", "average_searches")
     return (

@@ -1,8 +1,7 @@
 """Cleaning of uploaded logs: dedup, missing-value strategies and standardisation.
 
 Steps run in a fixed order - dedup, then the missing-value strategy, then
-standardisation - so filling and title-casing can leave new duplicates, as in the
-dashboard's own cleaning.
+standardisation - so filling and title-casing can leave new duplicates.
 """
 
 from __future__ import annotations

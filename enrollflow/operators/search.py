@@ -387,7 +387,7 @@ def match_keywords_regex(keywords: DataFrame, events: DataFrame) -> DataFrame:
 
 def keyword_conversion_regex(events: DataFrame) -> DataFrame:
     """Keyword conversion with every keyword read as a case-insensitive regular
-    expression (the dashboard's original mode: 'ml' also matches 'html')."""
+    expression, so 'ml' also matches 'html'."""
     return match_keywords_regex(keyword_frequency(events), events).select(
         "dataset_id", "keyword", "search_count", "views", "enrollments", "conversion_rate"
     )

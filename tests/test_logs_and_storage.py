@@ -306,3 +306,36 @@ def test_legacy_workbooks_are_refused(spark, scratch_dir):
         fh.write(b"\xd0\xcf\x11\xe0")
     with pytest.raises(ValueError, match="xls"):
         storage.read_log_folder(spark, folder)
+
+
+def test_spread_only_splits_small_inputs(spark):
+    from enrollflow.session import spread
+
+    one = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "event_seq")
+    spread_one = spread(one, "event_seq")
+    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r[0] for r in spread_one.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=64).withColumnRenamed("id", "event_seq")
+    assert spread(many, "event_seq") is many
+
+
+def test_declared_schema_reads_missing_columns_as_null(spark, scratch_dir):
+    from enrollflow.sources.tables import read_table
+
+    root = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame([(1, 7, "x")], "category_id long, dataset_id long, name string").drop("name").write.parquet(
+        f"{root}/category_list.parquet"
+    )
+    got = read_table(spark, root, "category_list").collect()
+    assert [tuple(r) for r in got] == [(1, 7, None)]
+
+
+def test_later_reload_wins_and_earlier_commit_is_kept_on_disk(spark, scratch_dir):
+    store = DatasetStore(spark, os.path.join(scratch_dir, "store"))
+    uploads = uploads_frame(spark, [1, 2])
+    log = log_frame(spark, LINES)
+    first = storage.load_logs(store, log, uploads)
+    second = storage.load_logs(store, log.where(F.col("event_seq") != 1), uploads)
+    assert second > first
+    assert _events_of(store) == [(1, "enroll", 2), (1, "search", 3), (2, "enroll", 7)]
+    assert os.path.isdir(os.path.join(scratch_dir, "store", "facts", f"commit={first}"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+import warnings
 
 import numpy as np
 import pytest
@@ -148,7 +149,10 @@ def test_required_literal_examples(pattern, expected):
 )
 def test_required_literals_are_in_every_match(pattern, texts):
     try:
-        rx = re.compile(pattern, re.IGNORECASE)
+        with warnings.catch_warnings():
+            # random patterns may contain '[[' or '--', which Python flags as future syntax
+            warnings.simplefilter("ignore", FutureWarning)
+            rx = re.compile(pattern, re.IGNORECASE)
     except re.error:
         return
     needs = [n.lower() for n in required_literals(pattern)]

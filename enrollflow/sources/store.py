@@ -100,8 +100,13 @@ class DatasetStore:
 
     # ------------------------------------------------------------------ data
     def _write(self, table: str, df: DataFrame, commit: int) -> None:
+        """Append ``df`` under ``commit``. Rows are rebalanced by dataset first, so each
+        dataset gets a few well-sized files instead of one small file per input task;
+        adaptive execution splits a dataset that is much larger than the others over
+        several tasks, so a hot dataset is not written by one task."""
         (
             df.withColumn("commit", F.lit(commit).cast("long"))
+            .hint("rebalance", "dataset_id")
             .write.mode("append")
             .partitionBy("commit", "dataset_id")
             .parquet(self._path(table))

@@ -18,7 +18,6 @@ from enrollflow.functions.text import null_tokens_to_null
 from enrollflow.sources.tables import LOG_COLUMNS
 
 ACCEPTED_EXTENSIONS = (".csv", ".xls", ".xlsx")
-WORKBOOK_EXTENSIONS = (".xls", ".xlsx")
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -85,10 +84,12 @@ def write_csv_logs(log: DataFrame, folder: str, columns: Sequence[str] = LOG_COL
 
     Every cell is quoted and white space is kept, so commas, quotes, line breaks and
     edge spaces survive; null is written as an empty, unquoted cell and ``''`` as
-    ``""``. No order or sequence column is written.
+    ``""``. No order or sequence column is written. Rows are rebalanced by dataset so
+    each folder gets a few well-sized files (large datasets split over several tasks).
     """
     (
         log.select("dataset_id", *columns)
+        .hint("rebalance", "dataset_id")
         .write.mode("errorifexists")
         .partitionBy("dataset_id")
         .option("header", True)

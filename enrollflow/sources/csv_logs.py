@@ -48,12 +48,19 @@ def read_csv_logs(
     folder: str,
     columns: Sequence[str] = LOG_COLUMNS,
     dataset_pattern: str = r"(\d+)\.[^.]*$",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read every ``.csv`` file of ``folder`` as log lines.
 
     Returns ``dataset_id`` (from the file name through ``dataset_pattern``), the log
     columns as text, and ``line_seq``, which increases along each file's lines.
     Workbook files in the folder are accepted but left to :mod:`workbooks`.
+
+    With ``multi_line`` (the default) quoted line breaks stay inside their cell and
+    each file is read by one task. Files known to hold no line breaks inside cells can
+    be read with ``multi_line=False``: a large file is then split over many tasks, and
+    an extra ``split_start`` column (the byte offset of the line's split) orders lines
+    together with ``line_seq``.
     """
     files = list_files(spark, folder)
     check_extensions(files)
@@ -64,7 +71,7 @@ def read_csv_logs(
         return spark.createDataFrame([], empty).withColumn("line_seq", F.lit(0).cast("long"))
     raw = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
@@ -72,9 +79,11 @@ def read_csv_logs(
         .schema(schema)
         .csv(csvs)
     )
+    split = [] if multi_line else [F.col("_metadata.file_block_start").alias("split_start")]
     return raw.select(
         F.regexp_extract(F.col("_metadata.file_name"), dataset_pattern, 1).cast("long").alias("dataset_id"),
         *[null_tokens_to_null(c).alias(c) for c in columns],
+        *split,
         F.monotonically_increasing_id().alias("line_seq"),
     )
 

@@ -339,3 +339,21 @@ def test_later_reload_wins_and_earlier_commit_is_kept_on_disk(spark, scratch_dir
     assert second > first
     assert _events_of(store) == [(1, "enroll", 2), (1, "search", 3), (2, "enroll", 7)]
     assert os.path.isdir(os.path.join(scratch_dir, "store", "facts", f"commit={first}"))
+
+
+def test_splittable_csv_keeps_line_order(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "big")
+    os.makedirs(folder)
+    n = 30000
+    with open(os.path.join(folder, "5.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(LOG_COLUMNS) + "\n")
+        for i in range(n):
+            fh.write(f"2026-07-01 10:00:00,U{i},view,k,C{i},name {i},cat,web\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = csv_logs.read_csv_logs(spark, folder, multi_line=False)
+        assert lines.rdd.getNumPartitions() > 1
+        rows = lines.orderBy("split_start", "line_seq").select("user_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r[0] for r in rows] == [f"U{i}" for i in range(n)]

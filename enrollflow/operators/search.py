@@ -97,30 +97,33 @@ def match_keywords(keywords: DataFrame, events: DataFrame) -> DataFrame:
     """
     recorded = recorded_keyword_counts(events)
     grams = recorded.select(
-        "dataset_id",
+        F.col("dataset_id").alias("_dataset"),
         "recorded",
         "views",
         "enrollments",
         F.explode(
             F.array_distinct(F.concat(*[_substrings(F.col("recorded"), n) for n in range(1, GRAM + 1)]))
-        ).alias("gram"),
+        ).alias("_gram"),
     )
-    probes = (
-        keywords.select("dataset_id", "keyword")
-        .distinct()
-        .withColumn("needle", F.lower("keyword"))
-        .withColumn("gram", F.substring("needle", 1, GRAM))
+    columns = keywords.columns
+    probes = keywords.withColumn("_needle", F.lower("keyword")).withColumn(
+        "_gram_of", F.substring("_needle", 1, GRAM)
     )
-    matched = (
-        probes.join(grams, ["dataset_id", "gram"])
-        .where(F.contains(F.col("recorded"), F.col("needle")))
-        .groupBy("dataset_id", "keyword")
-        .agg(F.sum("views").alias("views"), F.sum("enrollments").alias("enrollments"))
+    # one left join carries the containment test, so the keyword list is read once
+    # and keywords without any match keep their row
+    joined = probes.join(
+        grams,
+        (probes["dataset_id"] == grams["_dataset"])
+        & (probes["_gram_of"] == grams["_gram"])
+        & F.contains(grams["recorded"], probes["_needle"]),
+        "left",
     )
     return (
-        keywords.join(matched, ["dataset_id", "keyword"], "left")
-        .withColumn("views", F.coalesce("views", F.lit(0)).cast("long"))
-        .withColumn("enrollments", F.coalesce("enrollments", F.lit(0)).cast("long"))
+        joined.groupBy(*columns)
+        .agg(
+            F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views"),
+            F.coalesce(F.sum("enrollments"), F.lit(0)).cast("long").alias("enrollments"),
+        )
         .withColumn("conversion_rate", round_exact(rate_or_zero("enrollments", "views")))
     )
 

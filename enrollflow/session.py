@@ -6,7 +6,10 @@ it for correctness, only for speed.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,23 +69,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Jobs that run Python on executors (workbook decoding) need the package there. When
-    it is not installed cluster-wide, a zip of it is written once per session under
-    :func:`shared_dir` and added with ``addPyFile``.
+    Jobs that run Python on executors need the package there. A zip of it is built once per
+    session beside the driver, whose file server hands it to every executor, so no shared
+    folder is involved.
     """
-    import os
-    import zipfile
-
     key = "spark.enrollflow.shipped"
     if spark.conf.get(key, "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("install enrollflow on the executors; it cannot be shipped to a remote folder")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "enrollflow.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="enrollflow-code-"), "enrollflow.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:

@@ -133,7 +133,18 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
     )
     shared = stored(postings.join(pivots, "shingle").distinct(), "postings")
 
-    to_pivot = shared.where("group <> pivot").select("group", "pivot").distinct()
+    # What two sets share is at most their common shingles so far and what follows the last of these.
+    enough = lambda common, room, sizes: (100 + percent) * (common + room) >= percent * sizes
+    lead_at = shared.where("group = pivot").select("shingle", F.col("at").alias("lead_at"), F.col("n").alias("lead_n"))
+    to_pivot = (
+        shared.where("group <> pivot")
+        .join(lead_at, "shingle")
+        .groupBy("group", "pivot", "n", "lead_n")
+        .agg(F.count("*").alias("common"), F.max("at").alias("at"), F.max("lead_at").alias("lead_at"))
+        # Shingles that also lead to other groups are missing here, hence the allowance; what it lacks comes below.
+        .where(enough(F.col("common"), F.least(F.col("n") - F.col("at"), F.col("lead_n") - F.col("lead_at")), 0.95 * (F.col("n") + F.col("lead_n"))))
+        .select("group", "pivot")
+    )
     leads = groups.select(F.col("group").alias("pivot"), "lead", F.col("n").alias("lead_n"))
     close = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
     first_pairs = (
@@ -146,21 +157,37 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
     links = verified(docs, sets, first_pairs, percent, width)
     joined = components(links, "text-groups")
 
-    # Pairs of different components that share a shingle at a place from which enough can follow.
+    # The rest: pairs of different components. Shingles that the same sets share count as one, with a weight.
     nodes = members.join(joined, "node", "left").select("group", "node", "n", F.coalesce("component", "node").alias("component"))
-    places = shared.select("shingle", "group", "at").join(nodes, "group")
-    mixed = places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    places = stored(places.join(mixed.select("shingle"), "shingle").select("shingle", "node", "n", "at", "component"), "places")
-    parts = places.select("shingle", "component").distinct()
-    between = parts.withColumnRenamed("component", "ca").join(parts.withColumnRenamed("component", "cb"), "shingle").where("ca < cb")
-    side = lambda s: places.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "at", "component")))
-    left, right = side("a").withColumnRenamed("component_a", "ca"), side("b").withColumnRenamed("component_b", "cb")
-    room = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    places = stored(shared.select("shingle", "group", "at").join(nodes, "group").drop("group"), "places")
+    lists = (
+        places.groupBy("shingle")
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.xxhash64(F.count("*"), F.sum(F.xxhash64("node").cast("decimal(38,0)"))).alias("sharers"),
+        )
+        .where("low < high")
+        .select("shingle", "sharers")
+    )
+    places = stored(
+        places.join(lists, "shingle")
+        .groupBy("sharers", "node", "n", "component")
+        .agg(F.count("*").alias("common"), F.max("at").alias("at")),
+        "places",
+    )
+    parts = places.select("sharers", "component").distinct()
+    between = parts.withColumnRenamed("component", "ca").join(parts.withColumnRenamed("component", "cb"), "sharers").where("ca < cb")
+    left = places.select("sharers", F.col("component").alias("ca"), F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), "common")
+    right = places.select("sharers", F.col("component").alias("cb"), F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))
     rest = (
-        between.join(left, ["shingle", "ca"])
-        .join(right, ["shingle", "cb"])
-        .where(close(F.col("n_a"), F.col("n_b")) & ((100 + percent) * room >= percent * (F.col("n_a") + F.col("n_b"))))
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        between.join(left, ["sharers", "ca"])
+        .join(right, ["sharers", "cb"])
+        .where(close(F.col("n_a"), F.col("n_b")))
+        .groupBy("a", "b", "n_a", "n_b")
+        .agg(F.sum("common").alias("common"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
+        .where(enough(F.col("common"), F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")), F.col("n_a") + F.col("n_b")))
+        .select("a", "b")
     )
     links = links.unionByName(verified(docs, sets, rest, percent, width))
     joined = components(links, "text-groups")

@@ -3,7 +3,7 @@
 Every document has a sparse random index vector, drawn from its text's hash. The vector of a word
 is the sum of those of all documents that hold it, and so is that of a word's shape (kinds of
 its first and last characters). A document is the mean of its words' and shapes' vectors,
-with their lengths and the number of words. A two-layer network learns the labels from
+with their lengths, the number of words and the share of distinct ones. A two-layer network learns the labels from
 these, and a temperature fitted on rows it did not learn from calibrates its probabilities.
 
 Words and shapes share a fixed number of hashed slots, so the vectors have a fixed size and can be
@@ -36,7 +36,8 @@ MARKS = 4  # entries of an index vector that are not 0
 SLOTS_A_ROW = 256
 LEARN_ROWS = 20_000
 HIDDEN = 32
-EPOCHS = 40
+STEPS = 5000
+FEATURES = 2 * DIMENSIONS + 4
 
 # Kinds of characters in word shapes: small letters and characters beyond ASCII, capitals, digits, else the character.
 KINDS = np.arange(256, dtype=np.int64)
@@ -123,8 +124,11 @@ def document_vectors(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
                 words, shapes, bounds = slots(block)
                 both = [pooled(shared.value, words, bounds), pooled(shared.value, shapes, bounds)]
                 lengths = [np.linalg.norm(x, axis=1, keepdims=True) for x in both]
-                size = np.log1p(np.diff(bounds))[:, None] / 10
-                features += [x.tobytes() for x in np.hstack([*both, *lengths, size]).astype(np.float32)]
+                n = np.diff(bounds)
+                owner = np.repeat(np.arange(len(block)), n)
+                distinct = np.bincount(np.unique(owner * WORD_SLOTS + words) // WORD_SLOTS, minlength=len(block))
+                sizes = [np.log1p(n)[:, None] / 10, (distinct / np.maximum(n, 1))[:, None]]
+                features += [x.tobytes() for x in np.hstack([*both, *lengths, *sizes]).astype(np.float32)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.binary())], ["doc_id", "features"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pool, "doc_id long, features binary")
@@ -161,7 +165,7 @@ def learn(x: np.ndarray, y: np.ndarray) -> Network:
     net = Network(x[rest].mean(axis=0), x[rest].std(axis=0) + 1e-3, layers)
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in layers]
     step = 0
-    for _ in range(EPOCHS):
+    while step < STEPS:
         for rows in np.array_split(rng.permutation(rest), max(1, len(rest) // 128)):
             step += 1
             z = (x[rows] - net.centre) / net.scale
@@ -190,12 +194,12 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_ROWS)
     rows = features.join(chosen, "doc_id").orderBy(F.xxhash64("features"), "doc_id").limit(LEARN_ROWS).collect()
-    x = np.array([np.frombuffer(bytes(r["features"]), np.float32) for r in rows], np.float64).reshape(-1, 2 * DIMENSIONS + 3)
+    x = np.array([np.frombuffer(bytes(r["features"]), np.float32) for r in rows], np.float64).reshape(-1, FEATURES)
     net = learn(x, np.array([r["quality"] for r in rows], np.float64))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, 2 * DIMENSIONS + 3)
+            x = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, FEATURES)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(net.score(x), pa.float64())], ["doc_id", "score"])
 
     return features.mapInArrow(scored, "doc_id long, score double")

@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from enrollflow.functions.text import CSV_NULL_TOKENS, col_, strip_ws
+from enrollflow.functions.text import col_, strip_ws
 
-# yyyy-MM-dd, optionally followed by ' ' or 'T' and HH:mm[:ss[.fraction]]
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$"
-# a/b/yyyy, optionally followed by HH:mm[:ss]; month-first unless a > 12
-_SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+# Texts of a time cell that mean it is empty.
+BLANK_TIMES = ("NA", "N/A", "null", "None", "nan", "NaN")
+
+# yyyy-MM-dd, optionally followed by ' ' or 'T' and HH:mm:ss[.fraction]
+_ISO = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?$"
+# a/b/yyyy, optionally followed by HH:mm; month-first unless a > 12
+_SLASHED = r"^\d{1,2}/\d{1,2}/\d{4}(?: \d{2}:\d{2})?$"
 
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -37,16 +40,16 @@ def _seconds(sec: Column, frac: Column) -> Column:
 
 
 def is_blank_timestamp(raw: Column | str) -> Column:
-    """Null, white space only, or a CSV null token: such lines carry no time at all."""
+    """Null, white space only, or one of :data:`BLANK_TIMES`: such lines carry no time at all."""
     raw = col_(raw)
-    return raw.isNull() | (strip_ws(raw) == "") | raw.isin(*CSV_NULL_TOKENS)
+    return raw.isNull() | (strip_ws(raw) == "") | raw.isin(*BLANK_TIMES)
 
 
 def parse_log_timestamp(raw: Column | str) -> Column:
     """Parse one log timestamp text to ``timestamp_ntz``; null when unreadable.
 
-    Accepted: ``yyyy-MM-dd[ HH:mm[:ss[.ffffff]]]`` with ' ' or 'T' between date and
-    time, and ``a/b/yyyy[ HH:mm[:ss]]`` read month-first when ``a <= 12``, else
+    Accepted: ``yyyy-MM-dd[ HH:mm:ss[.ffffff]]`` with ' ' or 'T' between date and
+    time, and ``a/b/yyyy[ HH:mm]`` read month-first when ``a <= 12``, else
     day-first.
     """
     s = strip_ws(raw)
@@ -69,7 +72,7 @@ def parse_log_timestamp(raw: Column | str) -> Column:
         F.when(a <= 12, b).otherwise(a),
         _int_or(_part(q, 3), 0),
         _int_or(_part(q, 4), 0),
-        _seconds(_part(q, 5), F.lit(None).cast("string")),
+        F.lit(0).cast("decimal(16,6)"),
     )
     return (
         F.when(s.rlike(_ISO), iso)

@@ -136,3 +136,18 @@ def enrollment_share(events: DataFrame) -> DataFrame:
 
 def search_share(events: DataFrame) -> DataFrame:
     return _share(searches_by_category(events), "searches")
+
+
+def category_options(menu: DataFrame, views: DataFrame) -> DataFrame:
+    """Per dataset each category text of the menu or of a view: whether the menu has it, and its views.
+
+    Both inputs have ``dataset_id`` and ``category``; texts are compared exactly.
+    """
+    listed = menu.select("dataset_id", "category", F.lit(True).alias("listed"), F.lit(0).alias("viewed"))
+    viewed = views.select("dataset_id", "category", F.lit(False).alias("listed"), F.lit(1).alias("viewed"))
+    return (
+        listed.unionByName(viewed)
+        .where(F.col("category").isNotNull())
+        .groupBy("dataset_id", "category")
+        .agg(F.max("listed").alias("in_menu"), F.sum("viewed").alias("views"))
+    )

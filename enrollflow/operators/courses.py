@@ -223,10 +223,12 @@ def resolve_course_id(events: DataFrame) -> DataFrame:
         & F.col("course_name").isNotNull()
         & (F.col("course_name") != "")
     )
-    return named.groupBy("dataset_id", "course_name").agg(
-        F.min_by("course_id", F.struct((F.col("action") == ENROLL).alias("e"), F.col("event_id"))).alias(
-            "course_id"
-        )
+    # First rows of each id, then of each name: the sort that min_by needs on texts sees few rows.
+    firsts = named.groupBy("dataset_id", "course_name", "course_id", (F.col("action") == ENROLL).alias("enrolled")).agg(
+        F.min("event_id").alias("event_id")
+    )
+    return firsts.groupBy("dataset_id", "course_name").agg(
+        F.min_by("course_id", F.struct("enrolled", "event_id")).alias("course_id")
     )
 
 

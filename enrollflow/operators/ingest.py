@@ -11,11 +11,8 @@ Per line, with no shuffle except the lookup of each dataset's upload time:
    null -> '' (not stripped), category null -> 'General';
 5. searches keep no course name or category, and an empty course id becomes null.
 
-Only lines whose timestamp cannot be read need their dataset's upload time. When the
-upload registry is provably small (a row count under ``BROADCAST_UPLOAD_ROWS``) it is
-broadcast to every line; otherwise the readable lines pass through without any join and
-only the unreadable ones (a few percent) are joined with a shuffle, so a dataset holding
-a large share of all lines is never shuffled just for the lookup.
+The upload registry joins every line by a plain left join; adaptive execution broadcasts it
+where it is small and splits datasets that hold a large share of all lines where it is not.
 """
 
 from __future__ import annotations
@@ -44,9 +41,6 @@ FACT_COLUMNS = (
     "category",
 )
 
-# Largest upload registry broadcast to every task (two columns: about 16 bytes a row).
-BROADCAST_UPLOAD_ROWS = 2_000_000
-
 UNKNOWN_USER = "U_UNKNOWN"
 DEFAULT_CATEGORY = "General"
 
@@ -61,17 +55,8 @@ def resolve_times(log: DataFrame, uploads: DataFrame, raw_col: str = "timestamp"
     parsed value, or the upload time of the line's dataset when unreadable)."""
     parsed = log.withColumn("_parsed", parse_log_timestamp(raw_col))
     lookup = uploads.select("dataset_id", F.col("uploaded_at").alias("_fallback"))
-    if lookup.count() <= BROADCAST_UPLOAD_ROWS:
-        joined = parsed.join(F.broadcast(lookup), "dataset_id", "left")
-        return joined.withColumn("_time", F.coalesce("_parsed", "_fallback")).drop("_fallback")
-    readable = parsed.where(F.col("_parsed").isNotNull()).withColumn("_time", F.col("_parsed"))
-    unreadable = (
-        parsed.where(F.col("_parsed").isNull())
-        .join(lookup, "dataset_id", "left")
-        .withColumn("_time", F.col("_fallback"))
-        .drop("_fallback")
-    )
-    return readable.unionByName(unreadable)
+    joined = parsed.join(lookup, "dataset_id", "left")
+    return joined.withColumn("_time", F.coalesce("_parsed", "_fallback")).drop("_fallback")
 
 
 def parse_timestamps(log: DataFrame, uploads: DataFrame) -> DataFrame:

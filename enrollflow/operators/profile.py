@@ -119,3 +119,22 @@ def preview_rows(log: DataFrame, n: int = 10, order_col: str = "event_seq") -> D
     """
     first = Window.partitionBy("dataset_id").orderBy(order_col)
     return log.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n).drop("_r")
+
+
+def dataset_registry(uploads: DataFrame, log: DataFrame, events: DataFrame) -> DataFrame:
+    """Uploads with their sizes: lines of the log that waits for ingest, else stored events.
+
+    The number of columns is known only while the log is held.
+    """
+    lines = log.groupBy("dataset_id").agg(F.count("*").alias("_lines"))
+    stored = events.groupBy("dataset_id").agg(F.count("*").alias("_stored"))
+    return (
+        uploads.join(lines, "dataset_id", "left")
+        .join(stored, "dataset_id", "left")
+        .select(
+            "owner_id", "dataset_id", "filename", "uploaded_at",
+            F.coalesce("_lines", "_stored", F.lit(0)).alias("row_count"),
+            F.when(F.col("_lines").isNotNull(), len(LOG_COLUMNS)).cast("long").alias("col_count"),
+            "is_active",
+        )
+    )

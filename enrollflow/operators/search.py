@@ -78,11 +78,11 @@ def _substrings(c: Column, n: int) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def recorded_keyword_counts(events: DataFrame) -> DataFrame:
-    """Views and enrollments per dataset and lower-cased recorded keyword."""
+def recorded_keyword_counts(events: DataFrame, with_empty: bool = False) -> DataFrame:
+    """Views and enrollments per dataset and lower-cased recorded keyword, on request with the empty one."""
     return (
         events.where(F.col("action").isin(VIEW, ENROLL))
-        .where(F.col("search_keyword").isNotNull() & (F.col("search_keyword") != ""))
+        .where(F.col("search_keyword").isNotNull() & (F.lit(with_empty) | (F.col("search_keyword") != "")))
         .groupBy("dataset_id", F.lower("search_keyword").alias("recorded"))
         .agg(count_action(VIEW).alias("views"), count_action(ENROLL).alias("enrollments"))
     )
@@ -353,7 +353,7 @@ def match_keywords_regex(keywords: DataFrame, events: DataFrame) -> DataFrame:
     ``re`` in an Arrow-batched pandas UDF.
     """
     ship_package(events.sparkSession)
-    recorded = recorded_keyword_counts(events)
+    recorded = recorded_keyword_counts(events, with_empty=True)  # some patterns match an empty text
     grams = recorded.select(
         "dataset_id",
         "recorded",

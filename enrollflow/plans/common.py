@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollflow.session import spread
 from enrollflow.sources.tables import RAW_ACTIVITY, UPLOADS, read_table, scan_events
 
 
@@ -17,12 +16,6 @@ def raw_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RAW_ACTIVITY)
 
 
-def raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Uploaded log lines spread over all cores, for jobs with heavy per-line work
-    (timestamp parsing, title casing, ingest)."""
-    return spread(raw_log(spark, root), "event_seq")
-
-
 def uploads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, UPLOADS)
 

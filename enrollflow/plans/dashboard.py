@@ -5,8 +5,9 @@ tables. Each function reads the fact tables under ``root`` and returns a lazy fr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from enrollflow.operators import categories, courses, kpis, users
+from enrollflow.operators import categories, courses, kpis, profile, users
 from enrollflow.operators.filters import (
     Filters,
     apply_filters,
@@ -22,6 +23,7 @@ from enrollflow.plans.common import (
     events,
     with_ctes,
 )
+from enrollflow.sources.tables import CATEGORY_LIST, RAW_ACTIVITY, UPLOADS, VIEW_FACTS, read_table
 
 # Example selections used by the ready-made filtered jobs.
 EXAMPLE_COURSE = "C_2040"
@@ -570,3 +572,57 @@ FROM u GROUP BY dataset_id, course_id
 def course_user_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Distinct users per course: viewers, enrollers and viewers who went on to enroll."""
     return users.course_user_funnel(events(spark, root))
+
+
+CATEGORY_OPTIONS_SQL = """
+SELECT dataset_id, category, bool_or(listed) AS in_menu, CAST(sum(views) AS BIGINT) AS views FROM (
+  SELECT dataset_id, name AS category, true AS listed, 0 AS views FROM category_list
+  UNION ALL
+  SELECT dataset_id, category, false, 1 FROM view_facts)
+WHERE category IS NOT NULL GROUP BY dataset_id, category
+"""
+
+
+def category_options(spark: SparkSession, root: str) -> DataFrame:
+    """The stored category menu next to the viewed categories, to show which cannot be selected."""
+    menu = read_table(spark, root, CATEGORY_LIST).select("dataset_id", F.col("name").alias("category"))
+    views = read_table(spark, root, VIEW_FACTS).select("dataset_id", "category")
+    return categories.category_options(menu, views)
+
+
+DATASET_REGISTRY_SQL = """
+WITH raw AS (SELECT dataset_id, count(*) AS n FROM raw_activity GROUP BY dataset_id),
+facts AS (SELECT dataset_id, count(*) AS n FROM (
+  SELECT dataset_id FROM view_facts UNION ALL SELECT dataset_id FROM enroll_facts
+  UNION ALL SELECT dataset_id FROM search_facts) GROUP BY dataset_id)
+SELECT owner_id, u.dataset_id, filename, uploaded_at, coalesce(raw.n, facts.n, 0) AS row_count,
+       CASE WHEN raw.n IS NOT NULL THEN 8 END AS col_count, is_active
+FROM uploads u LEFT JOIN raw ON raw.dataset_id = u.dataset_id LEFT JOIN facts ON facts.dataset_id = u.dataset_id
+"""
+
+
+def dataset_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Every uploaded dataset with its owner, size and active flag."""
+    uploads = read_table(spark, root, UPLOADS)
+    return profile.dataset_registry(uploads, read_table(spark, root, RAW_ACTIVITY), events(spark, root))
+
+
+SESSION_DROPOFF_SQL = """
+WITH e AS (
+  SELECT dataset_id, user_id, timestamp, 0 AS stage FROM search_facts
+  UNION ALL SELECT dataset_id, user_id, timestamp, 1 FROM view_facts
+  UNION ALL SELECT dataset_id, user_id, timestamp, 2 FROM enroll_facts),
+known AS (SELECT * FROM e WHERE user_id NOT IN ('', 'nan', 'U_UNKNOWN') AND timestamp IS NOT NULL),
+gaps AS (SELECT *, CASE WHEN timestamp - lag(timestamp) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+         FROM known WINDOW w AS (PARTITION BY dataset_id, user_id ORDER BY timestamp)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY dataset_id, user_id ORDER BY timestamp) AS session FROM gaps),
+sessions AS (SELECT dataset_id, max(stage) AS reached FROM numbered GROUP BY dataset_id, user_id, session)
+SELECT dataset_id, count(*) AS sessions, count(*) FILTER (reached = 0) AS left_after_search,
+       count(*) FILTER (reached = 1) AS left_after_view, count(*) FILTER (reached = 2) AS enrolled
+FROM sessions GROUP BY dataset_id
+"""
+
+
+def session_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    """At which stage users' sessions end: after searching, after viewing, or with an enrollment."""
+    return users.session_dropoff(events(spark, root))

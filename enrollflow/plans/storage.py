@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 
 from enrollflow.functions.actions import ENROLL, SEARCH, VIEW
 from enrollflow.operators import clean, ingest, profile
-from enrollflow.plans.common import raw_lines, raw_log
+from enrollflow.plans.common import raw_log
 from enrollflow.session import fresh_dir
 from enrollflow.sources import csv_logs, workbooks
-from enrollflow.sources.store import CATEGORIES, FACTS, PROFILES, REGISTRY, DatasetStore
+from enrollflow.sources.store import CATEGORIES, CLEANED_LOGS, FACTS, PROFILES, REGISTRY, DatasetStore
 from enrollflow.sources.tables import (
     CATEGORY_LIST,
     LOG_COLUMNS,
@@ -25,7 +25,6 @@ from enrollflow.sources.tables import (
     scan_events,
 )
 
-CLEANED_LOGS = "cleaned_logs"
 
 FACT_SCHEMA = T.StructType(
     [
@@ -228,7 +227,7 @@ def _store(spark: SparkSession, label: str) -> DatasetStore:
 def ingest_uploaded_logs(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every uploaded log under ``root`` into a new store; return the stored facts."""
     store = _store(spark, "ingest")
-    load_logs(store, raw_lines(spark, root), read_table(spark, root, UPLOADS))
+    load_logs(store, raw_log(spark, root), read_table(spark, root, UPLOADS))
     return store_events(store).select(
         F.col("event_id").alias("event_seq"),
         "dataset_id",
@@ -256,7 +255,7 @@ def clean_and_reload(spark: SparkSession, root: str) -> DataFrame:
     """Clean each log (dedup, drop incomplete lines, standardise), save it as a new
     table, re-profile it and reload the dataset's facts from it."""
     store = _store(spark, "clean")
-    log = raw_lines(spark, root)
+    log = raw_log(spark, root)
     uploads = read_table(spark, root, UPLOADS)
     cleaned = clean.clean_log(log, strategy="drop").select("dataset_id", *LOG_SCHEMA.fieldNames())
     store.replace({CLEANED_LOGS: cleaned}, log.select("dataset_id"))
@@ -293,7 +292,7 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Clean every log (dedup, drop incomplete lines, standardise), export the cleaned
     log as headed CSV and read it back."""
     out = fresh_dir(spark, "export-cleaned")
-    cleaned = clean.clean_log(raw_lines(spark, root), strategy="drop")
+    cleaned = clean.clean_log(raw_log(spark, root), strategy="drop")
     csv_logs.write_csv_logs(cleaned, out)
     return csv_logs.read_exported_logs(spark, out)
 

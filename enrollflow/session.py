@@ -86,17 +86,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(key, "true")
-
-
-def spread(df, key: str):
-    """Spread a frame over all cores when it arrives in fewer partitions than that.
-
-    A small file is read as a single split, which would leave per-line work (parsing,
-    cleaning) on one core. Rows are hash-partitioned on ``key``, a unique column, so
-    the split is even and deterministic on retries. Large inputs arrive in many splits
-    and pass through untouched, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from enrollflow.functions.text import null_tokens_to_null
 from enrollflow.sources.tables import LOG_COLUMNS
 
+MOST_COLUMNS = 64  # cells beyond these are not read
 ACCEPTED_EXTENSIONS = (".csv", ".xls", ".xlsx")
 
 
@@ -56,6 +57,9 @@ def read_csv_logs(
     columns as text, and ``line_seq``, which increases along each file's lines.
     Workbook files in the folder are accepted but left to :mod:`workbooks`.
 
+    Every file has a header of its own. Columns are found by their exact names, wherever
+    they stand; absent ones are null and others are left out.
+
     With ``multi_line`` (the default) quoted line breaks stay inside their cell and
     each file is read by one task. Files known to hold no line breaks inside cells can
     be read with ``multi_line=False``: a large file is then split over many tasks, and
@@ -65,26 +69,36 @@ def read_csv_logs(
     files = list_files(spark, folder)
     check_extensions(files)
     csvs = [p for p in files if p.lower().endswith(".csv")]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     if not csvs:
-        empty = T.StructType([T.StructField("dataset_id", T.LongType())] + list(schema.fields))
-        return spark.createDataFrame([], empty).withColumn("line_seq", F.lit(0).cast("long"))
+        fields = ", ".join(f"`{c}` string" for c in columns)
+        return spark.createDataFrame([], f"dataset_id long, {fields}").withColumn("line_seq", F.lit(0).cast("long"))
+    cells = [f"c{i}" for i in range(MOST_COLUMNS)]
     raw = (
-        spark.read.option("header", True)
+        spark.read.option("header", False)
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
-        .schema(schema)
+        .schema(", ".join(f"{c} string" for c in cells))
         .csv(csvs)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_name").alias("name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_seq"),
+            F.array(*cells).alias("cells"),
+        )
     )
-    split = [] if multi_line else [F.col("_metadata.file_block_start").alias("split_start")]
-    return raw.select(
-        F.regexp_extract(F.col("_metadata.file_name"), dataset_pattern, 1).cast("long").alias("dataset_id"),
-        *[null_tokens_to_null(c).alias(c) for c in columns],
-        *split,
-        F.monotonically_increasing_id().alias("line_seq"),
+    # Each file's first line names its columns; one row per file, so the join stays small on that side.
+    headers = raw.groupBy("file").agg(F.min_by("cells", F.struct("split_start", "line_seq")).alias("header"))
+    lines = raw.join(headers, "file").where(~F.col("cells").eqNullSafe(F.col("header")))
+    named = lambda c: F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1)
+    present = lambda c: F.array_contains(F.filter("header", lambda h: h.isNotNull()), c)
+    return lines.select(
+        F.regexp_extract("name", dataset_pattern, 1).cast("long").alias("dataset_id"),
+        *[null_tokens_to_null(F.when(present(c), named(c))).alias(c) for c in columns],
+        *([] if multi_line else ["split_start"]),
+        "line_seq",
     )
 
 

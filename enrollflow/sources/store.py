@@ -34,7 +34,8 @@ FACTS = "facts"
 CATEGORIES = "category_list"
 PROFILES = "profiles"
 REGISTRY = "uploads"
-PER_DATASET_TABLES = (FACTS, CATEGORIES, PROFILES, REGISTRY)
+CLEANED_LOGS = "cleaned_logs"
+PER_DATASET_TABLES = (FACTS, CATEGORIES, PROFILES, REGISTRY, CLEANED_LOGS)
 
 MANIFEST_SCHEMA = T.StructType(
     [

@@ -308,17 +308,6 @@ def test_legacy_workbooks_are_refused(spark, scratch_dir):
         storage.read_log_folder(spark, folder)
 
 
-def test_spread_only_splits_small_inputs(spark):
-    from enrollflow.session import spread
-
-    one = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "event_seq")
-    spread_one = spread(one, "event_seq")
-    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r[0] for r in spread_one.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=64).withColumnRenamed("id", "event_seq")
-    assert spread(many, "event_seq") is many
-
-
 def test_declared_schema_reads_missing_columns_as_null(spark, scratch_dir):
     from enrollflow.sources.tables import read_table
 

@@ -7,8 +7,9 @@ same prefix and size form a group, and only groups are joined. Pairs of groups t
 and position filters are expanded into their members, whose texts decide.
 
 Groups of many near copies would give all their pairs. So each shared shingle first links its
-groups to one of them only. What this connects is settled; the remaining pairs between
-different components are then compared in full, so no link between components is lost.
+groups to one of them only, that with the most common prefix. What this connects is settled; the
+remaining pairs between different components are then compared in full where size and position
+allow a link, so none between components is lost.
 
 Words are runs without ASCII white space, with A-Z in lower case. A text of fewer words than a
 shingle has its whole sequence as the only shingle.
@@ -36,18 +37,38 @@ from enrollflow.session import ship_package
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 COUNTED_AT_ONCE = 1 << 21
-# Common shingles that are told apart in the order. It only bounds the work: any fixed order gives the same links.
-COMMON_SHINGLES = 1 << 17
+# Shingles are counted by 46 bits of their hashes: a range, which is shuffled as a whole, and a place in it.
+RANGE_BITS, PLACE_BITS, COUNT_BITS = 14, 32, 18
+COMMON = 4  # documents that make a shingle common
+# The order knows common shingles by a table of this many slots, at most a quarter of them filled, by the most common
+# first. It only bounds the work: any fixed order gives the same links.
+SLOT_BITS = 24
+
+
+def blobs(values: np.ndarray, ranges: np.ndarray) -> pa.Array:
+    """``values`` (32 bits each) as one binary value for each range; ``ranges`` is sorted."""
+    ends = np.searchsorted(ranges, np.arange((1 << RANGE_BITS) + 1)).astype(np.int32) * 4
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values.astype(np.uint32))])
+
+
+def unblobbed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of such a column, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    return data.view(np.uint32).astype(np.uint64), np.diff(ends) // 4
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Hashes of the most common shingles, sorted, with the more common ones' ranks beside them."""
+    """How common the shingles of each slot are over all documents: the binary logarithm of the count, or 0."""
 
-    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def own_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate(sets), return_counts=True)
-            columns = [pa.array(c[counts > 1]) for c in (found.view(np.int64), counts)]
-            return pa.RecordBatch.from_arrays(columns, ["shingle", "n"])
+            found, counts = np.unique(np.concatenate(sets) >> np.uint64(COUNT_BITS), return_counts=True)
+            ranges, more = found >> np.uint64(PLACE_BITS), counts > 1
+            columns = [blobs(found[~more], ranges[~more]), blobs(found[more], ranges[more]), blobs(counts[more], ranges[more])]
+            batch = pa.RecordBatch.from_arrays([pa.array(range(1 << RANGE_BITS), pa.int32()), *columns], ["range", "once", "more", "n"])
+            return batch.filter(pa.array(np.bincount(ranges.astype(np.int64), minlength=1 << RANGE_BITS) > 0))
 
         held, size = [], 0
         for batch in batches:
@@ -61,20 +82,68 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
         if held:
             yield counted(held)
 
-    counts = docs.select("text").mapInArrow(repeats, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 3").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()
-    ranked = np.array([r["shingle"] for r in reversed(top)], np.int64).view(np.uint64)
-    order = np.argsort(ranked)
-    return np.vstack([ranked[order], order.astype(np.uint64) + np.uint64(1)])
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Slots of common shingles by weight. Ranges come in order, so all but the last one held are complete."""
+
+        def common(packed: np.ndarray) -> pa.RecordBatch:
+            keys, counts = packed >> np.uint64(COUNT_BITS), packed & np.uint64((1 << COUNT_BITS) - 1)
+            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            totals = np.add.reduceat(counts, starts) if len(starts) else counts
+            often = totals >= COMMON
+            weights = np.log2(totals[often]).astype(np.int32)
+            slots = (keys[starts][often] >> np.uint64(RANGE_BITS + PLACE_BITS - SLOT_BITS)).astype(np.uint32)
+            found = np.unique(weights)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int32()), pa.array([slots[weights == w].tobytes() for w in found], pa.binary())], ["weight", "slots"]
+            )
+
+        held, size, enough = [], 0, 2 * COUNTED_AT_ONCE
+        for batch in batches:
+            ranges = batch.column(0).to_numpy().astype(np.uint64) << np.uint64(PLACE_BITS)
+            once, sizes = unblobbed(batch.column(1))
+            held.append((np.repeat(ranges, sizes) | once) << np.uint64(COUNT_BITS) | np.uint64(1))
+            more, sizes = unblobbed(batch.column(2))
+            counts = np.minimum(unblobbed(batch.column(3))[0], np.uint64((1 << COUNT_BITS) - 1))
+            held.append((np.repeat(ranges, sizes) | more) << np.uint64(COUNT_BITS) | counts)
+            size += len(once) + len(more)
+            if size >= enough:
+                packed = np.sort(np.concatenate(held))
+                cut = np.searchsorted(packed, ranges[-1] << np.uint64(COUNT_BITS))
+                yield common(packed[:cut])
+                held, size = [packed[cut:]], len(packed) - cut
+                enough = 2 * max(size, COUNTED_AT_ONCE)
+        if held:
+            yield common(np.sort(np.concatenate(held)))
+
+    counts = docs.select("text").mapInArrow(own_counts, "range int, once binary, more binary, n binary")
+    counts = counts.repartition("range").sortWithinPartitions("range")
+    found = stored(counts.mapInArrow(summed, "weight int, slots binary"), "common-shingles")
+    room, least = 1 << SLOT_BITS - 2, None
+    for row in found.groupBy("weight").agg(F.sum(F.octet_length("slots") / 4).alias("n")).orderBy(F.desc("weight")).collect():
+        room -= row["n"]
+        if room < 0:
+            break
+        least = row["weight"]
+    table = np.zeros(1 << SLOT_BITS, np.uint8)
+    if least is not None:
+        for row in found.where(F.col("weight") >= least).toLocalIterator():
+            slots = np.frombuffer(row["slots"], np.uint32)
+            table[slots] = np.maximum(table[slots], row["weight"])
+    return table
 
 
 def in_order(own: np.ndarray, common: np.ndarray) -> np.ndarray:
     """A sorted set with the common shingles moved to the end, the most common last."""
-    if not common.shape[1] or not len(own):
-        return own
-    at = np.minimum(np.searchsorted(common[0], own), common.shape[1] - 1)
-    rank = np.where(common[0][at] == own, common[1][at], np.uint64(0))
-    return own[np.argsort(rank, kind="stable")]
+    return own[np.argsort(common[own >> np.uint64(64 - SLOT_BITS)], kind="stable")]
+
+
+def group_id(head: np.ndarray, common: np.ndarray, digest: int) -> int:
+    """A number for the documents of one prefix and size, the smaller the more common the prefix is.
+
+    So the least of several near copies is one with few changes, which is close to most others.
+    """
+    how_common = int(7 * common[head >> np.uint64(64 - SLOT_BITS)].mean()) if len(head) else 0
+    return 255 - min(255, how_common) << 55 | digest & (1 << 55) - 1
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -103,7 +172,7 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
                     digest = lambda x: int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True)
                     sizes.append(len(own))
                     sets.append(digest(own.tobytes()))
-                    groups.append(digest(head.tobytes() + len(own).to_bytes(8, "little")))
+                    groups.append(group_id(head, common.value, digest(head.tobytes() + len(own).to_bytes(8, "little"))))
                     heads.append(head.view(np.int64))
                 offsets = np.concatenate([[0], np.cumsum([len(h) for h in heads])]).astype(np.int32)
                 columns = [
@@ -125,10 +194,10 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
 
     postings = filled.select("group", "n", F.posexplode("prefix").alias("at", "shingle"))
     pivots = (
-        filled.select("group", F.explode("prefix").alias("shingle"))
+        filled.select("group", "node", F.explode("prefix").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("group").alias("pivot"), F.max("group").alias("last"))
-        .where("pivot < last")
+        .agg(F.min("group").alias("pivot"), F.min("node").alias("first"), F.max("node").alias("last"))
+        .where("first < last")
         .select("shingle", "pivot")
     )
     shared = stored(postings.join(pivots, "shingle").distinct(), "postings")
@@ -170,24 +239,30 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
         .where("low < high")
         .select("shingle", "sharers")
     )
+    # Of what two sets share, all but the first shingles before it follow it in both. So for the first shared one there
+    # must be enough room behind; where that lacks, a pair is either not similar or found by an earlier shingle.
     places = stored(
-        places.join(lists, "shingle")
-        .groupBy("sharers", "node", "n", "component")
-        .agg(F.count("*").alias("common"), F.max("at").alias("at")),
+        places.join(lists, "shingle").groupBy("sharers", "node", "n", "component").agg((F.col("n") - F.min("at")).alias("room")),
         "places",
     )
-    parts = places.select("sharers", "component").distinct()
-    between = parts.withColumnRenamed("component", "ca").join(parts.withColumnRenamed("component", "cb"), "sharers").where("ca < cb")
-    left = places.select("sharers", F.col("component").alias("ca"), F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), "common")
-    right = places.select("sharers", F.col("component").alias("cb"), F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))
+    parts = places.groupBy("sharers", "component").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room")
+    )
+    side = lambda df, end: df.select("sharers", *[F.col(c).alias(f"{c}_{end}") for c in df.columns if c != "sharers"])
+    roomy = lambda n_a, n_b: enough(F.lit(0), F.least("room_a", "room_b"), F.col(n_a) + F.col(n_b))
+    between = (
+        side(parts, "a")
+        .join(side(parts, "b"), "sharers")
+        .where("component_a < component_b")
+        .where(f"100 * most_a >= {percent} * least_b AND 100 * most_b >= {percent} * least_a")
+        .where(roomy("least_a", "least_b"))
+        .select("sharers", "component_a", "component_b")
+    )
     rest = (
-        between.join(left, ["sharers", "ca"])
-        .join(right, ["sharers", "cb"])
-        .where(close(F.col("n_a"), F.col("n_b")))
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum("common").alias("common"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
-        .where(enough(F.col("common"), F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")), F.col("n_a") + F.col("n_b")))
-        .select("a", "b")
+        between.join(side(places, "a"), ["sharers", "component_a"])
+        .join(side(places, "b"), ["sharers", "component_b"])
+        .where(close(F.col("n_a"), F.col("n_b")) & roomy("n_a", "n_b"))
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
     links = links.unionByName(verified(docs, sets, rest, percent, width))
     joined = components(links, "text-groups")

@@ -21,6 +21,7 @@ from enrollflow.llm.quality import score_documents
 from enrollflow.llm.token_counts import count_tokens
 from enrollflow.llm.url_filter import Rule, judge_urls
 from enrollflow.llm.vector_dedup import link_vectors
+from enrollflow.llm.words import shingle_sets
 from enrollflow.session import fresh_dir
 
 DOCS = "doc_id long, text string, n_lines string, label string"
@@ -167,6 +168,31 @@ def test_text_links_match_all_pairs(docs, empty):
     assert link_texts(empty).count() == 0
 
 
+def test_texts_of_one_prefix_link_without_its_first(spark):
+    rows, pairs = [], set()
+    for k in range(0, 60, 3):
+        words = sorted((f"w{k}x{i}" for i in range(400)), key=lambda w: next(shingle_sets([w.encode()], 1))[0])
+        start, one, other = words[:30], words[100:170], words[200:270]
+        rows += [(k, " ".join(start + one)), (k + 1, " ".join(start + other)), (k + 2, " ".join(start + other[:-1] + words[-1:]))]
+        pairs.add((k + 2, k + 1))
+    found = link_texts(spark.createDataFrame(rows, "doc_id long, text string"), width=1)
+    assert {tuple(r) for r in found.where("doc_id <> component_id").select("doc_id", "component_id").collect()} == pairs
+
+
+def test_near_copies_with_different_changes_match_all_pairs(spark):
+    base, rows = prose(50, 150).split(), []
+    draw = random.Random(51)
+    for k in range(150):
+        words = list(base)
+        for place in draw.sample(range(150), k % 8):
+            words[place] = f"new{draw.randrange(40)}"
+        rows.append((k, " ".join(words)))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for _, t in rows]
+    near = [(a, b) for a in range(150) for b in range(a + 1, 150) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    found = link_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(lowest(150, near)))
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 24))

@@ -79,20 +79,12 @@ def course_hierarchy(events: DataFrame) -> DataFrame:
     rows = course_rows(events, with_searches=False).withColumn(
         "weighted", F.col("conversion_rate") * F.col("views")
     )
-    totals = [F.sum("views").alias("views"), F.sum("weighted").alias("weighted")]
-    by_course = rows.groupBy("dataset_id", "category", "course_name").agg(*totals)
-    by_category = rows.groupBy("dataset_id", "category").agg(*totals)
-    out = by_course.select(
-        "dataset_id", F.lit("course").alias("level"), "category", "course_name", "views", "weighted"
-    ).unionByName(
-        by_category.select(
-            "dataset_id",
-            F.lit("category").alias("level"),
-            "category",
-            F.lit(None).cast("string").alias("course_name"),
-            "views",
-            "weighted",
-        )
+    by_category = [F.col("dataset_id"), F.col("category")]
+    by_course = [*by_category, F.col("course_name")]
+    out = rows.groupingSets([by_course, by_category], *by_course).agg(
+        F.when(F.grouping("course_name") == 1, "category").otherwise("course").alias("level"),
+        F.sum("views").alias("views"),
+        F.sum("weighted").alias("weighted"),
     )
     return out.select(
         "dataset_id",
@@ -134,8 +126,8 @@ def _top_row_per_id(rows: DataFrame, course_ids: tuple[str, str]) -> DataFrame:
     )
     best = chosen.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") == 1).drop("_r")
     wanted = len(set(course_ids))
-    present = best.groupBy("dataset_id").agg(F.count("*").alias("_n")).where(F.col("_n") == wanted)
-    return best.join(present.select("dataset_id"), "dataset_id", "left_semi")
+    present = F.count("*").over(Window.partitionBy("dataset_id"))
+    return best.withColumn("_n", present).where(F.col("_n") == wanted).drop("_n")
 
 
 def compare_course_volumes(events: DataFrame, course_a: str, course_b: str) -> DataFrame:
@@ -159,8 +151,8 @@ def compare_course_profiles(events: DataFrame, course_a: str, course_b: str) ->
     """Rate, placeholder time spent and popularity (views over the dataset's most viewed
     course row, in percent) of two courses."""
     rows = course_rows(events, with_searches=False)
-    max_views = rows.groupBy("dataset_id").agg(F.max("views").alias("_max_views"))
-    best = _top_row_per_id(rows, (course_a, course_b)).join(max_views, "dataset_id")
+    rows = rows.withColumn("_max_views", F.max("views").over(Window.partitionBy("dataset_id")))
+    best = _top_row_per_id(rows, (course_a, course_b))
     return best.select(
         "dataset_id",
         "course_id",

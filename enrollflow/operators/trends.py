@@ -2,8 +2,8 @@
 
 Trends hold only periods with a view or an enrollment, and datasets without any view
 give no trend rows at all (even when they have enrollments). Zero-filled spines (7
-weekdays, 24 hours, the 168-cell heatmap) expand the list of viewed datasets over a
-fixed, tiny grid generated per dataset row - never joined against event data.
+weekdays, 24 hours, the 168-cell heatmap) come from a fixed, tiny grid generated per
+dataset row - never joined against event data.
 
 All windows here run over rows that are already one per dataset and day, partitioned
 by dataset, so no window ever sees raw events.
@@ -38,8 +38,8 @@ def _views_enrollments_by(events: DataFrame, key: Column, name: str) -> DataFram
         .groupBy("dataset_id", key.alias(name))
         .agg(count_action(VIEW).alias("views"), count_action(ENROLL).alias("enrollments"))
     )
-    has_views = per_key.groupBy("dataset_id").agg(F.sum("views").alias("_v")).where(F.col("_v") > 0)
-    return per_key.join(has_views.select("dataset_id"), "dataset_id", "left_semi")
+    own_views = F.sum("views").over(Window.partitionBy("dataset_id"))
+    return per_key.withColumn("_v", own_views).where(F.col("_v") > 0).drop("_v")
 
 
 def trend_daily(events: DataFrame) -> DataFrame:
@@ -50,63 +50,47 @@ def trend_monthly(events: DataFrame) -> DataFrame:
     return _views_enrollments_by(events, month_of("timestamp"), "month")
 
 
-def _grid(datasets: DataFrame, *axes: tuple[str, int]) -> DataFrame:
-    """Each dataset expanded to every cell of a small fixed grid (e.g. 7 weekdays x 24
-    hours), generated in place with ``explode(sequence(...))``."""
-    out = datasets
-    for name, size in axes:
-        out = out.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long"))))
-    return out
+def _every_cell(counts: DataFrame, cell: str, size: int) -> DataFrame:
+    """Rows of :func:`_views_enrollments_by` with all cells 0 to ``size`` - 1 of each dataset,
+    zero where it has none. Each dataset's few cells are gathered, so the events are read once."""
+    found = F.struct(F.col(cell).cast("long").alias("cell"), F.struct("views", "enrollments").alias("counts"))
+    cells = F.map_from_entries(F.collect_list(F.when(F.col(cell).isNotNull(), found)))
+    grid = counts.groupBy("dataset_id").agg(cells.alias("_cells")).select(
+        "dataset_id", "_cells", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long"))).alias(cell)
+    )
+    count = lambda name: F.coalesce(F.try_element_at("_cells", F.col(cell))[name], F.lit(0)).cast("long").alias(name)
+    return grid.select("dataset_id", cell, count("views"), count("enrollments"))
 
 
 def trend_weekday(events: DataFrame) -> DataFrame:
     """Seven rows (Monday first) per dataset with views."""
     counts = _views_enrollments_by(events, weekday_order("timestamp"), "weekday_order")
-    grid = _grid(_viewed_datasets(events), ("weekday_order", 7))
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return (
-        grid.join(counts, ["dataset_id", "weekday_order"], "left")
-        .select(
-            "dataset_id",
-            "weekday_order",
-            F.element_at(names, (F.col("weekday_order") + 1).cast("int")).alias("weekday"),
-            F.coalesce("views", F.lit(0)).cast("long").alias("views"),
-            F.coalesce("enrollments", F.lit(0)).cast("long").alias("enrollments"),
-        )
+    return _every_cell(counts, "weekday_order", 7).select(
+        "dataset_id",
+        "weekday_order",
+        F.element_at(names, (F.col("weekday_order") + 1).cast("int")).alias("weekday"),
+        "views",
+        "enrollments",
     )
 
 
 def trend_hourly(events: DataFrame) -> DataFrame:
     """24 rows per dataset with views."""
-    counts = _views_enrollments_by(events, hour_of("timestamp"), "hour")
-    grid = _grid(_viewed_datasets(events), ("hour", 24))
-    return grid.join(counts, ["dataset_id", "hour"], "left").select(
-        "dataset_id",
-        "hour",
-        F.coalesce("views", F.lit(0)).cast("long").alias("views"),
-        F.coalesce("enrollments", F.lit(0)).cast("long").alias("enrollments"),
-    )
+    return _every_cell(_views_enrollments_by(events, hour_of("timestamp"), "hour"), "hour", 24)
 
 
 def activity_heatmap(events: DataFrame) -> DataFrame:
     """Views plus enrollments on the full 7 x 24 grid of each dataset with views."""
-    counts = (
-        events.where(F.col("action").isin(VIEW, ENROLL))
-        .groupBy(
-            "dataset_id",
-            weekday_order("timestamp").alias("weekday_order"),
-            hour_of("timestamp").alias("hour"),
-        )
-        .agg(F.count("*").alias("events"))
-    )
-    grid = _grid(_viewed_datasets(events), ("weekday_order", 7), ("hour", 24))
+    cell = weekday_order("timestamp") * 24 + hour_of("timestamp")
+    cells = _every_cell(_views_enrollments_by(events, cell, "cell"), "cell", 7 * 24)
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return grid.join(counts, ["dataset_id", "weekday_order", "hour"], "left").select(
+    return cells.withColumn("weekday_order", F.floor(F.col("cell") / 24).cast("long")).select(
         "dataset_id",
         "weekday_order",
         F.element_at(names, (F.col("weekday_order") + 1).cast("int")).alias("weekday"),
-        "hour",
-        F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+        (F.col("cell") % 24).alias("hour"),
+        (F.col("views") + F.col("enrollments")).alias("events"),
     )
 
 

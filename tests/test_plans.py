@@ -74,6 +74,24 @@ def test_dashboard_row_scans_each_table_once(spark, static_plans, root):
     assert "ReusedExchange" in plan
 
 
+@pytest.mark.parametrize(
+    "analysis, scans",
+    [
+        (trends.trend_daily, 2),
+        (trends.trend_monthly, 2),
+        (trends.trend_weekday, 2),
+        (trends.trend_hourly, 2),
+        (trends.activity_heatmap, 2),
+        (dashboard.course_hierarchy, 2),
+        (dashboard.compare_course_profiles, 2),
+        (dashboard.compare_course_volumes, 3),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_each_fact_table_is_scanned_once(spark, static_plans, root, analysis, scans):
+    assert static_plans(analysis(spark, root)).count("FileScan parquet") == scans
+
+
 def test_top_lists_limit_before_the_shuffle(spark, static_plans, root):
     plan = static_plans(raw_logs.preview_rows(spark, root))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -10,8 +10,8 @@ Exactly-once results:
   append each micro-batch's changed rows, tagged with the batch id, to a results
   folder; a replayed batch writes the same rows under the same id, and readers keep
   the newest batch per key, so nothing is counted twice;
-* incremental ingest writes through the parquet file sink, whose commit log makes
-  each micro-batch's files visible exactly once.
+* incremental ingest writes each micro-batch under a new attempt and marks it as done
+  afterwards; readers take one finished attempt of each batch.
 
 No watermark is used for the daily trend: rows of one dataset can arrive after rows of
 another dataset that are months newer, and every late row must still count. Its state
@@ -22,6 +22,7 @@ number of events.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,25 +168,38 @@ def read_daily_trend(spark: SparkSession, out: str | list[str]) -> DataFrame:
 # ---------------------------------------------------------------- incremental ingest
 
 
-def ingest_stream(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Arriving raw log lines -> fact rows (stream-static lookup of upload times)."""
-    return log_to_facts(lines, uploads)
+def _facts_sink(uploads: Callable[[], DataFrame], out: str):
+    """foreachBatch writer: the batch's facts under a new attempt, which is marked as done once they are written."""
 
+    def write(lines: DataFrame, batch_id: int) -> None:
+        attempt = f"a{uuid.uuid4().hex}"
+        tags = [F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt")]
+        facts = log_to_facts(lines, uploads()).select(*FACT_COLUMNS, *tags)
+        facts.write.mode("append").partitionBy("batch", "attempt").parquet(f"{out}/facts")
+        lines.sparkSession.range(1).select(*tags).write.mode("append").parquet(f"{out}/done")
 
-def start_incremental_ingest(facts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append fact rows per dataset through the exactly-once parquet file sink."""
-    writer = (
-        facts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("dataset_id")
-        .option("path", out)
-    )
+    return write
+
+
+def start_incremental_ingest(
+    lines: DataFrame, uploads: Callable[[], DataFrame], out: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Turn arriving log lines into fact rows under ``out``.
+
+    ``uploads`` reads the upload registry. It is called for every micro-batch, so unreadable
+    times of datasets registered after the start also fall back to their upload time.
+    """
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_facts_sink(uploads, out))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    """Committed fact rows of the incremental ingest sink."""
-    return spark.read.parquet(out).select(*FACT_COLUMNS)
+    """Fact rows of the incremental ingest, from one finished attempt of each micro-batch."""
+    schema = "event_seq long, dataset_id long, action string, timestamp timestamp_ntz, user_id string, search_keyword string, "
+    schema += "course_id string, course_name string, category string, batch long, attempt string"
+    done = spark.read.schema("batch long, attempt string").parquet(f"{out}/done")
+    kept = done.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    facts = spark.read.schema(schema).parquet(f"{out}/facts")
+    return facts.join(kept, ["batch", "attempt"], "left_semi").select(*FACT_COLUMNS)

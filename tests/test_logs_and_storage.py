@@ -242,7 +242,7 @@ def test_incremental_ingest_resumes_without_repeats(spark, scratch_dir):
 
     def start():
         lines = jobs.read_stream(spark, f"{base}/in", spark.createDataFrame([], LOG).schema, 1)
-        return jobs.start_incremental_ingest(jobs.ingest_stream(lines, uploads), f"{base}/out", f"{base}/ck")
+        return jobs.start_incremental_ingest(lines, lambda: uploads, f"{base}/out", f"{base}/ck")
 
     for part in (LINES[:3], LINES[3:]):
         log_frame(spark, part).write.mode("append").parquet(f"{base}/in")
@@ -258,6 +258,28 @@ def test_incremental_ingest_resumes_without_repeats(spark, scratch_dir):
     assert got == want == [1, 2, 3, 7]
 
 
+def test_ingest_knows_uploads_registered_after_its_start(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "late-upload")
+    late = [(1, 1, "not a date", "U1", "click"), (2, 2, "not a date", "U2", "click")]
+    lines = [spark.createDataFrame([row], "event_seq long, dataset_id long, timestamp string, user_id string, action string") for row in late]
+    uploads_frame(spark, [1]).write.parquet(f"{base}/uploads")
+    lines[0].write.parquet(f"{base}/in")
+    arriving = jobs.read_stream(spark, f"{base}/in", lines[0].schema)
+    query = jobs.start_incremental_ingest(
+        arriving, lambda: spark.read.parquet(f"{base}/uploads"), f"{base}/out", f"{base}/ck", available_now=False
+    )
+    query.processAllAvailable()
+    uploads_frame(spark, [2]).write.mode("append").parquet(f"{base}/uploads")
+    lines[1].write.mode("append").parquet(f"{base}/in")
+    query.processAllAvailable()
+    query.stop()
+    # a batch that runs again, as after a failure, counts once
+    jobs._facts_sink(lambda: uploads_frame(spark, [1, 2]), f"{base}/out")(lines[1], 1)
+    got = {r["dataset_id"]: r["timestamp"] for r in jobs.read_ingested(spark, f"{base}/out").collect()}
+    assert got == {r["dataset_id"]: r["uploaded_at"] for r in uploads_frame(spark, [1, 2]).collect()}
+    assert jobs.read_ingested(spark, f"{base}/out").count() == 2
+
+
 def test_compacted_results_read_the_same(spark, scratch_dir):
     out = os.path.join(scratch_dir, "results")
     schema = jobs.FUNNEL_COUNT_SCHEMA

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrollflow.functions.text import is_missing
@@ -33,8 +33,12 @@ def duplicate_count(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> Dat
     return copies.groupBy("dataset_id").agg((F.sum("n") - F.count("*")).alias("duplicate_count"))
 
 
-def _column_stats(log: DataFrame, columns: Sequence[str], distinct_fn) -> DataFrame:
-    """One row per dataset and column, built by unpivoting the log once."""
+def column_value_stats(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+    """Per dataset and column: lines, missing cells and exact distinct non-null values.
+
+    Distinct values are found with a shuffle on (dataset, column, value) after a
+    partial aggregate, so no task ever holds a whole column of a dataset.
+    """
     cells = log.select(
         "dataset_id",
         F.explode(
@@ -50,25 +54,12 @@ def _column_stats(log: DataFrame, columns: Sequence[str], distinct_fn) -> DataFr
             )
         ).alias("cell"),
     ).select("dataset_id", "cell.position", "cell.name", "cell.value")
-    return distinct_fn(cells)
-
-
-def column_value_stats(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
-    """Per dataset and column: lines, missing cells and exact distinct non-null values.
-
-    Distinct values are found with a shuffle on (dataset, column, value) after a
-    partial aggregate, so no task ever holds a whole column of a dataset.
-    """
-
-    def exact(cells: DataFrame) -> DataFrame:
-        per_value = cells.groupBy("dataset_id", "position", "name", "value").agg(
-            F.count("*").alias("n"), F.count_if(is_missing("value")).alias("m")
-        )
-        return per_value.groupBy("dataset_id", "position", "name").agg(
-            F.sum("n").alias("lines"), F.sum("m").alias("missing_count"), F.count("value").alias("unique_count")
-        )
-
-    return _column_stats(log, columns, exact)
+    per_value = cells.groupBy("dataset_id", "position", "name", "value").agg(
+        F.count("*").alias("n"), F.count_if(is_missing("value")).alias("m")
+    )
+    return per_value.groupBy("dataset_id", "position", "name").agg(
+        F.sum("n").alias("lines"), F.sum("m").alias("missing_count"), F.count("value").alias("unique_count")
+    )
 
 
 def profile_columns(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS, with_lines: bool = False) -> DataFrame:
@@ -91,24 +82,23 @@ def profile_columns(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS, with_l
 def approx_profile_columns(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS, lg_k: int = 14) -> DataFrame:
     """Exact missing counts and sketch-based distinct counts per dataset and column.
 
-    Each task builds one HLL sketch per (dataset, column) and only sketches are
-    shuffled; small cardinalities are counted exactly by the sketch's coupon list.
-    The relative error at ``lg_k = 14`` is below one percent.
+    Each task builds one HLL sketch per column of a dataset from its log lines, and only
+    sketches are shuffled; small cardinalities are counted exactly by the sketch's coupon
+    list. The relative error at ``lg_k = 14`` is below one percent.
     """
 
-    def approx(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("dataset_id", "position", "name").agg(
-            F.count_if(is_missing("value")).alias("missing_count"),
-            # the sketch ignores empty strings, so every value gets a one-letter prefix
-            # (null stays null and is not counted, '' becomes countable)
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col("value")), lg_k)).alias(
-                "approx_unique_count"
-            ),
+    def stats(column: str) -> Column:
+        # The sketch ignores empty strings, so every value gets a one-letter prefix
+        # (null stays null and is not counted, '' becomes countable).
+        sketch = F.hll_sketch_agg(F.concat(F.lit("v"), F.col(column).cast("string")), lg_k)
+        return F.struct(
+            F.lit(column).alias("name"),
+            F.count_if(is_missing(column)).alias("missing_count"),
+            F.hll_sketch_estimate(sketch).alias("approx_unique_count"),
         )
 
-    return _column_stats(log, columns, approx).select(
-        "dataset_id", "name", "missing_count", F.col("approx_unique_count").cast("long")
-    )
+    wide = log.groupBy("dataset_id").agg(*[stats(c).alias(c) for c in columns])
+    return wide.select("dataset_id", F.inline(F.array(*columns)))
 
 
 def preview_rows(log: DataFrame, n: int = 10, order_col: str = "event_seq") -> DataFrame:

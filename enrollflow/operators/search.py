@@ -1,14 +1,11 @@
 """Search analytics: keyword frequency, summary, success rate and keyword conversion.
 
 Keyword conversion asks, for each searched keyword of a dataset, how many views and
-enrollments carry a recorded keyword that *contains* it (case-insensitive). That is a
-containment join between two keyword vocabularies. Both sides are first reduced to
-their distinct lower-cased keywords with counts, then joined through a substring
-index: a keyword's first ``min(3, len)`` characters must occur in any keyword that
-contains it, so every recorded keyword is expanded into its distinct 1-, 2- and
-3-character substrings and equi-joined on that gram. ``contains`` confirms each
-candidate. The join is exact and its work follows the number of real matches instead
-of the product of the two vocabularies.
+enrollments carry a recorded keyword that *contains* it (case-insensitive). Recorded
+keywords are first reduced to distinct lower-cased ones with counts. Each is then taken
+apart into its substrings of the lengths that the dataset's searched keywords have, and
+the counts are summed by substring. A searched keyword contained in many recorded ones
+so meets one row with their sum: no pairs are made, however many keywords begin alike.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from enrollflow.functions.numeric import rate_or_zero, ratio_pct, round_exact
 from enrollflow.functions.text import is_blank
 from enrollflow.session import ship_package
 
-GRAM = 3
+LONGEST_PART = 32  # longer substrings are known by their digest
 
 
 def _searches(events: DataFrame) -> DataFrame:
@@ -70,12 +67,23 @@ def search_success_rate(events: DataFrame) -> DataFrame:
     )
 
 
-def _substrings(c: Column, n: int) -> Column:
-    """All substrings of length ``n`` of ``c`` (empty when shorter)."""
-    return F.when(
-        F.length(c) >= n,
-        F.transform(F.sequence(F.lit(1), F.length(c) - F.lit(n - 1)), lambda i: F.substring(c, i, n)),
-    ).otherwise(F.array().cast("array<string>"))
+def _part(text: Column) -> Column:
+    """What a substring is joined by: itself, or its digest when it is long."""
+    return F.when(F.length(text) > LONGEST_PART, F.sha2(text, 256)).otherwise(text)
+
+
+def keyword_parts(recorded: DataFrame, needles: DataFrame) -> DataFrame:
+    """The rows of ``recorded`` once for each distinct substring (column ``part``) that is
+    as long as one of the ``needle`` texts of the same dataset."""
+    lengths = needles.select("dataset_id", F.length("needle").alias("width")).where("width > 0").distinct()
+    starts = F.sequence(F.lit(1), F.length("recorded") - F.col("width") + 1)
+    parts = F.transform(starts, lambda i: _part(F.substring("recorded", i, F.col("width"))))
+    return (
+        recorded.join(lengths, "dataset_id")
+        .where(F.length("recorded") >= F.col("width"))
+        .withColumn("part", F.explode(F.array_distinct(parts)))
+        .drop("width")
+    )
 
 
 def recorded_keyword_counts(events: DataFrame, with_empty: bool = False) -> DataFrame:
@@ -95,35 +103,16 @@ def match_keywords(keywords: DataFrame, events: DataFrame) -> DataFrame:
     is literal and case-insensitive; one recorded keyword counts for every keyword it
     contains.
     """
-    recorded = recorded_keyword_counts(events)
-    grams = recorded.select(
-        F.col("dataset_id").alias("_dataset"),
-        "recorded",
-        "views",
-        "enrollments",
-        F.explode(
-            F.array_distinct(F.concat(*[_substrings(F.col("recorded"), n) for n in range(1, GRAM + 1)]))
-        ).alias("_gram"),
-    )
-    columns = keywords.columns
-    probes = keywords.withColumn("_needle", F.lower("keyword")).withColumn(
-        "_gram_of", F.substring("_needle", 1, GRAM)
-    )
-    # one left join carries the containment test, so the keyword list is read once
-    # and keywords without any match keep their row
-    joined = probes.join(
-        grams,
-        (probes["dataset_id"] == grams["_dataset"])
-        & (probes["_gram_of"] == grams["_gram"])
-        & F.contains(grams["recorded"], probes["_needle"]),
-        "left",
+    needle = F.lower("keyword")
+    parts = keyword_parts(recorded_keyword_counts(events), keywords.select("dataset_id", needle.alias("needle")))
+    counts = parts.groupBy("dataset_id", "part").agg(
+        F.sum("views").alias("views"), F.sum("enrollments").alias("enrollments")
     )
+    zero = F.lit(0).cast("long")
     return (
-        joined.groupBy(*columns)
-        .agg(
-            F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views"),
-            F.coalesce(F.sum("enrollments"), F.lit(0)).cast("long").alias("enrollments"),
-        )
+        keywords.withColumn("part", _part(needle))
+        .join(counts, ["dataset_id", "part"], "left")
+        .select(*keywords.columns, *[F.coalesce(c, zero).alias(c) for c in ("views", "enrollments")])
         .withColumn("conversion_rate", round_exact(rate_or_zero("enrollments", "views")))
     )
 
@@ -307,11 +296,11 @@ def required_literal(pattern: str) -> str:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _regex_grams(pattern: pd.Series) -> pd.Series:
-    """Index grams of each pattern: the first characters (lower-cased) of the literal
-    text a match must contain, one per top-level alternative; a pattern that does not
-    compile is matched literally, so its own text is used; [] when the pattern
-    guarantees no text."""
+def _regex_literals(pattern: pd.Series) -> pd.Series:
+    """Lower-cased literal text that a match of each pattern must contain, one per
+    top-level alternative; a pattern that does not compile is matched literally, so its
+    own text is used; [] when the pattern guarantees no text. A sigma has two small
+    forms, so only text beside it is used."""
     out = []
     for p in pattern:
         try:
@@ -319,7 +308,8 @@ def _regex_grams(pattern: pd.Series) -> pd.Series:
             texts = required_literals(p)
         except re.error:
             texts = [p]
-        out.append(sorted({t.lower()[:GRAM] for t in texts}))
+        texts = {max(re.split("[σς]", t.lower()), key=len) for t in texts}
+        out.append(sorted(texts) if all(texts) else [])
     return pd.Series(out, dtype=object)
 
 
@@ -344,39 +334,30 @@ def match_keywords_regex(keywords: DataFrame, events: DataFrame) -> DataFrame:
     """Like :func:`match_keywords`, but each keyword is a case-insensitive regular
     expression searched anywhere in the recorded keyword.
 
-    Each distinct pattern gets index grams from the literal text its matches must
-    contain, one per top-level alternative (its own text when it does not compile and
-    is matched literally); candidates come from the same substring index as the
-    literal mode. Only patterns with an alternative that guarantees no text at all
-    (pure classes or wildcards) are tried against every recorded keyword of their
-    dataset. Candidates are confirmed by Python's
-    ``re`` in an Arrow-batched pandas UDF.
+    Candidates are the recorded keywords that contain the literal text which a match of
+    the pattern needs (one text per top-level alternative; the whole pattern when it does
+    not compile and is matched literally). Only patterns with an alternative that
+    guarantees no text at all (pure classes or wildcards) are tried against every
+    recorded keyword of their dataset. Python's ``re`` in an Arrow-batched pandas UDF
+    confirms them. The index holds hashes of the recorded keywords instead of their text.
     """
     ship_package(events.sparkSession)
-    recorded = recorded_keyword_counts(events, with_empty=True)  # some patterns match an empty text
-    grams = recorded.select(
-        "dataset_id",
-        "recorded",
-        F.explode(
-            F.array_distinct(F.concat(*[_substrings(F.col("recorded"), n) for n in range(1, GRAM + 1)]))
-        ).alias("gram"),
-    )
-    probes = keywords.select("dataset_id", "keyword").distinct().withColumn("grams", _regex_grams("keyword"))
+    # Some patterns match an empty text.
+    recorded = recorded_keyword_counts(events, with_empty=True).withColumn("node", F.xxhash64("recorded"))
+    probes = keywords.select("dataset_id", "keyword").distinct().withColumn("literals", _regex_literals("keyword"))
+    needles = probes.select("dataset_id", "keyword", F.explode("literals").alias("needle"))
+    parts = keyword_parts(recorded.select("dataset_id", "recorded", "node"), needles).drop("recorded")
     indexed = (
-        probes.where(F.size("grams") > 0)
-        .select("dataset_id", "keyword", F.explode("grams").alias("gram"))
-        .join(grams, ["dataset_id", "gram"])
-        .select("dataset_id", "keyword", "recorded")
+        needles.withColumn("part", _part(F.col("needle")))
+        .join(parts, ["dataset_id", "part"])
+        .select("dataset_id", "keyword", "node")
         .distinct()
+        .join(recorded, ["dataset_id", "node"])
     )
-    open_ended = (
-        probes.where(F.size("grams") == 0)
-        .join(recorded.select("dataset_id", "recorded"), "dataset_id")
-        .select("dataset_id", "keyword", "recorded")
-    )
-    hits = indexed.unionByName(open_ended).where(_regex_found(F.col("keyword"), F.col("recorded")))
+    open_ended = probes.where(F.size("literals") == 0).drop("literals").join(recorded, "dataset_id")
     matched = (
-        hits.join(recorded, ["dataset_id", "recorded"])
+        indexed.unionByName(open_ended)
+        .where(_regex_found(F.col("keyword"), F.col("recorded")))
         .groupBy("dataset_id", "keyword")
         .agg(F.sum("views").alias("views"), F.sum("enrollments").alias("enrollments"))
     )

@@ -1,15 +1,17 @@
 """Per-dataset storage of facts, category lists, profiles and the upload registry.
 
-Every table is parquet partitioned by ``commit`` and ``dataset_id``::
+Every table is parquet partitioned by ``commit`` and a fixed number of dataset buckets,
+so the number of folders does not grow with the datasets. Within a bucket, rows are
+clustered by dataset, so a read of one dataset skips most of the files and row groups::
 
-    <root>/<table>/commit=<C>/dataset_id=<D>/part-*.parquet
+    <root>/<table>/commit=<C>/bucket=<B>/part-*.parquet
     <root>/_manifest/commit=<C>/part-*.parquet
 
 A write job puts a dataset's new rows under a fresh commit and only then appends one
 manifest row per (table, dataset) naming that commit as live. Readers take, per table
 and dataset, the manifest row with the highest commit and keep the data of that commit
-only (a semi join on the partition columns, so dynamic partition pruning skips the
-files of older commits).
+only (a semi join that includes the partition columns, so dynamic partition pruning
+skips the files of older commits).
 
 This gives the guarantees the dashboard needs without deleting anything:
 
@@ -24,11 +26,12 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LIVE, DROPPED = "live", "dropped"
+BUCKETS = 32
 
 FACTS = "facts"
 CATEGORIES = "category_list"
@@ -47,6 +50,10 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash(F.col("dataset_id").cast("long")), F.lit(BUCKETS))
+
+
 class DatasetStore:
     """Versioned per-dataset tables under one root folder."""
 
@@ -97,32 +104,34 @@ class DatasetStore:
             F.lit(state).alias("state"),
             F.lit(commit).cast("long").alias("commit"),
         )
-        rows.coalesce(1).write.mode("append").partitionBy("commit").parquet(self._manifest_path())
+        rows.hint("rebalance").write.mode("append").partitionBy("commit").parquet(self._manifest_path())
 
     # ------------------------------------------------------------------ data
     def _write(self, table: str, df: DataFrame, commit: int) -> None:
-        """Append ``df`` under ``commit``. Rows are rebalanced by dataset first, so each
-        dataset gets a few well-sized files instead of one small file per input task;
-        adaptive execution splits a dataset that is much larger than the others over
-        several tasks, so a hot dataset is not written by one task."""
+        """Write ``df`` under ``commit``. Rows are rebalanced by dataset first, so there are
+        few well-sized files instead of one for each input task and bucket; adaptive
+        execution splits a dataset that is much larger than the others over several tasks."""
         (
-            df.withColumn("commit", F.lit(commit).cast("long"))
+            df.withColumn("dataset_id", F.col("dataset_id").cast("long"))
+            .withColumn("bucket", _bucket())
             .hint("rebalance", "dataset_id")
-            .write.mode("append")
-            .partitionBy("commit", "dataset_id")
-            .parquet(self._path(table))
+            .sortWithinPartitions("bucket", "dataset_id")
+            .write.partitionBy("bucket")
+            .parquet(f"{self._path(table)}/commit={commit}")
         )
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The live rows of ``table`` (``schema`` lists the data columns)."""
         full = T.StructType(
-            [f for f in schema.fields if f.name not in ("commit", "dataset_id")]
-            + [T.StructField("commit", T.LongType()), T.StructField("dataset_id", T.LongType())]
+            [f for f in schema.fields if f.name != "dataset_id"]
+            + [T.StructField("dataset_id", T.LongType()), T.StructField("commit", T.LongType())]
+            + [T.StructField("bucket", T.IntegerType())]
         )
         if not self._exists(self._path(table)):
-            return self.spark.createDataFrame([], full).drop("commit")
+            return self.spark.createDataFrame([], full).drop("commit", "bucket")
         data = self.spark.read.schema(full).parquet(self._path(table))
-        return data.join(self.current(table), ["dataset_id", "commit"], "left_semi").drop("commit")
+        live = self.current(table).withColumn("bucket", _bucket())
+        return data.join(live, ["dataset_id", "commit", "bucket"], "left_semi").drop("commit", "bucket")
 
     def replace(self, tables: dict[str, DataFrame], datasets: DataFrame) -> int:
         """Replace every dataset id in ``datasets`` in each of ``tables``.
@@ -141,4 +150,3 @@ class DatasetStore:
         commit = self.new_commit()
         self._record(datasets, PER_DATASET_TABLES, DROPPED, commit)
         return commit
-

@@ -101,6 +101,28 @@ def test_keyword_containment_against_brute_force(spark):
     assert got == want
 
 
+def test_keywords_that_begin_alike_and_very_long_ones(spark):
+    # made up for the test: 2,000 keywords with the same first letters, and one of 5,000 characters
+    long = "".join(chr(97 + i * i % 23) for i in range(5000))
+    recorded = [f"python {i}" for i in range(2000)] + [long]
+    views = [(i, 1, ts(1), "C1", "n", "D", k) for i, k in enumerate(recorded)]
+    keys = recorded[:2000:7] + ["python", long[40:90], long[1000:4000], long, long + "x"]
+    ev = make_events(spark, views=views, searches=[(i, 1, ts(1), k, None) for i, k in enumerate(keys)])
+    want = {k: sum(k in r for r in recorded) for k in keys}
+    assert {r["keyword"]: r["views"] for r in search.keyword_conversion(ev).collect()} == want
+    assert {r["keyword"]: r["views"] for r in search.keyword_conversion_regex(ev).collect()} == want
+
+
+def test_recorded_keywords_are_joined_as_sums(spark):
+    """Each searched keyword meets one row, however many recorded keywords contain it."""
+    views = [(i, 1, ts(1), "C1", "n", "D", f"python {i}") for i in range(500)]
+    ev = make_events(spark, views=views)
+    needles = spark.createDataFrame([(1, "python"), (1, "pyt")], "dataset_id long, needle string")
+    parts = search.keyword_parts(search.recorded_keyword_counts(ev), needles)
+    sums = parts.groupBy("part").agg(F.sum("views").alias("n")).where("part IN ('python', 'pyt')")
+    assert rows(sums, "part", "n") == [("pyt", 500), ("python", 500)]
+
+
 def test_low_conversion_keywords_order(spark):
     searches = [(i, 1, ts(1), k, None) for i, k in enumerate(["aa"] * 3 + ["bb"] * 5 + ["cc"] * 3)]
     views = [(1, 1, ts(1), "C", "n", "D", "aa"), (2, 1, ts(1), "C", "n", "D", "cc")]

@@ -352,6 +352,16 @@ def test_later_reload_wins_and_earlier_commit_is_kept_on_disk(spark, scratch_dir
     assert os.path.isdir(os.path.join(scratch_dir, "store", "facts", f"commit={first}"))
 
 
+def test_folders_do_not_grow_with_the_datasets(spark, scratch_dir):
+    store = DatasetStore(spark, os.path.join(scratch_dir, "store"))
+    facts = spark.range(1000).select(F.col("id").alias("dataset_id"), F.lit("view").alias("action"))
+    commit = store.replace({"facts": facts}, facts)
+    store.drop(facts.where("dataset_id = 5"))
+    folders = [f for f in os.listdir(os.path.join(scratch_dir, "store", "facts", f"commit={commit}")) if "=" in f]
+    assert len(folders) == 32
+    assert store.read("facts", facts.select("action").schema).count() == 999
+
+
 def test_splittable_csv_keeps_line_order(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "big")
     os.makedirs(folder)

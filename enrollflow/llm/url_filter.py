@@ -3,7 +3,8 @@
 The tree is built level by level: segments that look like ids, or that a branch has very many
 of, become wildcards. Sibling branches with similar shares of blocked pages are merged. A
 template's share of blocked pages is counted on the pages that rules decide, drawn towards
-the host's share where they are few; templates above a limit are rejected.
+the host's share where they are few; templates above a limit are rejected. Where rules decide no
+page of a template or of those merged with it, nothing speaks against its pages, and they are allowed.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path; repeated rows
 each keep their row; other columns are ignored; an empty table gives an empty result.
@@ -20,7 +21,6 @@ from enrollflow.llm.common import stored
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 IDENTIFIER = r"^([0-9]+([.][a-z]+)?|[0-9a-fA-F-]{12,}|.*[0-9]{4,}.*)$"
-LEVELS = 4  # deeper segments share one branch
 MANY_BRANCHES = 20
 FEW_PAGES = 5.0
 SMOOTHING = 5.0
@@ -62,32 +62,36 @@ def by_rules(rules: list[Rule], value) -> F.Column:
 def path_templates(shapes: DataFrame) -> DataFrame:
     """Each shape (``host``, ``shape``, ``n``, ``blocked``, ``allowed``) with its ``template``."""
     tree = shapes.withColumn("template", F.col("shape"))
-    for level in range(LEVELS):
-        above = F.array_join(F.slice("template", 1, level), "/")
-        tree = tree.withColumn("above", above).withColumn("segment", F.get("template", F.lit(level)))
-        branches = tree.where("segment IS NOT NULL").groupBy("host", "above", "segment").agg(F.sum("n").alias("n"))
-        wide = (
-            branches.groupBy("host", "above")
+    above = lambda level: F.xxhash64(F.slice("template", 1, level)).alias("above")
+    steps = F.transform("template", lambda s, i: F.struct(i.alias("level"), above(i), s.alias("segment")))
+    while True:
+        branches = tree.select("host", "n", F.explode(steps).alias("step")).groupBy("host", "step").agg(F.sum("n").alias("n"))
+        wide = stored(
+            branches.groupBy("host", "step.level", "step.above")
             .agg(F.count("*").alias("branches"), F.sum("n").alias("pages"))
             .where((F.col("branches") >= MANY_BRANCHES) & (F.col("pages") < FEW_PAGES * F.col("branches")))
-            .select("host", "above", F.lit(True).alias("wide"))
+            .select("host", "level", "above", F.lit(True).alias("wide")),
+            "url-branches",
         )
+        # Wildcards bring the branches below them together, so each level waits for those above it.
+        level = wide.agg(F.min("level")).first()[0]
+        if level is None:
+            return tree
         general = F.transform("template", lambda s, i: F.when(F.col("wide") & (i == level), "*").otherwise(s))
-        tree = tree.join(wide, ["host", "above"], "left").withColumn("template", general)
-        tree = stored(tree.drop("wide", "above", "segment"), "url-tree")
-    return tree
+        tree = tree.withColumn("above", above(level)).join(wide.where(F.col("level") == level).drop("level"), ["host", "above"], "left")
+        tree = stored(tree.withColumn("template", general).drop("wide", "above"), "url-tree")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and
-    ``blocked_share``, the template's smoothed share."""
+    ``blocked_share``, the template's smoothed share (null where no rule decides any of its pages)."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    shown = F.transform(F.slice(segments, 1, LEVELS), lambda s: F.when(s.rlike(IDENTIFIER), "*").otherwise(s))
+    shown = F.transform(segments, lambda s: F.when(s.rlike(IDENTIFIER), "*").otherwise(s))
     judged = (
         pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
         .withColumn("rule", by_rules(rules, lambda r: r.name))
         .withColumn("action", by_rules(rules, lambda r: r.action))
-        .withColumn("shape", F.when(F.size(segments) > LEVELS, F.concat(shown, F.array(F.lit("**")))).otherwise(shown))
+        .withColumn("shape", shown)
     )
     shapes = stored(
         judged.groupBy("host", "shape").agg(
@@ -115,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         .withColumn("branch", F.sum("apart").over(siblings))
         .withColumn("blocked", F.sum("blocked").over(merged))
         .withColumn("allowed", F.sum("allowed").over(merged))
-        .select("host", "template", share(F.col("prior")).alias("blocked_share"))
+        .select("host", "template", F.when(F.col("blocked") + F.col("allowed") > 0, share(F.col("prior"))).alias("blocked_share"))
     )
     verdicts = tree.select("host", "shape", "template").join(branches, ["host", "template"])
     by_method = F.when(F.col("blocked_share") > REJECT_ABOVE, "block").otherwise("allow")

@@ -289,3 +289,26 @@ def test_quality_on_documents_it_did_not_learn_from(spark, docs, empty):
     assert np.mean([(scores[i] >= 0.3) == (i % 3 > 0) for i in range(400, 600)]) > 0.95
     assert score_documents(docs, labels.limit(0)).count() == len(corpus())
     assert score_documents(empty, labels).count() == 0
+
+
+def test_templates_without_labelled_pages_are_allowed(spark):
+    rules = [Rule("block", "b.com", "/bad/"), Rule("allow", "b.com", "/good/"), Rule("block", "b.com", "/a/b/c/d/e/x/1")]
+    urls = [f"http://b.com/bad/{i}" for i in range(40)] + ["http://b.com/good/1", "http://b.com/news/1", "http://b.com/news/today"]
+    # Only the seventh segment tells these two groups apart.
+    urls += [f"http://b.com/a/b/c/d/e/{kind}/{i}" for kind in "xy" for i in range(10, 20)]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r["page_id"]]: r for r in judge_urls(frame, rules).collect()}
+    for url in ("http://b.com/news/1", "http://b.com/news/today", "http://b.com/a/b/c/d/e/y/11"):
+        assert (got[url]["verdict"], got[url]["blocked_share"]) == ("allow", None), url
+    assert got["http://b.com/a/b/c/d/e/y/11"]["template"] == "/a/b/c/d/e/y/*"
+
+
+def test_labelled_pages_decide_the_rest_of_their_template(spark):
+    rules = [Rule("block", "b.com", "/a/b/c/d/e/x/1")]
+    urls = [f"http://b.com/a/b/c/d/e/x/{i}" for i in [*range(10, 20), 20]] + ["http://b.com/a/b/c/d/e/y/20"]
+    # Words instead of numbers become one branch where there are many.
+    urls += [f"http://b.com/w/{'abcdefghijklmnopqrstuvwxyz'[i]}/t" for i in range(26)]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r["page_id"]]: r for r in judge_urls(frame, rules).collect()}
+    assert [got[f"http://b.com/a/b/c/d/e/{end}"]["verdict"] for end in ("x/20", "y/20")] == ["block", "allow"]
+    assert got["http://b.com/w/a/t"]["template"] == "/w/*/t"

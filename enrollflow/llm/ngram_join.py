@@ -155,6 +155,11 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def row_key() -> F.Column:
+    """A number for each id and text, as ids can be missing or stand at several texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("owner")
+
+
 def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
     links lead to. Two texts link when they share ``percent`` of all their shingles."""
@@ -164,8 +169,8 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for first, block in text_blocks(batch.column(1)):
+            ids, owners = batch.column(0), batch.column(1)
+            for first, block in text_blocks(batch.column(2)):
                 sizes, sets, groups, heads = [], [], [], []
                 for own in shingle_sets(block, width):
                     head = in_order(own, common.value)[: prefix_length(len(own), percent)]
@@ -176,15 +181,15 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
                     heads.append(head.view(np.int64))
                 offsets = np.concatenate([[0], np.cumsum([len(h) for h in heads])]).astype(np.int32)
                 columns = [
-                    ids.slice(first, len(block)), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
+                    ids.slice(first, len(block)), owners.slice(first, len(block)), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                     pa.array(groups, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(heads))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "node", "group", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "owner", "n", "node", "group", "prefix"])
 
     # node: the set's digest, shared by exact copies; group: that of prefix and size.
     sets = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            prefixes, "doc_id long, n long, node long, group long, prefix array<long>"
+        docs.select(F.col("doc_id").cast("long"), row_key(), "text").mapInArrow(
+            prefixes, "doc_id long, owner long, n long, node long, group long, prefix array<long>"
         ),
         "shingle-sets",
     )
@@ -283,18 +288,16 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, w
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # One document stands for all with its set. A bitmap of these keeps most other texts from being shuffled.
-    chosen = stored(
-        sets.join(wanted, "node").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("owner")), "owners"
-    )
+    chosen = stored(sets.join(wanted, "node").groupBy("node").agg(F.min("owner").alias("owner")), "owners")
     marked = spark.sparkContext.broadcast(id_bitmap(chosen, "owner"))
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(in_bitmap(marked.value, batch.column(0).to_numpy()))).select(["owner", "text"])
 
-    owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("owner")
-    texts = docs.select(owner, "text").select(slot("owner").alias("slot"), "owner", "text")
-    texts = texts.mapInArrow(held, "owner long, text string").join(chosen, "owner").select("node", "text")
+    texts = docs.select(row_key(), "text").select(slot("owner").alias("slot"), "owner", "text")
+    texts = texts.mapInArrow(held, "owner long, text string").dropDuplicates(["owner"])  # repeated rows
+    texts = texts.join(chosen, "owner").select("node", "text")
     texts = stored(texts, "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -312,3 +312,15 @@ def test_labelled_pages_decide_the_rest_of_their_template(spark):
     got = {urls[r["page_id"]]: r for r in judge_urls(frame, rules).collect()}
     assert [got[f"http://b.com/a/b/c/d/e/{end}"]["verdict"] for end in ("x/20", "y/20")] == ["block", "allow"]
     assert got["http://b.com/w/a/t"]["template"] == "/w/*/t"
+
+
+def test_rows_without_an_id_of_their_own_link_by_their_own_texts(spark):
+    rows, want = [], []
+    for k, shared in ((10, None), (20, 99)):
+        words = sorted((f"w{k}x{i}" for i in range(400)), key=lambda w: next(shingle_sets([w.encode()], 1))[0])
+        # Two texts of one prefix that differ in the rest, and a near copy of one with an id of its own.
+        start, one, other = words[:30], words[100:170], words[200:270]
+        rows += [(shared, " ".join(start + one)), (shared, " ".join(start + other)), (k, " ".join(start + one[:-1] + words[-1:]))]
+        want += [(shared, k), (shared, shared), (k, k)]
+    found = link_texts(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    assert sorted(map(str, ((r["doc_id"], r["component_id"]) for r in found))) == sorted(map(str, want))

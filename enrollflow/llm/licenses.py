@@ -2,9 +2,9 @@
 
 Every rolling pair of words of a document is hashed and joined to the places of the same
 pair in the notice templates. Pairs that belong to one occurrence share the difference of
-document and template position (the diagonal), so counting per diagonal finds it wherever
-it stands. Neighbouring diagonals are merged, which tolerates added or missing words; each
-vote is confirmed on the words themselves.
+document and template position (the diagonal), which finds it wherever it stands. In a notice the diagonal
+may shift a little from pair to pair, which tolerates added or missing words. Each vote is confirmed
+on the words themselves, and only pairs that follow each other as in the template count together.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, in lower case.
 
@@ -14,7 +14,7 @@ result; a null id keeps its row; other columns are ignored; an empty table gives
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Phrases that count wherever their words stand in a row, with their labels.
@@ -38,6 +38,7 @@ NOTICES = {
 }
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DIAGONAL_GAP = 3
+WIDEST = 2  # times the template's length
 LEAST_COVER = 0.85
 LONG_PAIRS = 12  # shorter templates must be complete, as one word tells versions apart
 
@@ -47,6 +48,32 @@ def words(text) -> F.Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
+def pairs_in_order(votes, pairs) -> F.Column:
+    """The most votes of one occurrence: places in the document and the template both rise.
+
+    ``votes`` are sorted structs of ``place`` and ``at``, ``pairs`` is how many the template has.
+    """
+    diagonal = lambda v: v["place"] - v["at"]
+
+    def follow(held, vote):
+        fits = lambda v: (
+            (v["place"] < vote["place"])
+            & (v["at"] < vote["at"])
+            & (F.abs(diagonal(vote) - diagonal(v)) <= DIAGONAL_GAP)
+            & (vote["place"] - v["first"] < WIDEST * pairs)
+        )
+        # The longest run so far goes on; of equally long ones that which began last.
+        runs = F.transform(F.filter(held["recent"], fits), lambda v: F.struct(v["n"], v["first"]))
+        run = F.coalesce(F.array_max(runs), F.struct(F.lit(0).alias("n"), vote["place"].alias("first")))
+        n = run["n"] + 1
+        own = F.struct(vote["place"].alias("place"), vote["at"].alias("at"), n.alias("n"), run["first"].alias("first"))
+        near = F.filter(held["recent"], lambda v: vote["place"] - v["place"] <= pairs + DIAGONAL_GAP)
+        return F.struct(F.greatest(held["best"], n).alias("best"), F.concat(near, F.array(own)).alias("recent"))
+
+    none = F.array().cast("array<struct<place: int, at: int, n: int, first: int>>")
+    return F.aggregate(votes, F.struct(F.lit(0).alias("best"), none.alias("recent")), follow, lambda held: held["best"])
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """One row per document: the phrases and notices in it.
 
@@ -75,19 +102,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         .select("doc_id", "text_hash", "place", "rolled.*")
         .join(places, "pair")
         .where("first = one AND second = two")
-        .select("doc_id", "text_hash", "template", "pairs", "label", "base", (F.col("place") - F.col("at")).alias("diagonal"), "at")
+        .select("doc_id", "text_hash", "template", "pairs", "label", "base", "place", "at")
         .distinct()
     )
-    own = ["doc_id", "text_hash", "template", "pairs", "label", "base"]
-    diagonals = votes.groupBy(*own, "diagonal").agg(F.count("*").alias("votes"))
-    in_order = Window.partitionBy(*own).orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > DIAGONAL_GAP
+    # Phrases stand on one diagonal, each a place of its own.
+    start = F.when(F.col("base"), F.col("place") - F.col("at")).alias("start")
+    least = F.when(F.col("pairs") < LONG_PAIRS, 1.0).otherwise(LEAST_COVER)
     spans = (
-        diagonals.withColumn("apart", F.when(F.col("base") | F.coalesce(apart, F.lit(True)), 1).otherwise(0))
-        .withColumn("span", F.sum("apart").over(in_order))
-        .groupBy(*own, "span")
-        .agg(F.least(F.sum("votes") / F.col("pairs"), F.lit(1.0)).alias("cover"), F.min("diagonal").alias("start"))
-        .where(F.col("cover") >= F.when(F.col("pairs") < LONG_PAIRS, 1.0).otherwise(LEAST_COVER))
+        votes.groupBy("doc_id", "text_hash", "template", "pairs", "label", "base", start)
+        .agg(F.array_sort(F.collect_list(F.struct("place", "at"))).alias("votes"))
+        .where(F.size(F.array_distinct("votes.at")) / F.col("pairs") >= least)
+        .withColumn("cover", pairs_in_order(F.col("votes"), F.col("pairs")) / F.col("pairs"))
+        .where(F.col("cover") >= least)
     )
     found = spans.groupBy("doc_id", "text_hash").agg(
         F.count_if("base").alias("n_base"),

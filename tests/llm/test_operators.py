@@ -324,3 +324,21 @@ def test_rows_without_an_id_of_their_own_link_by_their_own_texts(spark):
         want += [(shared, k), (shared, shared), (k, k)]
     found = link_texts(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
     assert sorted(map(str, ((r["doc_id"], r["component_id"]) for r in found))) == sorted(map(str, want))
+
+
+def test_notices_need_their_words_in_order(spark):
+    # Made-up notices and tables of licences.
+    mit = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+    texts = {
+        "CC BY " * 5: "cc-by",
+        "4 0 by 4 cc by under cc licensed under": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        " ".join(reversed([" ".join(mit.split()[i : i + 2]) for i in range(0, 16)])): "",
+        "Licensed under CC BY 4.0 " * 3: "cc-by,cc-by-4.0",
+        "CC BY " * 5 + "licensed under CC BY 4.0": "cc-by,cc-by-4.0",
+        f"free of charge {mit.replace('free', 'now free')}": "mit",
+        mit.replace("any ", ""): "mit",
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())

@@ -12,6 +12,9 @@ Each module holds one operation on tables of documents, conversations, pages or
 * ``decontaminate``  benchmark items inside documents
 * ``packing``        documents packed into fixed-length token sequences
 * ``licenses``       licence notices inside documents
+* ``chat_repair``    conversations brought into order with the fewest edits
+* ``collocations``   phrases whose words belong together, for each language
+* ``vector_search``  nearest neighbours by inner product
 
 ``queries`` applies them to a folder of parquet tables.
 """

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollflow.llm import chat, packing, token_counts
+from enrollflow.llm.collocations import mine_collocations
 from enrollflow.llm.common import table
 from enrollflow.llm.decontaminate import find_items
 from enrollflow.llm.licenses import scan_licenses
@@ -25,6 +26,7 @@ from enrollflow.llm.ngram_join import link_texts
 from enrollflow.llm.quality import score_documents
 from enrollflow.llm.url_filter import Rule, judge_urls
 from enrollflow.llm.vector_dedup import link_vectors
+from enrollflow.llm.vector_search import search_vectors
 from enrollflow.session import fresh_dir
 
 TOKEN_LIMIT = 2048
@@ -132,3 +134,13 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding with its links and the group of near duplicates that it is in."""
     return link_vectors(table(spark, root, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding, among all."""
+    return search_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return mine_collocations(table(spark, root, "documents"))

@@ -64,12 +64,15 @@ def word_hashes(block: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.
     bounds = np.concatenate([[0], np.searchsorted(starts, text_ends)])
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
-    lengths = ends - starts
-    letters = data[inside]
+    return run_hashes(data[inside], ends - starts), bounds
+
+
+def run_hashes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of words whose bytes stand one after the other in ``letters``."""
     offsets = np.cumsum(lengths) - lengths
     places = np.arange(len(letters)) - np.repeat(offsets, lengths)
     codes = BYTE_CODES[letters] * powers(int(lengths.max()))[places]
-    return mixed(np.add.reduceat(codes, offsets) + lengths.astype(np.uint64)), bounds
+    return mixed(np.add.reduceat(codes, offsets) + lengths.astype(np.uint64))
 
 
 def shingle_sets(block: list[bytes], width: int) -> Iterator[np.ndarray]:

@@ -7,8 +7,8 @@ Per line, with no shuffle except the lookup of each dataset's upload time:
    lines are discarded;
 3. a null or blank timestamp discards the line; otherwise it is parsed on its own, and
    an unreadable value falls back to the upload time of its dataset;
-4. text defaults: user stripped (null -> 'U_UNKNOWN'), keyword, course id and name
-   null -> '' (not stripped), category null -> 'General';
+4. text defaults: user stripped (an empty cell -> 'nan', a log without users -> 'U_UNKNOWN'), keyword,
+   course id and name null -> '' (not stripped), category null -> 'General';
 5. searches keep no course name or category, and an empty course id becomes null.
 
 The upload registry joins every line by a plain left join; adaptive execution broadcasts it
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from enrollflow.functions.actions import ENROLL, SEARCH, VIEW, normalize_action
 from enrollflow.functions.text import CSV_NULL_TOKENS, null_tokens_to_null, strip_ws
 from enrollflow.functions.timeparse import is_blank_timestamp, parse_log_timestamp
+from enrollflow.sources.tables import LOG_COLUMNS
 
 # Tokens that mark an empty cell in the text fields of a line.
 TEXT_NULL_TOKENS = ("NA", "N/A", "null", "None", "nan", "NaN")
@@ -41,7 +42,8 @@ FACT_COLUMNS = (
     "category",
 )
 
-UNKNOWN_USER = "U_UNKNOWN"
+UNKNOWN_USER = "U_UNKNOWN"  # users of logs that have no such column
+EMPTY_USER = "nan"  # users of lines that leave the cell empty
 DEFAULT_CATEGORY = "General"
 
 
@@ -90,7 +92,7 @@ def route_counts(log: DataFrame) -> DataFrame:
     for a blank time or an action outside the funnel. The five counts sum to the
     dataset's line count."""
     action = normalize_action("action")
-    blank = is_blank_timestamp("timestamp")
+    blank = is_blank_timestamp(null_tokens_to_null("timestamp"))
     return log.groupBy("dataset_id").agg(
         F.count_if(~blank & (action == SEARCH)).alias("searches"),
         F.count_if(~blank & (action == VIEW)).alias("views"),
@@ -106,13 +108,16 @@ def log_to_facts(
     null_tokens: Sequence[str] = CSV_NULL_TOKENS,
 ) -> DataFrame:
     """Raw log lines -> event facts (``FACT_COLUMNS``), one row per kept line."""
-    text_cols = [c for c in ("timestamp", "user_id", "action", "search_keyword", "course_id", "course_name", "category") if c in log.columns]
+    absent = {"user_id": UNKNOWN_USER}
     cells = log.select(
-        "event_seq", "dataset_id", *[null_tokens_to_null(c, tuple(null_tokens)).alias(c) for c in text_cols]
+        "event_seq",
+        "dataset_id",
+        *[
+            (null_tokens_to_null(c, tuple(null_tokens)) if c in log.columns else F.lit(absent.get(c)).cast("string")).alias(c)
+            for c in LOG_COLUMNS
+            if c != "device"
+        ],
     )
-    for c in ("timestamp", "user_id", "action", "search_keyword", "course_id", "course_name", "category"):
-        if c not in cells.columns:
-            cells = cells.withColumn(c, F.lit(None).cast("string"))
     routed = cells.withColumn("action", normalize_action("action")).where(
         F.col("action").isNotNull() & ~is_blank_timestamp("timestamp")
     )
@@ -124,7 +129,7 @@ def log_to_facts(
         "dataset_id",
         "action",
         "timestamp",
-        F.coalesce(strip_ws("user_id"), F.lit(UNKNOWN_USER)).alias("user_id"),
+        F.coalesce(strip_ws("user_id"), F.lit(EMPTY_USER)).alias("user_id"),
         F.coalesce(F.col("search_keyword"), F.lit("")).alias("search_keyword"),
         F.when(is_search & (course_id == ""), F.lit(None).cast("string")).otherwise(course_id).alias("course_id"),
         F.when(is_search, F.lit(None).cast("string"))

@@ -79,6 +79,49 @@ def profile_columns(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS, with_l
     )
 
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def profile_values(values: DataFrame) -> DataFrame:
+    """Inferred type, missing cells and distinct values of every column of any log.
+
+    ``values`` has ``dataset_id``, ``position``, ``name``, ``value`` (null: missing) and ``n``, the lines that hold it.
+    A column is ``bigint`` if all its cells are whole numbers, ``double`` if those that aren't missing are numbers
+    or all are missing, ``boolean`` if all are True or False, else ``string``. Numbers are told apart by value, text exactly.
+
+    What decides the type is found for each distinct value and added up, so that no task holds a whole column.
+    """
+    text = F.col("value")
+    digits = F.regexp_replace(text, "^[+-]?0*", "")
+    whole = F.when(digits == "", "0").otherwise(F.concat(F.when(text.startswith("-"), "-").otherwise(""), digits))
+    distinct = (
+        values.groupBy("dataset_id", "position", "name", "value")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("whole", F.when(text.rlike(WHOLE_NUMBER), whole))
+        .withColumn("number", F.when(text.rlike(NUMBER), text.try_cast("double")))
+    )
+    found = distinct.groupBy("dataset_id", "position", "name").agg(
+        F.sum("n").alias("lines"),
+        F.coalesce(F.sum(F.when(text.isNull(), F.col("n"))), F.lit(0)).alias("missing_count"),
+        F.count("value").alias("texts"),
+        F.count_if(text.isNotNull() & F.col("whole").isNull()).alias("not_whole"),
+        F.count_if(text.isNotNull() & F.col("number").isNull()).alias("not_number"),
+        F.count_if(text.isNotNull() & ~text.isin("True", "False")).alias("not_boolean"),
+        F.count_distinct("whole").alias("wholes"),
+        F.count_distinct("number").alias("numbers"),
+    )
+    full = (F.col("missing_count") == 0) & (F.col("lines") > 0)
+    kind = (
+        F.when(full & (F.col("not_whole") == 0), "bigint")
+        .when((F.col("lines") > 0) & (F.col("not_number") == 0), "double")
+        .when(full & (F.col("not_boolean") == 0), "boolean")
+        .otherwise("string")
+    )
+    unique = F.when(kind == "bigint", F.col("wholes")).when(kind == "double", F.col("numbers")).otherwise(F.col("texts"))
+    return found.select("dataset_id", "position", "name", kind.alias("type"), "missing_count", unique.alias("unique_count"))
+
+
 def approx_profile_columns(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS, lg_k: int = 14) -> DataFrame:
     """Exact missing counts and sketch-based distinct counts per dataset and column.
 

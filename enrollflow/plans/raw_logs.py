@@ -61,13 +61,18 @@ def coerce_fields(spark: SparkSession, root: str) -> DataFrame:
     return ingest.coerce_fields(raw_log(spark, root))
 
 
+# A cell with any null token holds no time either.
+_NO_TIME_SQL = (
+    "(" + _BLANK_TIME_SQL + " OR timestamp IN ('#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN'))"
+)
+
 ROUTE_EVENTS_SQL = f"""
 SELECT dataset_id,
-  count_if(NOT {_BLANK_TIME_SQL} AND {_ACTION_SQL} = 'search') AS searches,
-  count_if(NOT {_BLANK_TIME_SQL} AND {_ACTION_SQL} = 'view') AS views,
-  count_if(NOT {_BLANK_TIME_SQL} AND {_ACTION_SQL} = 'enroll') AS enrollments,
-  count_if({_BLANK_TIME_SQL}) AS dropped_blank_time,
-  count_if(NOT {_BLANK_TIME_SQL} AND {_ACTION_SQL} IS NULL) AS dropped_action
+  count_if(NOT {_NO_TIME_SQL} AND {_ACTION_SQL} = 'search') AS searches,
+  count_if(NOT {_NO_TIME_SQL} AND {_ACTION_SQL} = 'view') AS views,
+  count_if(NOT {_NO_TIME_SQL} AND {_ACTION_SQL} = 'enroll') AS enrollments,
+  count_if({_NO_TIME_SQL}) AS dropped_blank_time,
+  count_if(NOT {_NO_TIME_SQL} AND {_ACTION_SQL} IS NULL) AS dropped_action
 FROM raw_activity GROUP BY dataset_id
 """
 

@@ -163,7 +163,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError(f"legacy .xls workbooks cannot be decoded; save {legacy[0]} as .xlsx or .csv")
     frames = []
     if any(p.lower().endswith(".csv") for p in files):
-        frames.append(csv_logs.read_csv_logs(spark, folder))
+        frames.append(csv_logs.read_csv_logs(spark, folder, absent={"user_id": ingest.UNKNOWN_USER}))
     if any(p.lower().endswith(".xlsx") for p in files):
         frames.append(workbooks.read_workbooks(spark, folder))
     if not frames:
@@ -180,8 +180,10 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_log_folder(store: DatasetStore, folder: str, uploads: DataFrame) -> int:
     """Read a folder of uploaded log files and replace each file's dataset in the store
-    (facts, category list, profile, registry entry)."""
-    return load_logs(store, read_log_folder(store.spark, folder), uploads)
+    (facts, category list, profile, registry entry). Files are decoded once, into a table of lines."""
+    lines, path = read_log_folder(store.spark, folder), fresh_dir(store.spark, "log-lines")
+    lines.write.parquet(path)
+    return load_logs(store, store.spark.read.schema(lines.schema).parquet(path), uploads)
 
 
 def import_stored_tables(store: DatasetStore, spark: SparkSession, root: str) -> int:
@@ -354,7 +356,7 @@ routed AS (
   FROM cells
   WHERE timestamp IS NOT NULL AND regexp_replace(timestamp, '^\\s+|\\s+$', '', 'g') <> '')
 SELECT r.event_seq, r.dataset_id, r.act AS action, coalesce(r.ts, u.uploaded_at) AS timestamp,
-  coalesce(regexp_replace(r.user_id, '^\\s+|\\s+$', '', 'g'), 'U_UNKNOWN') AS user_id,
+  coalesce(regexp_replace(r.user_id, '^\\s+|\\s+$', '', 'g'), 'nan') AS user_id,
   coalesce(r.search_keyword, '') AS search_keyword,
   CASE WHEN r.act = 'search' AND coalesce(r.course_id, '') = '' THEN NULL ELSE coalesce(r.course_id, '') END AS course_id,
   CASE WHEN r.act = 'search' THEN NULL ELSE coalesce(r.course_name, '') END AS course_name,

@@ -4,20 +4,29 @@ Reading keeps every cell as text (types are decided at ingest), turns spreadshee
 tokens into nulls, and reads each file whole (``multiLine``) so quoted commas and line
 breaks stay inside their cell and lines keep file order. Files are listed first and a
 folder holding a file of unknown type is rejected before any data is read.
+
+Every file has a header of its own, of any width. Spark finds the records, and the task that reads
+a file remembers its first one, so each file is read once and no schema is needed beforehand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import sys
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import zip_longest
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrollflow.functions.text import null_tokens_to_null
+from enrollflow.session import ship_package
 from enrollflow.sources.tables import LOG_COLUMNS
 
-MOST_COLUMNS = 64  # cells beyond these are not read
+DATASET_PATTERN = r"(\d+)\.[^.]*$"
 ACCEPTED_EXTENSIONS = (".csv", ".xls", ".xlsx")
 
 
@@ -44,12 +53,82 @@ def check_extensions(paths: Sequence[str]) -> None:
         raise ValueError(f"unsupported file type for an activity log: {bad[0]} (accepted: {ACCEPTED_EXTENSIONS})")
 
 
+def csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The ``.csv`` files of a folder of logs; a file of unknown type is an error."""
+    files = list_files(spark, folder)
+    check_extensions(files)
+    return [p for p in files if p.lower().endswith(".csv")]
+
+
+def read_records(spark: SparkSession, files: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Every record of CSV files as text, headers included.
+
+    Columns: ``file``, ``name``, ``split_start`` and ``line_seq``, which increases along each split's records.
+    The reader is told to expect a single cell; it hands over records of more cells whole, as malformed ones, in ``record``.
+    A record of one cell has that in ``cell``.
+    """
+    return (
+        spark.read.option("header", False)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("mode", "PERMISSIVE")
+        .option("maxColumns", 1 << 20)
+        .option("columnNameOfCorruptRecord", "record")
+        .schema("cell string, record string")
+        .csv(list(files))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_name").alias("name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_seq"),
+            "record",
+            F.when(F.col("record").isNull(), F.col("cell")).alias("cell"),
+        )
+    )
+
+
+def cells_of(record: str | None, cell: str | None) -> list[str]:
+    return next(csv.reader([record]), []) if record is not None else [cell or ""]
+
+
+def headed(
+    batches: Iterator[pa.RecordBatch], headers: Mapping[str, list[str]]
+) -> Iterator[tuple[str, list[str], pa.RecordBatch, list[tuple]]]:
+    """Runs of data lines of one file: its name, its header, the records and their cells by column.
+
+    The header is the first record of a file, which gives a run without lines. ``headers`` tells it for files that are
+    read in several splits. Columns end with the longest line; shorter lines have None there.
+    """
+    csv.field_size_limit(sys.maxsize)
+    at, name, header = None, "", []
+    for batch in batches:
+        first, lines = 0, []
+        columns = (batch.column(c).to_pylist() for c in ("file", "name", "split_start", "record", "cell"))
+        for row, (file, file_name, start, record, cell) in enumerate(zip(*columns)):
+            cells = cells_of(record, cell)
+            if at != (file, start):
+                if lines:
+                    yield name, header, batch.slice(first, len(lines)), list(zip_longest(*lines))
+                at, name, first, lines = (file, start), file_name, row, []
+                if start == 0:
+                    header = [cells[0].removeprefix("\ufeff"), *cells[1:]]
+                    yield name, header, batch.slice(row, 0), []
+                    first += 1
+                    continue
+                header = headers[file]
+            lines.append(cells)
+        if lines:
+            yield name, header, batch.slice(first, len(lines)), list(zip_longest(*lines))
+
+
 def read_csv_logs(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str] = LOG_COLUMNS,
-    dataset_pattern: str = r"(\d+)\.[^.]*$",
+    dataset_pattern: str = DATASET_PATTERN,
     multi_line: bool = True,
+    absent: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read every ``.csv`` file of ``folder`` as log lines.
 
@@ -57,51 +136,79 @@ def read_csv_logs(
     columns as text, and ``line_seq``, which increases along each file's lines.
     Workbook files in the folder are accepted but left to :mod:`workbooks`.
 
-    Every file has a header of its own. Columns are found by their exact names, wherever
-    they stand; absent ones are null and others are left out.
+    Columns are found by their exact names in each file's header, wherever they stand; others are
+    left out. A column that a file lacks is null, or what ``absent`` says for it.
 
     With ``multi_line`` (the default) quoted line breaks stay inside their cell and
-    each file is read by one task. Files known to hold no line breaks inside cells can
-    be read with ``multi_line=False``: a large file is then split over many tasks, and
+    each file is read by one task. Large files known to hold no line breaks inside cells can
+    be read with ``multi_line=False``: a file is then split over many tasks, and
     an extra ``split_start`` column (the byte offset of the line's split) orders lines
-    together with ``line_seq``.
+    together with ``line_seq``. Their headers are looked up one file after the other.
     """
-    files = list_files(spark, folder)
-    check_extensions(files)
-    csvs = [p for p in files if p.lower().endswith(".csv")]
-    if not csvs:
+    files = csv_files(spark, folder)
+    if not files:
         fields = ", ".join(f"`{c}` string" for c in columns)
         return spark.createDataFrame([], f"dataset_id long, {fields}").withColumn("line_seq", F.lit(0).cast("long"))
-    cells = [f"c{i}" for i in range(MOST_COLUMNS)]
-    raw = (
-        spark.read.option("header", False)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .schema(", ".join(f"{c} string" for c in cells))
-        .csv(csvs)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_name").alias("name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_seq"),
-            F.array(*cells).alias("cells"),
-        )
-    )
-    # Each file's first line names its columns; one row per file, so the join stays small on that side.
-    headers = raw.groupBy("file").agg(F.min_by("cells", F.struct("split_start", "line_seq")).alias("header"))
-    lines = raw.join(headers, "file").where(~F.col("cells").eqNullSafe(F.col("header")))
-    named = lambda c: F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1)
-    present = lambda c: F.array_contains(F.filter("header", lambda h: h.isNotNull()), c)
+    ship_package(spark)
+    headers = {}
+    for file in [] if multi_line else files:
+        first = read_records(spark, [file]).select("file", "record", "cell").first()
+        if first:
+            headers[first["file"]] = cells_of(first["record"], first["cell"])
+    instead, wanted = dict(absent or {}), list(columns)
+
+    def named_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, header, records, columns in headed(batches, headers):
+            out = records.select(["name", "split_start", "line_seq"])
+            for name in wanted:
+                place = header.index(name) if name in header else None
+                missing = [instead.get(name) if place is None else None] * len(records)
+                cells = columns[place] if place is not None and place < len(columns) else missing
+                out = out.append_column(name, pa.array(cells, pa.string()))
+            yield out
+
+    fields = ", ".join(f"`{c}` string" for c in wanted)
+    lines = read_records(spark, files, multi_line).mapInArrow(named_cells, f"name string, split_start long, line_seq long, {fields}")
     return lines.select(
         F.regexp_extract("name", dataset_pattern, 1).cast("long").alias("dataset_id"),
-        *[null_tokens_to_null(F.when(present(c), named(c))).alias(c) for c in columns],
+        *[null_tokens_to_null(c).alias(c) for c in wanted],
         *([] if multi_line else ["split_start"]),
         "line_seq",
     )
 
 
+def read_csv_values(spark: SparkSession, folder: str, dataset_pattern: str = DATASET_PATTERN) -> DataFrame:
+    """The values of every column of the ``.csv`` files of ``folder``, whatever their headers.
+
+    Columns: ``dataset_id``, ``position`` (from 1), ``name``, ``value`` (null for an empty cell or a null token) and
+    ``n``, how many lines have it; a value may come several times. Each file's header gives one more row for each column,
+    without a value and with ``n`` 0, so that a file without lines still shows its columns. Cells beyond the header are left out.
+    """
+    files, kinds = csv_files(spark, folder), "name string, position long, column string, value string, n long"
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("name", pa.string()), ("position", pa.int64()), ("column", pa.string()), ("value", pa.string()), ("n", pa.int64())])
+        for file, header, records, columns in headed(batches, {}):
+            rows = []
+            for i, (name, cells) in enumerate(zip_longest(header, columns[: len(header)]), 1):
+                values = Counter(cells) if cells else {None: len(records)}
+                rows += [(file, i, name, value, n) for value, n in values.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    if files:
+        ship_package(spark)
+        values = read_records(spark, files).mapInArrow(counted, kinds)
+    else:
+        values = spark.createDataFrame([], kinds)
+    return values.select(
+        F.regexp_extract("name", dataset_pattern, 1).cast("long").alias("dataset_id"),
+        "position",
+        F.col("column").alias("name"),
+        null_tokens_to_null("value").alias("value"),
+        "n",
+    )
+
+
 def write_csv_logs(log: DataFrame, folder: str, columns: Sequence[str] = LOG_COLUMNS) -> None:
     """Write the log columns as headed UTF-8 CSV, one folder per ``dataset_id``.
 

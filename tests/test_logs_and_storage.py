@@ -44,7 +44,7 @@ def test_ingest_rules(spark):
     got = {r["event_seq"]: r.asDict() for r in facts.collect()}
     assert sorted(got) == [1, 2, 3, 7]
     assert got[1]["action"] == "view" and got[1]["user_id"] == "U1" and got[1]["category"] == "General"
-    assert got[2]["action"] == "enroll" and got[2]["user_id"] == "U_UNKNOWN"
+    assert got[2]["action"] == "enroll" and got[2]["user_id"] == "nan"
     assert got[2]["timestamp"] == dt.datetime(2026, 7, 2, 9, 30) and got[2]["search_keyword"] == ""
     assert got[3]["action"] == "search" and got[3]["timestamp"] == UPLOADED_AT
     assert got[3]["course_id"] is None and got[3]["course_name"] is None and got[3]["category"] is None
@@ -378,3 +378,60 @@ def test_splittable_csv_keeps_line_order(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r[0] for r in rows] == [f"U{i}" for i in range(n)]
+
+
+def made_up_files(folder, **texts):
+    os.makedirs(folder)
+    for name, text in texts.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+
+
+def test_any_header_is_ingested(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "logs")
+    more = ",".join(f"x{i}" for i in range(100))
+    made_up_files(
+        folder,
+        log_1=f"{more},action,note,timestamp\n{more},view,\"a, \"\"b\"\"\nc\",2026-07-01\n",
+        log_2="timestamp,user_id,action\n2026-07-01,,search\n2026-07-02,U1\ntimestamp,user_id,action\n2026-07-03,U2,query,extra\n",
+        log_3="action\nview\n",
+        log_4="timestamp,action\n",
+    )
+    lines = csv_logs.read_csv_logs(spark, folder, absent={"user_id": "none"}).orderBy("dataset_id", "line_seq").collect()
+    got = [(r["dataset_id"], r["timestamp"], r["user_id"], r["action"]) for r in lines]
+    assert got == [
+        (1, "2026-07-01", "none", "view"),
+        (2, "2026-07-01", None, "search"),
+        (2, "2026-07-02", "U1", None),
+        (2, "timestamp", "user_id", "action"),
+        (2, "2026-07-03", "U2", "query"),
+        (3, None, "none", "view"),
+    ]
+    store = DatasetStore(spark, os.path.join(scratch_dir, "store"))
+    storage.ingest_log_folder(store, folder, uploads_frame(spark, [1, 2, 3, 4]))
+    events = storage.store_events(store).orderBy("dataset_id", "event_id").collect()
+    assert [(r["dataset_id"], r["action"], r["user_id"], r["category"]) for r in events] == [
+        (1, "view", "U_UNKNOWN", "General"), (2, "search", "nan", None), (2, "search", "U2", None)
+    ]
+
+
+def test_types_of_unknown_columns(spark, scratch_dir):
+    columns = {
+        "whole": ["1", "01", "-3"], "gaps": ["1", "", "1.0"], "number": ["1e2", "100", ".5"], "void": ["", "NA", "null"],
+        "flag": ["True", "False", "True"], "open_flag": ["True", "", "True"], "text": ["a", "A", "a "], "date": ["2026-01-01"] * 3,
+        "mixed": ["1", "x", "01"], "infinite": ["inf", "1", "2"],
+    }
+    rows = [",".join(columns), *(",".join(row) for row in zip(*columns.values()))]
+    made_up_files(os.path.join(scratch_dir, "logs"), log_7="\n".join(rows), log_8="a,b\n")
+    got = profile.profile_values(csv_logs.read_csv_values(spark, os.path.join(scratch_dir, "logs"))).collect()
+    assert {r["name"]: (r["position"], r["type"], r["missing_count"], r["unique_count"]) for r in got if r["dataset_id"] == 7} == {
+        "whole": (1, "bigint", 0, 2), "gaps": (2, "double", 1, 1), "number": (3, "double", 0, 2), "void": (4, "double", 3, 0),
+        "flag": (5, "boolean", 0, 2), "open_flag": (6, "string", 1, 1), "text": (7, "string", 0, 3), "date": (8, "string", 0, 1),
+        "mixed": (9, "string", 0, 3), "infinite": (10, "string", 0, 3),
+    }
+    assert sorted((r["name"], r["missing_count"]) for r in got if r["dataset_id"] == 8) == [("a", 0), ("b", 0)]
+
+
+def test_every_null_token_is_no_time(spark):
+    tokens = [(i, 1, t, "u", "view", "", "", "", "", "") for i, t in enumerate(["#NA", "-nan", "1.#IND", "NULL", " NA "])]
+    assert ingest.route_counts(log_frame(spark, tokens)).first()["dropped_blank_time"] == 4

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollflow.operators import search
+from enrollflow.operators import keyword_gaps, outcomes, search
 from enrollflow.plans.common import events
+from enrollflow.sources.tables import ENROLL_FACTS, SEARCH_FACTS, VIEW_FACTS, read_table
 
 _NOT_BLANK = "regexp_replace(search_keyword, '^\\s+|\\s+$', '', 'g') <> ''"
 
@@ -93,3 +94,50 @@ def low_conversion_keywords(spark: SparkSession, root: str, k: int = 10) -> Data
 
 def keyword_conversion_regex(spark: SparkSession, root: str) -> DataFrame:
     return search.keyword_conversion_regex(events(spark, root))
+
+
+SEARCH_OUTCOMES_SQL = """
+WITH asked AS (
+  SELECT *, lower(regexp_replace(search_keyword, '^\\s+|\\s+$', '', 'g')) AS kw FROM search_facts
+  WHERE user_id NOT IN ('', 'nan', 'U_UNKNOWN')),
+later AS (
+  SELECT dataset_id, user_id, lower(regexp_replace(search_keyword, '^\\s+|\\s+$', '', 'g')) AS kw, timestamp, view_id, course_id, 1 AS v
+  FROM view_facts
+  UNION ALL SELECT dataset_id, user_id, lower(regexp_replace(search_keyword, '^\\s+|\\s+$', '', 'g')), timestamp, NULL, NULL, 0 FROM enroll_facts),
+numbered AS (SELECT *, row_number() OVER () AS n FROM later WHERE kw <> ''),
+credited AS (
+  SELECT n, any_value(l.timestamp) AS timestamp, any_value(view_id) AS view_id, any_value(l.course_id) AS course_id, any_value(v) AS v,
+         max((s.timestamp, s.search_id)) AS latest
+  FROM numbered l JOIN asked s ON s.dataset_id = l.dataset_id AND s.user_id = l.user_id AND s.kw = l.kw AND s.timestamp <= l.timestamp
+  GROUP BY n),
+totals AS (
+  SELECT latest[2] AS search_id, sum(v)::BIGINT AS views, sum(1 - v)::BIGINT AS enrollments,
+         (min((timestamp, view_id, course_id)) FILTER (v = 1))[3] AS found_course_id
+  FROM credited GROUP BY ALL)
+SELECT search_id, dataset_id, coalesce(views, 0) AS views, coalesce(enrollments, 0) AS enrollments, found_course_id
+FROM search_facts LEFT JOIN totals USING (search_id)
+"""
+
+
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every search with the views and enrollments that it led to."""
+    return outcomes.search_outcomes(*(read_table(spark, root, name) for name in (SEARCH_FACTS, VIEW_FACTS, ENROLL_FACTS)))
+
+
+_WORDS = "[x FOR x IN string_split_regex(lower({c}), '[\\s/:,()]+') IF x <> '']"
+KEYWORD_GAP_BY_COURSE_SQL = f"""
+WITH s AS (SELECT dataset_id, lower(regexp_replace(search_keyword, '^\\s+|\\s+$', '', 'g')) AS keyword, count(*) AS searches
+           FROM search_facts GROUP BY ALL HAVING count(*) >= 3),
+names AS (SELECT dataset_id, course_id, course_name FROM view_facts UNION SELECT dataset_id, course_id, course_name FROM enroll_facts),
+found AS (SELECT s.dataset_id, keyword, course_id, min(course_name) AS course_name, any_value(searches) AS searches FROM s JOIN names n
+          ON n.dataset_id = s.dataset_id AND course_id <> '' AND len({_WORDS.format(c="keyword")}) > 0
+          AND list_has_all({_WORDS.format(c="course_name")}, {_WORDS.format(c="keyword")}) GROUP BY ALL),
+v AS (SELECT dataset_id, course_id, lower(regexp_replace(search_keyword, '^\\s+|\\s+$', '', 'g')) AS keyword, count(*) AS n FROM view_facts GROUP BY ALL)
+SELECT dataset_id, keyword, course_id, course_name, searches, coalesce(n, 0) AS views_after, coalesce(n, 0) / searches * 100 AS view_rate
+FROM found LEFT JOIN v USING (dataset_id, course_id, keyword) WHERE coalesce(n, 0) / searches * 100 < 25
+"""
+
+
+def keyword_gap_by_course(spark: SparkSession, root: str) -> DataFrame:
+    """Courses that match often-searched keywords but are rarely viewed after those searches."""
+    return keyword_gaps.keyword_gaps(events(spark, root))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrollflow.functions.actions import ENROLL, SEARCH, VIEW
-from enrollflow.operators import clean, ingest, profile
+from enrollflow.operators import clean, course_totals, ingest, profile
 from enrollflow.plans.common import raw_log
 from enrollflow.session import fresh_dir
 from enrollflow.sources import csv_logs, workbooks
-from enrollflow.sources.store import CATEGORIES, CLEANED_LOGS, FACTS, PROFILES, REGISTRY, DatasetStore
+from enrollflow.sources.store import CATEGORIES, CLEANED_LOGS, COURSE_COUNTS, FACTS, PROFILES, REGISTRY, DatasetStore
 from enrollflow.sources.tables import (
     CATEGORY_LIST,
     LOG_COLUMNS,
@@ -71,6 +71,8 @@ REGISTRY_SCHEMA = T.StructType(
         T.StructField("note", T.StringType()),
     ]
 )
+# Counts by course and category are stored with every load of facts.
+COUNTED = {COURSE_COUNTS: (FACTS, course_totals.count_courses)}
 LOG_SCHEMA = T.StructType(
     [T.StructField("event_seq", T.LongType())] + [T.StructField(c, T.StringType()) for c in LOG_COLUMNS]
 )
@@ -146,6 +148,7 @@ def load_logs(store: DatasetStore, log: DataFrame, uploads: DataFrame, datasets:
             REGISTRY: registry,
         },
         ids,
+        COUNTED,
     )
 
 
@@ -195,15 +198,18 @@ def import_stored_tables(store: DatasetStore, spark: SparkSession, root: str) ->
     ids = facts.select("dataset_id").unionByName(categories.select("dataset_id")).unionByName(
         uploads.select("dataset_id")
     )
-    return store.replace({FACTS: facts, CATEGORIES: categories, REGISTRY: uploads}, ids)
+    return store.replace({FACTS: facts, CATEGORIES: categories, REGISTRY: uploads}, ids, COUNTED)
 
 
 def replace_dataset_facts(store: DatasetStore, dataset_id: int, facts: DataFrame) -> int:
     """Replace one dataset's facts with ``facts`` (rows of that dataset; may be empty)."""
-    spark = store.spark
-    ids = spark.range(1).select(F.lit(dataset_id).cast("long").alias("dataset_id"))
-    rows = facts_for_store(facts.withColumn("dataset_id", F.lit(dataset_id).cast("long")))
-    return store.replace({FACTS: rows}, ids)
+    ids = store.spark.range(1).select(F.lit(dataset_id).cast("long").alias("dataset_id"))
+    return replace_facts(store, facts_for_store(facts.withColumn("dataset_id", F.lit(dataset_id).cast("long"))), ids)
+
+
+def replace_facts(store: DatasetStore, facts: DataFrame, datasets: DataFrame) -> int:
+    """Replace the facts of all ``datasets``; those without rows in ``facts`` become empty."""
+    return store.replace({FACTS: facts.select("dataset_id", *FACT_SCHEMA.fieldNames())}, datasets, COUNTED)
 
 
 def drop_datasets(store: DatasetStore, datasets: DataFrame) -> int:
@@ -219,6 +225,13 @@ def store_events(store: DatasetStore) -> DataFrame:
     )
 
 
+def course_tables(store: DatasetStore) -> tuple[DataFrame, DataFrame]:
+    """Each owner's current totals by course and by category, merged from the counts stored with each load."""
+    counts = store.read(COURSE_COUNTS, course_totals.COUNTS_SCHEMA)
+    owned = counts.join(store.read(REGISTRY, REGISTRY_SCHEMA).select("dataset_id", "owner_id"), "dataset_id")
+    return course_totals.owner_totals(owned, "course_id"), course_totals.owner_totals(owned, "category")
+
+
 def _store(spark: SparkSession, label: str) -> DatasetStore:
     return DatasetStore(spark, fresh_dir(spark, label))
 

@@ -25,6 +25,7 @@ Superseded commits stay on disk until an operator archives them.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ CATEGORIES = "category_list"
 PROFILES = "profiles"
 REGISTRY = "uploads"
 CLEANED_LOGS = "cleaned_logs"
-PER_DATASET_TABLES = (FACTS, CATEGORIES, PROFILES, REGISTRY, CLEANED_LOGS)
+COURSE_COUNTS = "course_counts"
+PER_DATASET_TABLES = (FACTS, CATEGORIES, PROFILES, REGISTRY, CLEANED_LOGS, COURSE_COUNTS)
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -133,16 +135,26 @@ class DatasetStore:
         live = self.current(table).withColumn("bucket", _bucket())
         return data.join(live, ["dataset_id", "commit", "bucket"], "left_semi").drop("commit", "bucket")
 
-    def replace(self, tables: dict[str, DataFrame], datasets: DataFrame) -> int:
+    def replace(
+        self,
+        tables: dict[str, DataFrame],
+        datasets: DataFrame,
+        derived: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] | None = None,
+    ) -> int:
         """Replace every dataset id in ``datasets`` in each of ``tables``.
 
+        ``derived`` names further tables, each made from the rows that this call has written for one of ``tables``.
+
         All data is written first; the manifest is appended last, so a failure at any
         point leaves the previous version of every dataset in force.
         """
-        commit = self.new_commit()
+        commit, derived = self.new_commit(), derived or {}
         for table, df in tables.items():
             self._write(table, df, commit)
-        self._record(datasets, tuple(tables), LIVE, commit)
+        for table, (source, make) in derived.items():
+            schema = T.StructType([f for f in tables[source].schema if f.name != "dataset_id"]).add("dataset_id", "long")
+            self._write(table, make(self.spark.read.schema(schema).parquet(f"{self._path(source)}/commit={commit}")), commit)
+        self._record(datasets, (*tables, *derived), LIVE, commit)
         return commit
 
     def drop(self, datasets: DataFrame) -> int:

@@ -22,16 +22,20 @@ number of events.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from enrollflow.functions.actions import ENROLL, SEARCH, VIEW, count_action
 from enrollflow.functions.numeric import rate_or_zero, round_exact
 from enrollflow.operators.ingest import FACT_COLUMNS, log_to_facts
+from enrollflow.operators.users import PLACEHOLDER_USERS
+from enrollflow.session import ship_package
 from enrollflow.sources.tables import events_from_facts
 
 
@@ -165,6 +169,67 @@ def read_daily_trend(spark: SparkSession, out: str | list[str]) -> DataFrame:
     return rows.join(viewed.select("dataset_id"), "dataset_id", "left_semi")
 
 
+# ---------------------------------------------------------------- live sessions
+
+SESSION_COUNTS = (SEARCH, VIEW, ENROLL)
+SESSION_SCHEMA = T.StructType(
+    [T.StructField("dataset_id", T.LongType()), T.StructField("user_id", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("start", "end", *SESSION_COUNTS)]
+)
+SESSION_STATE = "sessions array<array<bigint>>"
+EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+
+
+def joined_sessions(sessions: list[list[int]], gap: int) -> list[list[int]]:
+    """Sessions (start, end and counts) in time order, with those joined that lie no more than ``gap`` apart."""
+    out: list[list[int]] = []
+    for start, end, *counts in sorted(sessions):
+        if out and start - out[-1][1] <= gap:
+            last = out[-1]
+            out[-1] = [last[0], max(last[1], end), *(a + b for a, b in zip(last[2:], counts))]
+        else:
+            out.append([start, end, *counts])
+    return out
+
+
+def sessions_stream(searches: DataFrame, views: DataFrame, enrollments: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of known users over three streaming fact frames, whatever the order in which rows arrive.
+
+    The state of a user is the list of sessions so far, not their rows. New rows are sessions of
+    their own at first; a late one can extend a session or join two. All sessions of a user are sent again when one changes.
+    """
+    ship_package(searches.sparkSession)
+    gap = gap_minutes * 60_000_000
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sessions = [list(s) for s in state.get[0]] if state.exists else []
+        for batch in batches:
+            rows = batch.groupby(["time", "action"]).size()
+            new = [[int(time), int(time), *(int(n) if action == a else 0 for a in SESSION_COUNTS)] for (time, action), n in rows.items()]
+            sessions = joined_sessions(sessions + new, gap)
+        state.update((sessions,))
+        yield pd.DataFrame([[*key, *s] for s in sessions], columns=SESSION_SCHEMA.fieldNames())
+
+    events = events_from_facts(searches, views, enrollments).where(~F.col("user_id").isin(*PLACEHOLDER_USERS))
+    times = events.select("dataset_id", "user_id", "action", F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, timestamp)").alias("time"))
+    return times.where("time IS NOT NULL").groupBy("dataset_id", "user_id").applyInPandasWithState(
+        update, SESSION_SCHEMA, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_sessions(sessions: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    return start_daily_trend(sessions, out, checkpoint, available_now)
+
+
+def read_sessions(spark: SparkSession, out: str | list[str]) -> DataFrame:
+    """Current sessions: those that each user's newest batch left."""
+    time = lambda c: F.expr(f"timestampadd(MICROSECOND, {c}, {EPOCH})").alias(f"session_{c}")
+    return _latest_rows(spark, out, SESSION_SCHEMA, ["dataset_id", "user_id"]).select(
+        "dataset_id", "user_id", time("start"), time("end"),
+        F.col(SEARCH).alias("searches"), F.col(VIEW).alias("views"), F.col(ENROLL).alias("enrollments"),
+    )
+
+
 # ---------------------------------------------------------------- incremental ingest
 
 

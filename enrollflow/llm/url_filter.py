@@ -1,10 +1,10 @@
 """URLs judged by rules and, where none fits, by a tree of path templates for each host.
 
 The tree is built level by level: segments that look like ids, or that a branch has very many
-of, become wildcards. Sibling branches with similar shares of blocked pages are merged. A
-template's share of blocked pages is counted on the pages that rules decide, drawn towards
-the host's share where they are few; templates above a limit are rejected. Where rules decide no
-page of a template or of those merged with it, nothing speaks against its pages, and they are allowed.
+of, become wildcards. A template's share of blocked pages is counted on the pages that rules decide. Sibling
+branches are merged unless their shares differ by more than chance explains, given how many such pages they have.
+Shares are drawn towards the host's where pages are few, and templates above a limit are rejected. Where rules decide
+no page of a template, nothing speaks against its pages: it merges with none, and they are allowed.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path; repeated rows
 each keep their row; other columns are ignored; an empty table gives an empty result.
@@ -24,7 +24,7 @@ IDENTIFIER = r"^([0-9]+([.][a-z]+)?|[0-9a-fA-F-]{12,}|.*[0-9]{4,}.*)$"
 MANY_BRANCHES = 20
 FEW_PAGES = 5.0
 SMOOTHING = 5.0
-SIMILAR = 0.1
+CHANCE = 1.96  # standard errors that the shares of two branches of one kind can lie apart
 EVEN = 0.5
 REJECT_ABOVE = 0.6
 
@@ -106,22 +106,27 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     share = lambda prior: (F.col("blocked") + SMOOTHING * prior) / (F.col("blocked") + F.col("allowed") + SMOOTHING)
     hosts = shapes.groupBy("host").agg(*sums).select("host", share(F.lit(EVEN)).alias("prior"))
+    labelled = F.col("blocked") + F.col("allowed")
     branches = (
-        tree.groupBy("host", "template").agg(*sums).join(hosts, "host")
+        tree.groupBy("host", "template").agg(*sums).where(labelled > 0).join(hosts, "host")
         .withColumn("above", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))))
-        .withColumn("own", share(F.col("prior")))
+        .withColumn("pages", labelled)
+        .withColumn("own", F.col("blocked") / labelled)
     )
     siblings = Window.partitionBy("host", "above").orderBy("own", "template")
-    apart = F.coalesce(F.col("own") - F.lag("own").over(siblings) > SIMILAR, F.lit(True))
+    before = lambda c: F.lag(c).over(siblings)
+    both = (F.col("blocked") + before("blocked")) / (F.col("pages") + before("pages"))
+    error = F.sqrt(both * (1 - both) * (1 / F.col("pages") + 1 / before("pages")))
+    apart = F.coalesce(F.col("own") - before("own") > CHANCE * error, F.lit(True))
     merged = Window.partitionBy("host", "above", "branch")
     branches = (
         branches.withColumn("apart", apart.cast("int"))
         .withColumn("branch", F.sum("apart").over(siblings))
         .withColumn("blocked", F.sum("blocked").over(merged))
         .withColumn("allowed", F.sum("allowed").over(merged))
-        .select("host", "template", F.when(F.col("blocked") + F.col("allowed") > 0, share(F.col("prior"))).alias("blocked_share"))
+        .select("host", "template", share(F.col("prior")).alias("blocked_share"))
     )
-    verdicts = tree.select("host", "shape", "template").join(branches, ["host", "template"])
+    verdicts = tree.select("host", "shape", "template").join(branches, ["host", "template"], "left")
     by_method = F.when(F.col("blocked_share") > REJECT_ABOVE, "block").otherwise("allow")
     return judged.join(verdicts, ["host", "shape"], "left").select(
         "page_id",

@@ -258,6 +258,25 @@ def test_items_are_found_inside_long_documents(spark, docs, empty):
     assert find_items(empty, frame).count() == 0 and find_items(docs, frame.limit(0)).count() == 0
 
 
+def test_items_with_one_id_or_none_are_found_by_their_texts(spark):
+    def runs(text):
+        own = WORDS.findall((text or "").translate(SMALL))
+        return {tuple(own[i : i + 5]) for i in range(len(own) - 4)}
+
+    # Made-up items of many sizes: ten share an id, three have none, and two ids have one text.
+    texts = [prose(500 + i, n) for i, n in enumerate([6, 9, 12, 20, 30, 45, 60, 90, 200, 1500, 8, 25, 70])]
+    items = [(1 if i < 10 else None, t) for i, t in enumerate(texts)] + [(2, texts[0]), (3, texts[0].upper())]
+    docs = [(i, f"{prose(900 + i, 40)} {t} {prose(950 + i, 300)}") for i, t in enumerate(texts)]
+    docs += [(100 + i, " ".join(t.split()[: int(len(t.split()) * part)]) + " end") for part in (0.5, 0.95) for i, t in enumerate(texts)]
+    want = set()
+    for doc_id, text in docs:
+        for item_id, item in items:
+            if len(runs(item) & runs(text)) >= 0.8 * len(runs(item)):
+                want.add((doc_id, item_id, len(runs(item))))
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["n_shingles"]) for r in found.collect()} == want
+
+
 def test_license_phrases_match_a_scan_of_all_words(spark, empty):
     # Made-up notices around the phrases.
     texts = ["CC-BY, all rights\nreserved. cc by cc by", "Licensed under the Apache License, Version 2.0!", None, "", "all rights not reserved"]
@@ -314,6 +333,17 @@ def test_labelled_pages_decide_the_rest_of_their_template(spark):
     assert got["http://b.com/w/a/t"]["template"] == "/w/*/t"
 
 
+def test_only_labelled_templates_are_judged(spark):
+    names = ["one", "two", "three", "four", "five", "six", "seven"]
+    rules = [Rule("block", "b.com", f"/n/{x}") for x in names[:3]] + [Rule("allow", "b.com", "/n/four")]
+    rules += [Rule("block", "b.com", f"/bad/{i}0") for i in range(1, 5)] + [Rule("allow", "b.com", f"/good/{i}0") for i in range(1, 5)]
+    urls = [f"http://b.com/n/{x}" for x in names] + [f"http://b.com/{kind}/{i}" for kind in ("bad", "good") for i in (10, 20, 30, 40, 50)]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r["page_id"]]: (r["verdict"], r["rule"]) for r in judge_urls(frame, rules).collect()}
+    assert [got[f"http://b.com/n/{x}"] for x in names[4:]] == [("allow", None)] * 3
+    assert got["http://b.com/bad/50"] == ("block", None) and got["http://b.com/good/50"] == ("allow", None)
+
+
 def test_rows_without_an_id_of_their_own_link_by_their_own_texts(spark):
     rows, want = [], []
     for k, shared in ((10, None), (20, 99)):

@@ -23,6 +23,7 @@ empty result.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,7 @@ LEAST_PERCENT = 80
 COUNTED_AT_ONCE = 1 << 21
 # Shingles are counted by 46 bits of their hashes: a range, which is shuffled as a whole, and a place in it.
 RANGE_BITS, PLACE_BITS, COUNT_BITS = 14, 32, 18
+SIZE_BAND = 1.02  # sizes of one band differ by this factor at most
 COMMON = 4  # documents that make a shingle common
 # The order knows common shingles by a table of this many slots, at most a quarter of them filled, by the most common
 # first. It only bounds the work: any fixed order gives the same links.
@@ -250,23 +252,27 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
         places.join(lists, "shingle").groupBy("sharers", "node", "n", "component").agg((F.col("n") - F.min("at")).alias("room")),
         "places",
     )
-    parts = places.groupBy("sharers", "component").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room")
-    )
     side = lambda df, end: df.select("sharers", *[F.col(c).alias(f"{c}_{end}") for c in df.columns if c != "sharers"])
-    roomy = lambda n_a, n_b: enough(F.lit(0), F.least("room_a", "room_b"), F.col(n_a) + F.col(n_b))
+    # From the larger set of a pair, room allows only a narrow range of sizes for the smaller one. Sizes fall into bands, and
+    # only bands in reach meet, so that many texts of one template, all too different to link, make no pairs.
+    band = lambda n: F.floor(F.log(n) / math.log(SIZE_BAND)).cast("int")
+    reach = F.least(F.col("n"), (100 + percent) / percent * F.col("room") - F.col("n") + 1e-6)
+    down = places.where(100 * reach >= percent * F.col("n")).select(
+        "sharers", F.col("component").alias("component_a"), F.explode(F.sequence(band(percent / 100 * F.col("n") - 1e-6), band(reach))).alias("band")
+    )
+    sizes = places.select("sharers", F.col("component").alias("component_b"), band(F.col("n")).alias("band"))
     between = (
-        side(parts, "a")
-        .join(side(parts, "b"), "sharers")
-        .where("component_a < component_b")
-        .where(f"100 * most_a >= {percent} * least_b AND 100 * most_b >= {percent} * least_a")
-        .where(roomy("least_a", "least_b"))
-        .select("sharers", "component_a", "component_b")
+        down.distinct()
+        .join(sizes.distinct(), ["sharers", "band"])
+        .where("component_a <> component_b")
+        .select("sharers", F.least("component_a", "component_b").alias("component_a"), F.greatest("component_a", "component_b").alias("component_b"))
+        .distinct()
     )
+    roomy = enough(F.lit(0), F.least("room_a", "room_b"), F.col("n_a") + F.col("n_b"))
     rest = (
         between.join(side(places, "a"), ["sharers", "component_a"])
         .join(side(places, "b"), ["sharers", "component_b"])
-        .where(close(F.col("n_a"), F.col("n_b")) & roomy("n_a", "n_b"))
+        .where(close(F.col("n_a"), F.col("n_b")) & roomy)
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
     links = links.unionByName(verified(docs, sets, rest, percent, width))

@@ -2,7 +2,8 @@
 
 Texts are known by the digest of their normalised content and the digest of the tokenizer
 file. Counts already stored for both are looked up; only the distinct contents that are
-missing are encoded, and their counts are appended for later runs.
+missing are encoded, and their counts are appended for later runs. One row stands for each missing
+content and is found by its own key, so the copies of a text never meet in one task.
 
 White space runs count as one blank and the ends are trimmed before the digest is taken,
 so the tokenizer must be one that drops white space.
@@ -55,9 +56,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_colum
         F.col(id_column),
         F.coalesce("text", F.lit("")).alias("text"),
         content_digest(F.col("text")).alias("digest"),
-    )
-    known = stored(texts.select(id_column, F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "digests")
-    missing = stored(known.select("digest").distinct().join(counts, "digest", "left_anti"), "missing")
+    ).withColumn("row", F.xxhash64(id_column, "digest"))
+    known = stored(texts.select(id_column, F.octet_length("text").cast("long").alias("n_bytes"), "digest", "row"), "digests")
+    missing = known.groupBy("digest").agg(F.min("row").alias("row")).join(counts, "digest", "left_anti")
+    missing = stored(missing.select("row").distinct(), "missing")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, seen = word_counts(tokenizer_path), set()
@@ -72,8 +74,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_colum
                 [pa.array(digests, pa.binary()), pa.array(numbers, pa.int64())], ["digest", "n_tokens"]
             )
 
-    # The missing digests are the small side of each partition, so the texts need no sort.
-    fresh = texts.select("digest", "text").join(missing.hint("shuffle_hash"), "digest")
+    # The chosen rows are the small side of each partition, so the texts need no sort.
+    fresh = texts.select("row", "digest", "text").join(missing.hint("shuffle_hash"), "row").select("digest", "text")
     fresh = fresh.mapInArrow(encode, "digest binary, n_tokens long")
     fresh.select(F.lit(version).alias("version"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
     counts = (

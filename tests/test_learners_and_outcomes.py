@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import math
 import os
 import random
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from enrollflow.operators import quantiles
 from enrollflow.operators.corrections import correct_keywords
 from enrollflow.operators.course_identity import course_spellings, unify_courses
+from enrollflow.operators.follow_up import predict_enrollments
 from enrollflow.operators.keyword_gaps import keyword_gaps
 from enrollflow.operators.learners import paths_to_enrollment
 from enrollflow.operators.outcomes import search_outcomes
@@ -172,3 +174,28 @@ def test_late_rows_join_live_sessions(spark, scratch_dir):
         [(*at(0, 60), 3), alone(200), alone(231)],
         [(*at(0, 90), 4), alone(200), alone(231)],
     ]
+
+
+def test_scores_beat_the_common_share_on_users_not_learnt_from(spark):
+    # Made-up learners: half of those who view course A after the start enroll in it later, nearly none in B.
+    draw = random.Random(6)
+    events = []
+    for i in range(3000):
+        course = draw.choice("AB")
+        events.append(event("view", i, f"u{i}", course, draw.randint(0, 100)))
+        if draw.random() < (0.5 if course == "A" else 0.01):
+            events.append(event("enroll", i, f"u{i}", course, draw.randint(0, 300)))
+    events += [event("view", 9000 + i, f"late{i}", "A", 500) for i in range(2000)] + [event("view", 9999, "nan", "A")]
+    rows = predict_enrollments(spark.createDataFrame(events, EVENTS)).collect()
+    cut = sorted(e[3] for e in events if e[1] == "view")[(sum(e[1] == "view" for e in events) + 1) // 2 - 1]
+    early = {(e[4], e[6]) for e in events if e[1] == "view" and e[3] <= cut and e[4] != "nan"}
+    taken = {(e[4], e[6]): e[3] <= cut for e in events if e[1] == "enroll"}
+    assert {(r["user_id"], r["course_id"]): r["enrolled_later"] for r in rows} == {p: p in taken for p in early if not taken.get(p)}
+    share = np.mean([r["enrolled_later"] for r in rows if not r["held_out"]])
+    loss = lambda p: np.mean([-math.log(p(r) if r["enrolled_later"] else 1 - p(r)) for r in rows if r["held_out"]])
+    assert loss(lambda r: r["probability"]) < 0.85 * loss(lambda r: share)
+
+
+def test_scores_without_any_enrollment(spark):
+    rows = predict_enrollments(spark.createDataFrame([event("view", i, f"u{i}", "A", i) for i in range(20)], EVENTS)).collect()
+    assert len(rows) == 10 and all(0 < r["probability"] < 0.2 for r in rows)

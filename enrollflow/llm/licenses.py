@@ -1,10 +1,11 @@
-"""Licence notices inside documents, found by diagonal voting.
+"""Licence phrases, notices and whole licences inside documents, found by diagonal voting.
 
-Every rolling pair of words of a document is hashed and joined to the places of the same
-pair in the notice templates. Pairs that belong to one occurrence share the difference of
-document and template position (the diagonal), which finds it wherever it stands. In a notice the diagonal
-may shift a little from pair to pair, which tolerates added or missing words. Each vote is confirmed
-on the words themselves, and only pairs that follow each other as in the template count together.
+Every rolling run of words of a document is hashed and joined to the places of the same run in the
+templates. Runs are two words long for phrases and notices and four for whole licences, whose
+single pairs are common in any text. Runs of one occurrence share the difference of document and
+template position (the diagonal), which finds it wherever it stands. Added or missing words shift
+the diagonal a little, so the votes of neighbouring diagonals are put together. Where these cover
+enough of a template, the span is verified: only runs that follow each other as in the template count.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, in lower case.
 
@@ -14,9 +15,13 @@ result; a null id keeps its row; other columns are ignored; an empty table gives
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrollflow.llm.license_texts import TEXTS
+
 # Phrases that count wherever their words stand in a row, with their labels.
 PHRASES = {
     "cc by": "cc-by",
@@ -41,6 +46,10 @@ DIAGONAL_GAP = 3
 WIDEST = 2  # times the template's length
 LEAST_COVER = 0.85
 LONG_PAIRS = 12  # shorter templates must be complete, as one word tells versions apart
+TEXT_RUN = 4
+TEXT_COVER = 0.6  # one changed word breaks four runs
+TEXT_DRIFT = 8  # a whole licence may gain or lose one word in so many
+LONGEST_BREAK = 40  # words
 
 
 def words(text) -> F.Column:
@@ -48,10 +57,11 @@ def words(text) -> F.Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def pairs_in_order(votes, pairs) -> F.Column:
+def runs_in_order(votes, runs, drift) -> F.Column:
     """The most votes of one occurrence: places in the document and the template both rise.
 
-    ``votes`` are sorted structs of ``place`` and ``at``, ``pairs`` is how many the template has.
+    ``votes`` are sorted structs of ``place`` and ``at``, ``runs`` is how many the template has and
+    ``drift`` how far the diagonal may shift from one to the next.
     """
     diagonal = lambda v: v["place"] - v["at"]
 
@@ -59,61 +69,87 @@ def pairs_in_order(votes, pairs) -> F.Column:
         fits = lambda v: (
             (v["place"] < vote["place"])
             & (v["at"] < vote["at"])
-            & (F.abs(diagonal(vote) - diagonal(v)) <= DIAGONAL_GAP)
-            & (vote["place"] - v["first"] < WIDEST * pairs)
+            & (F.abs(diagonal(vote) - diagonal(v)) <= drift)
+            & (vote["place"] - v["first"] < WIDEST * runs)
         )
-        # The longest run so far goes on; of equally long ones that which began last.
-        runs = F.transform(F.filter(held["recent"], fits), lambda v: F.struct(v["n"], v["first"]))
-        run = F.coalesce(F.array_max(runs), F.struct(F.lit(0).alias("n"), vote["place"].alias("first")))
-        n = run["n"] + 1
-        own = F.struct(vote["place"].alias("place"), vote["at"].alias("at"), n.alias("n"), run["first"].alias("first"))
-        near = F.filter(held["recent"], lambda v: vote["place"] - v["place"] <= pairs + DIAGONAL_GAP)
+        # The longest sequence so far goes on; of equally long ones that which began last.
+        longest = F.array_max(F.transform(F.filter(held["recent"], fits), lambda v: F.struct(v["n"], v["first"])))
+        longest = F.coalesce(longest, F.struct(F.lit(0).alias("n"), vote["place"].alias("first")))
+        n = longest["n"] + 1
+        own = F.struct(vote["place"].alias("place"), vote["at"].alias("at"), n.alias("n"), longest["first"].alias("first"))
+        reach = F.least(runs, F.lit(LONGEST_BREAK)) + drift
+        near = F.filter(held["recent"], lambda v: vote["place"] - v["place"] <= reach)
         return F.struct(F.greatest(held["best"], n).alias("best"), F.concat(near, F.array(own)).alias("recent"))
 
     none = F.array().cast("array<struct<place: int, at: int, n: int, first: int>>")
     return F.aggregate(votes, F.struct(F.lit(0).alias("best"), none.alias("recent")), follow, lambda held: held["best"])
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """One row per document: the phrases and notices in it.
+def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str], texts: dict[str, str]) -> DataFrame:
+    """One row for each run of words of each template; ``more`` are the words after its first two."""
+    split = lambda text: [w for w in re.split(SEPARATORS, text.lower()) if w]
+    templates = [(split(t), label, True, 2, 1, 1.0) for t, label in phrases.items()]
+    for text, label in notices.items():
+        own = split(text)
+        templates.append((own, label, False, 2, DIAGONAL_GAP, 1.0 if len(own) <= LONG_PAIRS else LEAST_COVER))
+    for label, text in texts.items():
+        own = split(text)
+        templates.append((own, label, False, TEXT_RUN, max(DIAGONAL_GAP, len(own) // TEXT_DRIFT), TEXT_COVER))
+    rows = [
+        (k, at, len(own) - width + 1, label, base, drift, least, own[at], own[at + 1], own[at + 2 : at + width])
+        for k, (own, label, base, width, drift, least) in enumerate(templates)
+        for at in range(len(own) - width + 1)
+    ]
+    columns = "template int, at int, runs int, label string, base boolean, drift int, least double"
+    found = spark.createDataFrame(rows, f"{columns}, one string, two string, rest array<string>")
+    more = F.when(F.size("rest") > 0, F.xxhash64(F.get("rest", F.lit(0)), F.get("rest", F.lit(1))))
+    return found.withColumn("pair", F.xxhash64("one", "two")).withColumn("more", more).drop("rest")
+
+
+def scan_licenses(
+    docs: DataFrame,
+    phrases: dict[str, str] = PHRASES,
+    notices: dict[str, str] = NOTICES,
+    licences: dict[str, str] = TEXTS,
+) -> DataFrame:
+    """One row per document: the phrases, notices and licences in it.
+
+    ``phrases`` and ``notices`` map texts to labels, ``licences`` labels to whole texts.
 
     Columns: ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and
     ``last_word`` (smallest and largest start of those, from 0), ``base_labels`` (theirs),
     ``labels`` (all), ``score`` (largest part of a template that was found).
     """
-    spark = docs.sparkSession
-    templates = [(t.split(), label, t in phrases) for t, label in [*phrases.items(), *notices.items()]]
-    pairs = [
-        (k, at, len(own) - 1, label, base, *own[at : at + 2])
-        for k, (own, label, base) in enumerate(templates)
-        for at in range(len(own) - 1)
-    ]
-    # A few rows for each template the caller names, so broadcasting them is safe.
-    places = F.broadcast(
-        spark.createDataFrame(pairs, "template int, at int, pairs int, label string, base boolean, one string, two string")
-        .withColumn("pair", F.xxhash64("one", "two"))
-    )
+    # A row for each word of the templates that the caller names, so broadcasting them is safe.
+    places = F.broadcast(template_runs(docs.sparkSession, phrases, notices, licences))
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
-    pair = lambda one, two: F.struct(F.xxhash64(one, two).alias("pair"), one.alias("first"), two.alias("second"))
-    rolling = F.zip_with("words", F.slice("words", 2, F.size("words")), pair)
-    votes = (
-        texts.select("doc_id", "text_hash", F.posexplode(rolling).alias("place", "rolled"))
+
+    def run(word, place):
+        after = lambda k: F.get("words", place + k)
+        pair = F.xxhash64(word, after(1)).alias("pair")
+        return F.struct(pair, word.alias("first"), after(1).alias("second"), F.xxhash64(after(2), after(3)).alias("next"))
+
+    template = ["doc_id", "text_hash", "template", "runs", "label", "base", "drift", "least"]
+    diagonals = (
+        texts.select("doc_id", "text_hash", F.posexplode(F.transform("words", run)).alias("place", "rolled"))
         .select("doc_id", "text_hash", "place", "rolled.*")
         .join(places, "pair")
-        .where("first = one AND second = two")
-        .select("doc_id", "text_hash", "template", "pairs", "label", "base", "place", "at")
-        .distinct()
+        .where("first = one AND second = two AND (more IS NULL OR more = next)")
+        .groupBy(*template, (F.col("place") - F.col("at")).alias("diagonal"))
+        .agg(F.collect_set("at").alias("ats"))
     )
-    # Phrases stand on one diagonal, each a place of its own.
-    start = F.when(F.col("base"), F.col("place") - F.col("at")).alias("start")
-    least = F.when(F.col("pairs") < LONG_PAIRS, 1.0).otherwise(LEAST_COVER)
+    # Bands of diagonals overlap by half, so that all within one drift share a band. A phrase has a single diagonal.
+    band = F.floor(F.col("diagonal") / F.col("drift")).cast("int")
+    bands = F.when(F.col("base"), F.array("diagonal")).otherwise(F.array(band, band - 1))
+    votes = F.transform("ats", lambda at: F.struct((F.col("diagonal") + at).alias("place"), at.alias("at")))
     spans = (
-        votes.groupBy("doc_id", "text_hash", "template", "pairs", "label", "base", start)
-        .agg(F.array_sort(F.collect_list(F.struct("place", "at"))).alias("votes"))
-        .where(F.size(F.array_distinct("votes.at")) / F.col("pairs") >= least)
-        .withColumn("cover", pairs_in_order(F.col("votes"), F.col("pairs")) / F.col("pairs"))
-        .where(F.col("cover") >= least)
+        diagonals.select(*template, votes.alias("votes"), F.explode(bands).alias("start"))
+        .groupBy(*template, "start")
+        .agg(F.array_sort(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .where(F.size(F.array_distinct("votes.at")) / F.col("runs") >= F.col("least"))
+        .withColumn("cover", runs_in_order(F.col("votes"), F.col("runs"), F.col("drift")) / F.col("runs"))
+        .where("cover >= least")
     )
     found = spans.groupBy("doc_id", "text_hash").agg(
         F.count_if("base").alias("n_base"),

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from enrollflow.llm import chat, licenses, packing, tokens
+from enrollflow.llm import chat, licenses, line_dedup, packing, tokens
 from enrollflow.llm.common import components
 from enrollflow.llm.decontaminate import find_items
 from enrollflow.llm.line_dedup import dedup_lines
@@ -372,3 +372,36 @@ def test_notices_need_their_words_in_order(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(frame).collect()}
     assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_line_filters_grow_with_the_number_of_lines():
+    sizes = [line_dedup.filter_size(n) for n in (0, 1, 100_000, 1_000_000, 10_000_000, 10**12)]
+    assert sizes == [1 << 20, 1 << 20, 1 << 21, 1 << 24, 1 << 28, 1 << 31]
+    draw = random.Random(8)
+    keys = [draw.randbytes(16) for _ in range(200_000)]
+    repeated = keys[:5_000]  # in the same part or in another one
+    parts = [keys[:100_000] + repeated[:2_500], keys[100_000:] + repeated[2_500:]]
+    bits = line_dedup.filter_size(200_000)
+    bitmap = np.zeros((bits // line_dedup.BLOCK_BITS, line_dedup.BLOCK_BITS // 8), np.uint8)
+    for batch in line_dedup.merged_filter(line_dedup.filter_blocks(part, bits) for part in parts):
+        bitmap[batch.column(0)[0].as_py()] = np.frombuffer(batch.column(1)[0].as_py(), np.uint8)
+    passed = line_dedup.in_bitmap(bitmap.reshape(-1), line_dedup.filter_slots(keys, bits)).all(axis=1)
+    assert passed[:5_000].all() and passed[5_000:].mean() < 0.03
+
+
+def test_whole_licences_are_found_with_small_edits(spark):
+    # Made-up documents around real licence texts; the opening words, which are a notice too, are left out.
+    draw = random.Random(4)
+    texts, want = [], []
+    for label, text in licenses.TEXTS.items():
+        own = text.split()[20:]
+        edited = [w for w in own if draw.random() > 0.02]
+        for _ in range(3):
+            edited.insert(draw.randrange(len(edited)), "Example")
+        shuffled = draw.sample(own, len(own))
+        texts += [f"{prose(1, 300)} {' '.join(edited)} {prose(2, 300)}", " ".join(shuffled), " ".join(own[: len(own) // 3])]
+        want += [label, "", ""]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(frame, phrases={}).collect()}
+    assert [got[i]["labels"] for i in range(len(texts))] == want
+    assert all(0.6 <= r["score"] < 1 for r in got.values() if r["labels"])

@@ -250,23 +250,25 @@ def link_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHING
         places.join(lists, "shingle").groupBy("sharers", "node", "n", "component").agg((F.col("n") - F.min("at")).alias("room")),
         "places",
     )
-    parts = places.groupBy("sharers", "component").agg(
+    # The smaller set of a pair needs room for two sets of its size, which texts that only share a template lack. So
+    # only sets with that much room look for others; texts of one template are not joined with each other.
+    roomy = lambda n_a, n_b: enough(F.lit(0), F.least("room_a", "room_b"), F.col(n_a) + F.col(n_b))
+    smaller = places.where(enough(F.lit(0), F.col("room"), 2 * F.col("n")))
+    parts = lambda df: df.groupBy("sharers", "component").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room")
     )
     side = lambda df, end: df.select("sharers", *[F.col(c).alias(f"{c}_{end}") for c in df.columns if c != "sharers"])
-    roomy = lambda n_a, n_b: enough(F.lit(0), F.least("room_a", "room_b"), F.col(n_a) + F.col(n_b))
     between = (
-        side(parts, "a")
-        .join(side(parts, "b"), "sharers")
-        .where("component_a < component_b")
-        .where(f"100 * most_a >= {percent} * least_b AND 100 * most_b >= {percent} * least_a")
+        side(parts(smaller), "a")
+        .join(side(parts(places), "b"), "sharers")
+        .where(f"component_a <> component_b AND least_a <= most_b AND 100 * most_a >= {percent} * least_b")
         .where(roomy("least_a", "least_b"))
         .select("sharers", "component_a", "component_b")
     )
     rest = (
-        between.join(side(places, "a"), ["sharers", "component_a"])
+        between.join(side(smaller, "a"), ["sharers", "component_a"])
         .join(side(places, "b"), ["sharers", "component_b"])
-        .where(close(F.col("n_a"), F.col("n_b")) & roomy("n_a", "n_b"))
+        .where((F.col("n_a") <= F.col("n_b")) & close(F.col("n_a"), F.col("n_b")) & roomy("n_a", "n_b"))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
     links = links.unionByName(verified(docs, sets, rest, percent, width))

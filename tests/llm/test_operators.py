@@ -193,6 +193,17 @@ def test_near_copies_with_different_changes_match_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(lowest(150, near)))
 
 
+def test_texts_of_one_template_match_all_pairs(spark):
+    # Made-up texts: a template of 100 words with 2 to 30 words of their own, so that some pairs just link.
+    template = prose(60, 100)
+    rows = [(k, f"{template} {prose(1000 + k, 2 + k % 29)}") for k in range(145)]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for _, t in rows]
+    near = [(a, b) for a, b in combinations(range(145), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    found = {r["doc_id"]: r["component_id"] for r in link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(lowest(145, near)))
+    assert 10 < len(set(found.values())) < 100
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 24))

@@ -10,6 +10,10 @@ first dealt into cells by the signs of a few directions, several times over, and
 counted within a cell. A pair that shares several cells is counted in the first of them. Cells
 above a size are cut into tiles, and each pair of tiles is compared by a task of its own.
 
+Vectors of one model often lean one way, and signs then leave most of them in few cells. So a sample
+of fixed size decides whether signs are taken from the origin or from the sample's mean, how many make a
+cell, and how often the vectors are dealt so that near pairs still share a cell.
+
 Defined cases: equal vectors are compared once and counted with all their copies; null or zero
 vectors, and those with null or non-finite components, link with nothing; vectors of different
 lengths never link; repeated rows each keep their row and count as vectors of their own; other
@@ -19,6 +23,7 @@ columns are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,10 @@ from pyspark.sql import functions as F
 from enrollflow.llm.common import components, stored
 from enrollflow.session import ship_package
 
-CELL_SIZE = 300
+SAMPLE = 2000  # vectors that the cells are planned by
+FEW = 200
+DEALING = 150  # what dealing (shuffling) a vector once costs, in compared pairs
+MOST_SIGNS, DEALS = 40, np.unique(np.geomspace(1, 1000, 150).astype(int))
 TILE_SIZE = 1500
 DIRECTIONS = 16
 MISSED = 0.002  # aimed-for share of pairs just at the least cosine that the cells miss, and again that the counts miss
@@ -36,11 +44,42 @@ WINDOW = 2.5  # half width of a window in standard deviations of such a pair's d
 QUERIES_AT_ONCE = 256
 
 
-def cell_plan(n: int, least: float) -> tuple[int, int]:
-    """Signs for each cell, and how often the vectors are dealt, for ``n`` vectors."""
-    signs = max(1, math.ceil(math.log2(max(n, 2) / CELL_SIZE)))
-    together = (1 - math.acos(least) / math.pi) ** signs
-    return signs, max(1, math.ceil(math.log(MISSED) / math.log(1 - together)))
+@dataclass
+class CellPlan:
+    centre: np.ndarray
+    signs: int  # signs for each cell
+    deals: int  # how often the vectors are dealt
+    compared: float  # expected number of compared pairs
+
+
+def cell_plan(sample: np.ndarray, n: int, least: float) -> CellPlan:
+    """The cheapest cells for ``n`` vectors like those of ``sample`` (unit rows), in which near pairs meet.
+
+    All but ``MISSED`` of the pairs just at the least cosine do, on the average over the sample.
+    """
+    centres = [np.zeros(sample.shape[1])]
+    if len(sample) < FEW:  # too few to tell how they lie: plan for all directions alike, which is safe from the origin
+        sample = np.random.default_rng(23).normal(size=(FEW, sample.shape[1]))
+        sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    else:
+        centres.append(sample.mean(axis=0))
+    plans = []
+    for centre in centres:
+        x = sample - centre
+        norms = np.maximum(np.linalg.norm(x, axis=1), 1e-9)
+        # Seen from the centre, such a pair is the wider apart the closer it is.
+        apart = 2 * np.arcsin(np.minimum(1, math.sqrt((1 - least) / 2) / norms)) / math.pi
+        x /= norms[:, None]
+        cosines, edges = np.histogram((x @ x.T)[sample @ sample.T < least], bins=2000, range=(-1, 1))
+        together = 1 - np.arccos(edges[1:]) / math.pi
+        for signs in range(1, MOST_SIGNS + 1):
+            missed = ((1 - (1 - apart) ** signs)[:, None] ** DEALS).mean(axis=0)
+            if missed[-1] > MISSED:
+                break
+            deals = int(DEALS[np.argmax(missed <= MISSED)])
+            pairs = deals * n * n / 2 * float(cosines @ together**signs) / len(sample) ** 2
+            plans.append((pairs + deals * n * DEALING, len(plans), CellPlan(centre, signs, deals, pairs)))
+    return min(plans)[2]
 
 
 def least_collisions() -> int:
@@ -100,7 +139,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         .withColumn("node", F.xxhash64("embedding")),
         "vectors",
     )
-    signs, deals = cell_plan(distinct.count(), least)
+    # Hashes put the vectors into a random order that stays the same when tasks are repeated.
+    sample, by_length = distinct.select("embedding").orderBy("node").limit(SAMPLE).toArrow().column(0), {}
+    for vector in sample:
+        by_length.setdefault(len(vector), []).append(vector.as_py())
+    n = distinct.count()
+    plans = {length: cell_plan(unit_rows(pa.array(own)), n, least) for length, own in by_length.items()}
 
     def deal_out(batches):
         for batch in batches:
@@ -109,9 +153,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
                 by_length.setdefault(len(vector), []).append(i)
             for length, own in by_length.items():
                 part = batch.take(pa.array(own))
-                planes = np.random.default_rng(22).normal(size=(length, deals * signs))
-                sides = (unit_rows(part.column(0)) @ planes > 0).reshape(len(own), deals, signs)
-                cells = sides @ (1 << np.arange(signs, dtype=np.int64)) + (length << signs)
+                if length not in plans:  # too rare for the sample
+                    plans[length] = cell_plan(np.empty((0, length)), n, least)
+                plan, x = plans[length], unit_rows(part.column(0)) - plans[length].centre
+                planes = np.random.default_rng(22).normal(size=(plan.deals, length, plan.signs))
+                sides = 1 << np.arange(plan.signs, dtype=np.int64)
+                cells = np.stack([(x @ p > 0) @ sides for p in planes], axis=1) + (length << MOST_SIGNS)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), part.column(2), pa.array(cells.tolist(), pa.list_(pa.int64()))],
                     ["embedding", "node", "copies", "cells"],

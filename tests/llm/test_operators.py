@@ -20,7 +20,7 @@ from enrollflow.llm.ngram_join import link_texts
 from enrollflow.llm.quality import score_documents
 from enrollflow.llm.token_counts import count_tokens
 from enrollflow.llm.url_filter import Rule, judge_urls
-from enrollflow.llm.vector_dedup import link_vectors
+from enrollflow.llm.vector_dedup import cell_plan, link_vectors
 from enrollflow.llm.words import shingle_sets
 from enrollflow.session import fresh_dir
 
@@ -228,6 +228,22 @@ def test_vector_links_match_all_pairs(spark):
     assert link_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shared", [0.0, 0.55, 0.76])
+def test_vectors_that_lean_one_way_link_without_all_pairs(spark, shared):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    x = math.sqrt(shared) * unit(rng.normal(size=48)) + math.sqrt(1 - shared) * unit(rng.normal(size=(3000, 48)))
+    x = unit(np.concatenate([x, unit(x[:1500]) + 0.3 * unit(rng.normal(size=(1500, 48)))])).astype(np.float32)
+    exact = unit(x.astype(float))
+    near = int((exact @ exact.T >= 0.95).sum()) - len(x)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = link_vectors(frame).agg({"n_links": "sum"}).first()[0]
+    assert 0.99 * near <= found <= near > 1500
+    # Among more vectors of the kind, the share of pairs that are compared falls.
+    compared = [cell_plan(exact[:2000], n, 0.95).compared / (n * n / 2) for n in (10**5, 10**7)]
+    assert compared[0] < 0.2 and compared[1] < compared[0] / 4
+
+
 def test_rules_decide_before_path_templates(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "a.org", "/x/"), Rule("block", "b.com", "/bad/")]
     urls = ["http://A.org/x/1", "http://s.a.org/y?q=/x/", "https://notorg/x", "http://a.org", None, "mail", "s://b.com/bad/7#a"]

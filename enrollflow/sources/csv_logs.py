@@ -28,6 +28,7 @@ from enrollflow.sources.tables import LOG_COLUMNS
 
 DATASET_PATTERN = r"(\d+)\.[^.]*$"
 ACCEPTED_EXTENSIONS = (".csv", ".xls", ".xlsx")
+USUAL_COLUMNS, MOST_COLUMNS = 20_480, 1 << 20
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -60,8 +61,19 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
     return [p for p in files if p.lower().endswith(".csv")]
 
 
-def read_records(spark: SparkSession, files: Sequence[str], multi_line: bool = True) -> DataFrame:
-    """Every record of CSV files as text, headers included.
+def column_limit(spark: SparkSession, files: Sequence[str]) -> int:
+    """How many columns the parser has to be ready for.
+
+    It sets up all of them anew for each file, which takes longer than reading a small file if there are a million.
+    So only folders with lines of very many cells get the high limit.
+    """
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    most = spark.read.text(list(files)).agg(F.max(commas)).first()[0] or 0
+    return MOST_COLUMNS if most >= USUAL_COLUMNS // 2 else USUAL_COLUMNS
+
+
+def read_records(spark: SparkSession, files: Sequence[str], multi_line: bool = True, limit: int | None = None) -> DataFrame:
+    """Every record of CSV files as text, headers included. ``limit``: see :func:`column_limit`.
 
     Columns: ``file``, ``name``, ``split_start`` and ``line_seq``, which increases along each split's records.
     The reader is told to expect a single cell; it hands over records of more cells whole, as malformed ones, in ``record``.
@@ -73,7 +85,7 @@ def read_records(spark: SparkSession, files: Sequence[str], multi_line: bool = T
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
-        .option("maxColumns", 1 << 20)
+        .option("maxColumns", limit or column_limit(spark, files))
         .option("columnNameOfCorruptRecord", "record")
         .schema("cell string, record string")
         .csv(list(files))
@@ -150,9 +162,9 @@ def read_csv_logs(
         fields = ", ".join(f"`{c}` string" for c in columns)
         return spark.createDataFrame([], f"dataset_id long, {fields}").withColumn("line_seq", F.lit(0).cast("long"))
     ship_package(spark)
-    headers = {}
+    headers, limit = {}, column_limit(spark, files)
     for file in [] if multi_line else files:
-        first = read_records(spark, [file]).select("file", "record", "cell").first()
+        first = read_records(spark, [file], limit=limit).select("file", "record", "cell").first()
         if first:
             headers[first["file"]] = cells_of(first["record"], first["cell"])
     instead, wanted = dict(absent or {}), list(columns)
@@ -168,7 +180,7 @@ def read_csv_logs(
             yield out
 
     fields = ", ".join(f"`{c}` string" for c in wanted)
-    lines = read_records(spark, files, multi_line).mapInArrow(named_cells, f"name string, split_start long, line_seq long, {fields}")
+    lines = read_records(spark, files, multi_line, limit).mapInArrow(named_cells, f"name string, split_start long, line_seq long, {fields}")
     return lines.select(
         F.regexp_extract("name", dataset_pattern, 1).cast("long").alias("dataset_id"),
         *[null_tokens_to_null(c).alias(c) for c in wanted],

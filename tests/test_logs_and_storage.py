@@ -415,6 +415,15 @@ def test_any_header_is_ingested(spark, scratch_dir):
     ]
 
 
+def test_many_small_files_and_very_wide_ones(spark, scratch_dir):
+    small, wide = os.path.join(scratch_dir, "small"), os.path.join(scratch_dir, "wide")
+    made_up_files(small, **{f"log_{i}": "action,timestamp\nview,2026-07-01\n" for i in range(3)})
+    assert csv_logs.column_limit(spark, csv_logs.csv_files(spark, small)) == csv_logs.USUAL_COLUMNS
+    more = ",".join(f"x{i}" for i in range(30_000))
+    made_up_files(wide, log_1=f"{more},action\n{more},view\n")
+    assert [r["action"] for r in csv_logs.read_csv_logs(spark, wide).collect()] == ["view"]
+
+
 def test_types_of_unknown_columns(spark, scratch_dir):
     columns = {
         "whole": ["1", "01", "-3"], "gaps": ["1", "", "1.0"], "number": ["1e2", "100", ".5"], "void": ["", "NA", "null"],

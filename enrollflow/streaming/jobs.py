@@ -21,6 +21,7 @@ number of events.
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -176,43 +177,52 @@ SESSION_SCHEMA = T.StructType(
     [T.StructField("dataset_id", T.LongType()), T.StructField("user_id", T.StringType())]
     + [T.StructField(c, T.LongType()) for c in ("start", "end", *SESSION_COUNTS)]
 )
-SESSION_STATE = "sessions array<array<bigint>>"
+SESSION_STATE = "sessions binary"
+USER_GROUPS = 512
 EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
 
 
-def joined_sessions(sessions: list[list[int]], gap: int) -> list[list[int]]:
-    """Sessions (start, end and counts) in time order, with those joined that lie no more than ``gap`` apart."""
-    out: list[list[int]] = []
-    for start, end, *counts in sorted(sessions):
-        if out and start - out[-1][1] <= gap:
-            last = out[-1]
-            out[-1] = [last[0], max(last[1], end), *(a + b for a, b in zip(last[2:], counts))]
-        else:
-            out.append([start, end, *counts])
-    return out
+def joined_sessions(sessions: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """Sessions in the order of users and time, with those of a user joined that lie no more than ``gap`` apart."""
+    user = ["dataset_id", "user_id"]
+    sessions = sessions.sort_values([*user, "start"], ignore_index=True)
+    other = (sessions[user] != sessions[user].shift()).any(axis=1)
+    reached = sessions["end"].groupby(other.cumsum()).cummax().shift(fill_value=0)
+    session = (other | (sessions["start"] - reached > gap)).cumsum()
+    kinds = {"start": "min", "end": "max"} | dict.fromkeys(SESSION_COUNTS, "sum")
+    return sessions.groupby(session).agg(dict.fromkeys(user, "first") | kinds).reset_index(drop=True)
 
 
-def sessions_stream(searches: DataFrame, views: DataFrame, enrollments: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessions_stream(
+    searches: DataFrame, views: DataFrame, enrollments: DataFrame, gap_minutes: int = 30, groups: int = USER_GROUPS
+) -> DataFrame:
     """Sessions of known users over three streaming fact frames, whatever the order in which rows arrive.
 
-    The state of a user is the list of sessions so far, not their rows. New rows are sessions of
-    their own at first; a late one can extend a session or join two. All sessions of a user are sent again when one changes.
+    The state holds the sessions so far, not their rows. New rows are sessions of their own at first; a late one can
+    extend a session or join two. All sessions of a user are sent again when one changes. Users share ``groups``
+    states, as a state for each user would cost far more time than their few rows; it is fixed by the first run of a checkpoint.
     """
     ship_package(searches.sparkSession)
     gap = gap_minutes * 60_000_000
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = [list(s) for s in state.get[0]] if state.exists else []
-        for batch in batches:
-            rows = batch.groupby(["time", "action"]).size()
-            new = [[int(time), int(time), *(int(n) if action == a else 0 for a in SESSION_COUNTS)] for (time, action), n in rows.items()]
-            sessions = joined_sessions(sessions + new, gap)
-        state.update((sessions,))
-        yield pd.DataFrame([[*key, *s] for s in sessions], columns=SESSION_SCHEMA.fieldNames())
+        new = []
+        for rows in batches:
+            own = rows[["dataset_id", "user_id"]].assign(start=rows["time"], end=rows["time"])
+            new.append(joined_sessions(own.assign(**{a: (rows["action"] == a).astype("int64") for a in SESSION_COUNTS}), gap))
+        sessions = pd.concat([pd.read_feather(io.BytesIO(state.get[0])), *new] if state.exists else new)
+        sessions, kept = joined_sessions(sessions, gap), io.BytesIO()
+        sessions.to_feather(kept)
+        state.update((kept.getvalue(),))
+        changed = pd.concat(new)[["dataset_id", "user_id"]].drop_duplicates()
+        yield sessions.merge(changed)[SESSION_SCHEMA.fieldNames()]
 
     events = events_from_facts(searches, views, enrollments).where(~F.col("user_id").isin(*PLACEHOLDER_USERS))
-    times = events.select("dataset_id", "user_id", "action", F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, timestamp)").alias("time"))
-    return times.where("time IS NOT NULL").groupBy("dataset_id", "user_id").applyInPandasWithState(
+    times = events.select(
+        F.pmod(F.xxhash64("dataset_id", "user_id"), F.lit(groups)).alias("users"),
+        "dataset_id", "user_id", "action", F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, timestamp)").alias("time"),
+    )
+    return times.where("time IS NOT NULL").groupBy("users").applyInPandasWithState(
         update, SESSION_SCHEMA, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
 

@@ -176,6 +176,19 @@ def test_late_rows_join_live_sessions(spark, scratch_dir):
     ]
 
 
+def test_users_share_few_states(spark, scratch_dir):
+    rows = [(i, i % 3, START + dt.timedelta(minutes=40 * (i // 60)), f"u{i % 60}", "C", "n", "c", "k") for i in range(240)]
+    schemas = [SEARCHES, FACTS.format("view_id"), FACTS.format("enroll_id")]
+    for n, schema in enumerate(schemas):
+        spark.createDataFrame(rows if n == 1 else [], schema).write.parquet(f"{scratch_dir}/{n}")
+    streams = [jobs.read_stream(spark, f"{scratch_dir}/{n}", spark.createDataFrame([], s).schema) for n, s in enumerate(schemas)]
+    query = jobs.start_sessions(jobs.sessions_stream(*streams, groups=4), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert sum(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= 4
+    got = jobs.read_sessions(spark, f"{scratch_dir}/out").collect()
+    assert sorted((r["dataset_id"], r["user_id"], r["session_start"], r["views"]) for r in got) == sorted((r[1], r[3], r[2], 1) for r in rows)
+
+
 def test_scores_beat_the_common_share_on_users_not_learnt_from(spark):
     # Made-up learners: half of those who view course A after the start enroll in it later, nearly none in B.
     draw = random.Random(6)

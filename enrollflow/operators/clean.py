@@ -34,11 +34,12 @@ def dedup(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS, order_col: str =
     """Keep the first line (smallest ``order_col``) of each group of equal lines.
 
     All compared columns are grouping keys, so the kept line is rebuilt from the key
-    and ``min(order_col)``: one aggregate with map-side combining, no window and no
-    join, however large a group of copies is. Columns outside ``columns`` (other than
-    ``dataset_id`` and ``order_col``) are not carried.
+    and ``min(order_col)``: one aggregate, no window and no join. Lines are spread by
+    their values first, as most have no copy: combining them where they are read would
+    hold all lines of a well compressed file at once. Columns outside ``columns`` (other
+    than ``dataset_id`` and ``order_col``) are not carried.
     """
-    return log.groupBy("dataset_id", *columns).agg(F.min(order_col).alias(order_col)).select(
+    return log.repartition("dataset_id", *columns).groupBy("dataset_id", *columns).agg(F.min(order_col).alias(order_col)).select(
         order_col, "dataset_id", *columns
     )
 

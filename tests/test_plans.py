@@ -111,3 +111,14 @@ def test_store_reads_prune_old_commits(spark, static_plans, root):
     frame = storage.ingest_uploaded_logs(spark, root)
     plan = static_plans(frame)
     assert "dynamicpruning" in plan.lower() or "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        raw_logs.clean_dedup,
+    ],
+)
+def test_rows_are_spread_before_they_are_combined(spark, data_dir, job):
+    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning") :]

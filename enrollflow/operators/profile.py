@@ -1,9 +1,9 @@
 """Profiles of uploaded logs: sizes, missing cells, duplicates, per-column statistics.
 
 A missing cell is null or exactly '' (white space is a value). Duplicates compare all
-profiled columns with nulls equal, which ``groupBy`` does natively; a group of copies
-is counted with partial aggregation before the shuffle, so even a group holding a
-large share of a log costs one row per task.
+profiled columns with nulls equal, which ``groupBy`` does natively. Lines are spread by
+their values before they are counted, so a task holds the distinct lines of its own
+share only, however many lines a well compressed file has.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def profile_summary(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> Dat
 
 def duplicate_count(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
     """Lines equal (nulls equal) to an earlier line of the same dataset."""
-    copies = log.groupBy("dataset_id", *columns).agg(F.count("*").alias("n"))
+    copies = log.repartition("dataset_id", *columns).groupBy("dataset_id", *columns).agg(F.count("*").alias("n"))
     return copies.groupBy("dataset_id").agg((F.sum("n") - F.count("*")).alias("duplicate_count"))
 
 

@@ -118,6 +118,7 @@ def test_store_reads_prune_old_commits(spark, static_plans, root):
     [
         raw_logs.clean_dedup,
         raw_logs.duplicate_count,
+        dashboard.session_dropoff,
     ],
 )
 def test_rows_are_spread_before_they_are_combined(spark, data_dir, job):

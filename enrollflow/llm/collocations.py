@@ -32,7 +32,7 @@ from enrollflow.session import ship_package
 RANKED = 1 << 20
 TILE_BITS = 10
 DENSE = 1 << (2 * TILE_BITS - 3)  # pairs that make a tile worth counting by direct address
-HELD_PAIRS = 2_000_000
+HELD_PAIRS = 1_000_000
 HELD_WORDS = 1_000_000
 MOST_FILTER_BITS = 1 << 30
 BREAKS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])

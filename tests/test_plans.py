@@ -121,6 +121,6 @@ def test_store_reads_prune_old_commits(spark, static_plans, root):
         dashboard.session_dropoff,
     ],
 )
-def test_rows_are_spread_before_they_are_combined(spark, data_dir, job):
-    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+def test_rows_are_spread_before_they_are_combined(spark, root, job):
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning") :]

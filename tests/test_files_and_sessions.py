@@ -2,7 +2,11 @@
 with worked-out answers."""
 
 import datetime as dt
+import io
 import os
+import zipfile
+
+import pandas as pd
 
 from enrollflow.operators import categories, ingest, profile, users
 from enrollflow.sources import csv_logs, workbooks
@@ -77,3 +81,24 @@ def test_sessions_end_after_a_pause_of_more_than_half_an_hour(spark):
     events = spark.createDataFrame(rows, "dataset_id long, user_id string, action string, timestamp timestamp_ntz")
     got = {tuple(r) for r in users.session_dropoff(events).collect()}
     assert got == {(1, 3, 1, 1, 1), (2, 1, 0, 1, 0)}
+
+
+def test_large_sheets_are_read_in_parts():
+    # A made-up workbook with the least that a reader needs.
+    rows = "".join(f'<row><c t="inlineStr"><is><t>{text}</t></is></c></row>' for text in ["action", *["view"] * 25_000])
+    main, office = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets><sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>',
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:
+        for name, text in parts.items():
+            book.writestr(name, text)
+    files = pd.DataFrame({"path": ["/logs/7.xlsx"], "content": [content.getvalue()]})
+    frames = list(workbooks._decode(["action"], r"(\d+)\.xlsx$")(iter([files])))
+    assert [len(frame) for frame in frames] == [10_000, 10_000, 5_000]
+    lines = pd.concat(frames)
+    assert list(lines["line_seq"]) == list(range(1, 25_001)) and set(lines["action"]) == {"view"} and set(lines["dataset_id"]) == {7}

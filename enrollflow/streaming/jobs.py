@@ -244,12 +244,16 @@ def read_sessions(spark: SparkSession, out: str | list[str]) -> DataFrame:
 
 
 def _facts_sink(uploads: Callable[[], DataFrame], out: str):
-    """foreachBatch writer: the batch's facts under a new attempt, which is marked as done once they are written."""
+    """foreachBatch writer: the batch's facts under a new attempt, which is marked as done once they are written.
+
+    Lines are spread over all cores first, as a batch may come in one or two large files and reading times is most of the work.
+    """
 
     def write(lines: DataFrame, batch_id: int) -> None:
         attempt = f"a{uuid.uuid4().hex}"
         tags = [F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt")]
-        facts = log_to_facts(lines, uploads()).select(*FACT_COLUMNS, *tags)
+        spread = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "event_seq")
+        facts = log_to_facts(spread, uploads()).select(*FACT_COLUMNS, *tags)
         facts.write.mode("append").partitionBy("batch", "attempt").parquet(f"{out}/facts")
         lines.sparkSession.range(1).select(*tags).write.mode("append").parquet(f"{out}/done")
 

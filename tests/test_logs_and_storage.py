@@ -444,3 +444,13 @@ def test_types_of_unknown_columns(spark, scratch_dir):
 def test_every_null_token_is_no_time(spark):
     tokens = [(i, 1, t, "u", "view", "", "", "", "", "") for i, t in enumerate(["#NA", "-nan", "1.#IND", "NULL", " NA "])]
     assert ingest.route_counts(log_frame(spark, tokens)).first()["dropped_blank_time"] == 4
+
+
+def test_lines_of_one_large_file_are_ingested_by_several_tasks(spark, scratch_dir):
+    lines = log_frame(spark, [{"timestamp": "2026-07-01 10:00:00", "action": "view"}] * 40)
+    lines.coalesce(1).write.parquet(f"{scratch_dir}/in")
+    stream, uploads = jobs.read_stream(spark, f"{scratch_dir}/in", lines.schema), uploads_frame(spark, [1])
+    jobs.start_incremental_ingest(stream, lambda: uploads, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    assert jobs.read_ingested(spark, f"{scratch_dir}/out").count() == 40
+    written = [name for _, _, names in os.walk(f"{scratch_dir}/out/facts") for name in names if name.startswith("part-")]
+    assert len(written) > 1

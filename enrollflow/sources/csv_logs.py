@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import csv
 import sys
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import zip_longest
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,22 +30,18 @@ from enrollflow.sources.tables import LOG_COLUMNS
 DATASET_PATTERN = r"(\d+)\.[^.]*$"
 ACCEPTED_EXTENSIONS = (".csv", ".xls", ".xlsx")
 USUAL_COLUMNS, MOST_COLUMNS = 20_480, 1 << 20
+# A folder is read as one path: a long list of files would be looked up by a task for each.
+CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """File paths under ``folder`` (recursively), skipping hidden and marker files."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    it = fs.listFiles(path, True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath()
-        name = p.getName()
-        if not name.startswith((".", "_")):
-            out.append(p.toString())
-    return sorted(out)
+    """File paths under ``folder`` (recursively), skipping hidden and marker files.
+
+    Spark's own index lists a folder at once. Asking the file system for one file after the other takes
+    about a hundredth of a second for each of them on some.
+    """
+    index = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return sorted(map(unquote, index.inputFiles()))
 
 
 def check_extensions(paths: Sequence[str]) -> None:
@@ -61,26 +58,27 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
     return [p for p in files if p.lower().endswith(".csv")]
 
 
-def column_limit(spark: SparkSession, files: Sequence[str]) -> int:
-    """How many columns the parser has to be ready for.
+def column_limit(spark: SparkSession, files: str | Sequence[str]) -> int:
+    """How many columns the parser has to be ready for, in files or a folder of them.
 
     It sets up all of them anew for each file, which takes longer than reading a small file if there are a million.
     So only folders with lines of very many cells get the high limit.
     """
     commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
-    most = spark.read.text(list(files)).agg(F.max(commas)).first()[0] or 0
+    most = spark.read.options(**CSV_FILES).text(files).agg(F.max(commas)).first()[0] or 0
     return MOST_COLUMNS if most >= USUAL_COLUMNS // 2 else USUAL_COLUMNS
 
 
-def read_records(spark: SparkSession, files: Sequence[str], multi_line: bool = True, limit: int | None = None) -> DataFrame:
-    """Every record of CSV files as text, headers included. ``limit``: see :func:`column_limit`.
+def read_records(spark: SparkSession, files: str | Sequence[str], multi_line: bool = True, limit: int | None = None) -> DataFrame:
+    """Every record of CSV files, or of those in a folder, as text, headers included. ``limit``: see :func:`column_limit`.
 
     Columns: ``file``, ``name``, ``split_start`` and ``line_seq``, which increases along each split's records.
     The reader is told to expect a single cell; it hands over records of more cells whole, as malformed ones, in ``record``.
     A record of one cell has that in ``cell``.
     """
     return (
-        spark.read.option("header", False)
+        spark.read.options(**CSV_FILES)
+        .option("header", False)
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("encoding", "UTF-8")
@@ -88,7 +86,7 @@ def read_records(spark: SparkSession, files: Sequence[str], multi_line: bool = T
         .option("maxColumns", limit or column_limit(spark, files))
         .option("columnNameOfCorruptRecord", "record")
         .schema("cell string, record string")
-        .csv(list(files))
+        .csv(files)
         .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_name").alias("name"),
@@ -104,6 +102,16 @@ def cells_of(record: str | None, cell: str | None) -> list[str]:
     return next(csv.reader([record]), []) if record is not None else [cell or ""]
 
 
+def lines_of(records: pa.RecordBatch) -> list[list[str]]:
+    """The cells of every record. Records are parsed in one go, unless one has an open quote that takes in the next."""
+    texts = records.column("record")
+    if texts.null_count == 0:
+        lines = list(csv.reader(texts.to_pylist()))
+        if len(lines) == len(records):
+            return lines
+    return [cells_of(record, cell) for record, cell in zip(texts.to_pylist(), records.column("cell").to_pylist())]
+
+
 def headed(
     batches: Iterator[pa.RecordBatch], headers: Mapping[str, list[str]]
 ) -> Iterator[tuple[str, list[str], pa.RecordBatch, list[tuple]]]:
@@ -113,25 +121,26 @@ def headed(
     read in several splits. Columns end with the longest line; shorter lines have None there.
     """
     csv.field_size_limit(sys.maxsize)
-    at, name, header = None, "", []
+    at, header = None, []
     for batch in batches:
-        first, lines = 0, []
-        columns = (batch.column(c).to_pylist() for c in ("file", "name", "split_start", "record", "cell"))
-        for row, (file, file_name, start, record, cell) in enumerate(zip(*columns)):
-            cells = cells_of(record, cell)
-            if at != (file, start):
-                if lines:
-                    yield name, header, batch.slice(first, len(lines)), list(zip_longest(*lines))
-                at, name, first, lines = (file, start), file_name, row, []
-                if start == 0:
-                    header = [cells[0].removeprefix("\ufeff"), *cells[1:]]
-                    yield name, header, batch.slice(row, 0), []
-                    first += 1
-                    continue
-                header = headers[file]
-            lines.append(cells)
-        if lines:
-            yield name, header, batch.slice(first, len(lines)), list(zip_longest(*lines))
+        if not len(batch):
+            continue
+        file, start = batch.column("file"), batch.column("split_start")
+        other = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(start[1:], start[:-1]))
+        firsts = [0, *(row + 1 for row in pc.indices_nonzero(other).to_pylist())]
+        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+            records = batch.slice(first, end - first)
+            name, here = records.column("name")[0].as_py(), (file[first].as_py(), start[first].as_py())
+            if at != here:
+                at = here
+                if at[1] == 0:
+                    cells = lines_of(records.slice(0, 1))[0]
+                    header, records = [cells[0].removeprefix("\ufeff"), *cells[1:]], records.slice(1)
+                    yield name, header, records.slice(0, 0), []
+                else:
+                    header = headers[at[0]]
+            if len(records):
+                yield name, header, records, list(zip_longest(*lines_of(records)))
 
 
 def read_csv_logs(
@@ -162,7 +171,7 @@ def read_csv_logs(
         fields = ", ".join(f"`{c}` string" for c in columns)
         return spark.createDataFrame([], f"dataset_id long, {fields}").withColumn("line_seq", F.lit(0).cast("long"))
     ship_package(spark)
-    headers, limit = {}, column_limit(spark, files)
+    headers, limit = {}, column_limit(spark, folder)
     for file in [] if multi_line else files:
         first = read_records(spark, [file], limit=limit).select("file", "record", "cell").first()
         if first:
@@ -180,7 +189,7 @@ def read_csv_logs(
             yield out
 
     fields = ", ".join(f"`{c}` string" for c in wanted)
-    lines = read_records(spark, files, multi_line, limit).mapInArrow(named_cells, f"name string, split_start long, line_seq long, {fields}")
+    lines = read_records(spark, folder, multi_line, limit).mapInArrow(named_cells, f"name string, split_start long, line_seq long, {fields}")
     return lines.select(
         F.regexp_extract("name", dataset_pattern, 1).cast("long").alias("dataset_id"),
         *[null_tokens_to_null(c).alias(c) for c in wanted],
@@ -201,15 +210,17 @@ def read_csv_values(spark: SparkSession, folder: str, dataset_pattern: str = DAT
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("name", pa.string()), ("position", pa.int64()), ("column", pa.string()), ("value", pa.string()), ("n", pa.int64())])
         for file, header, records, columns in headed(batches, {}):
-            rows = []
+            found = []
             for i, (name, cells) in enumerate(zip_longest(header, columns[: len(header)]), 1):
-                values = Counter(cells) if cells else {None: len(records)}
-                rows += [(file, i, name, value, n) for value, n in values.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                values = pa.array(cells if cells else [None] * max(1, len(records)), pa.string()).value_counts()
+                n = values.field("counts") if len(records) else pa.array([0])
+                same = [pa.array([x] * len(values), kind) for x, kind in ((file, pa.string()), (i, pa.int64()), (name, pa.string()))]
+                found.append(pa.RecordBatch.from_arrays([*same, values.field("values"), n], schema=schema))
+            yield from pa.Table.from_batches(found, schema).combine_chunks().to_batches()
 
     if files:
         ship_package(spark)
-        values = read_records(spark, files).mapInArrow(counted, kinds)
+        values = read_records(spark, folder).mapInArrow(counted, kinds)
     else:
         values = spark.createDataFrame([], kinds)
     return values.select(

@@ -454,3 +454,14 @@ def test_lines_of_one_large_file_are_ingested_by_several_tasks(spark, scratch_di
     assert jobs.read_ingested(spark, f"{scratch_dir}/out").count() == 40
     written = [name for _, _, names in os.walk(f"{scratch_dir}/out/facts") for name in names if name.startswith("part-")]
     assert len(written) > 1
+
+
+def test_many_files_are_not_looked_up_one_by_one(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "logs")
+    made_up_files(folder, **{f"my log 5%_{i}": "action\nview\n" for i in range(40)}, _hidden_1="action\nview\n")
+    spark.sparkContext.setJobGroup("many-files", "")
+    assert csv_logs.read_csv_logs(spark, folder).count() == 40
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("many-files") for stage in status.getJobInfo(job).stageIds]
+    assert stages and max(info.numTasks for info in map(status.getStageInfo, stages) if info) < 40

@@ -447,7 +447,7 @@ def test_every_null_token_is_no_time(spark):
 
 
 def test_lines_of_one_large_file_are_ingested_by_several_tasks(spark, scratch_dir):
-    lines = log_frame(spark, [{"timestamp": "2026-07-01 10:00:00", "action": "view"}] * 40)
+    lines = log_frame(spark, [(i, 1, "2026-07-01 10:00:00", "U1", "view", None, "C1", "intro", None, "web") for i in range(40)])
     lines.coalesce(1).write.parquet(f"{scratch_dir}/in")
     stream, uploads = jobs.read_stream(spark, f"{scratch_dir}/in", lines.schema), uploads_frame(spark, [1])
     jobs.start_incremental_ingest(stream, lambda: uploads, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()

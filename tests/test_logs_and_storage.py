@@ -465,3 +465,27 @@ def test_many_files_are_not_looked_up_one_by_one(spark, scratch_dir):
     status = spark.sparkContext.statusTracker()
     stages = [stage for job in status.getJobIdsForGroup("many-files") for stage in status.getJobInfo(job).stageIds]
     assert stages and max(info.numTasks for info in map(status.getStageInfo, stages) if info) < 40
+
+
+def test_several_tasks_share_a_large_file_with_line_breaks_in_cells(spark, scratch_dir):
+    """The notes are made up for this test; one of them is longer than several splits of the file."""
+    notes = [f'note {i}' if i % 3 else f'a "b",\r\nc {i}\n' * (1 + i % 7) for i in range(3000)]
+    notes[1500] = 'long, "quoted"\n\nnote\n' * 4000
+    folder = os.path.join(scratch_dir, "logs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "5.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("course_name,action,user_id\n")
+        for i, note in enumerate(notes):
+            quoted = note.replace('"', '""')
+            fh.write(f'"{quoted}",view,{i} 5" screen\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        lines = csv_logs.read_csv_logs(spark, folder).orderBy("line_seq").collect()
+        values = csv_logs.read_csv_values(spark, folder).where("name = 'course_name' and n > 0").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [(r["course_name"], r["user_id"]) for r in lines] == [(note, f'{i} 5" screen') for i, note in enumerate(notes)]
+    assert len({r["line_seq"] >> 33 for r in lines}) > 5
+    assert sorted(r["value"] for r in values) == sorted(notes)

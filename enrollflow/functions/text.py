@@ -76,14 +76,17 @@ def title_case(c: Column | str) -> Column:
 
     'ui/ux design' -> 'Ui/Ux Design', "it's 3d" -> "It'S 3D". Nothing is trimmed.
     """
-    pieces = F.regexp_extract_all(col_(c), F.lit(f"([{_CASED}]+|[^{_CASED}]+)"), 1)
-    return F.array_join(
+    c = col_(c)
+    pieces = F.regexp_extract_all(c, F.lit(f"([{_CASED}]+|[^{_CASED}]+)"), 1)
+    titled = F.array_join(
         F.transform(
             pieces,
             lambda p: F.when(p.rlike(f"^[{_CASED}]"), F.initcap(p)).otherwise(p),
         ),
         "",
     )
+    # Plain words with spaces between them, as most titles are, need not be taken apart.
+    return F.when(c.rlike(r"\A[A-Za-z ]*\z"), F.initcap(c)).otherwise(titled)
 
 
 def contains_ci(haystack: Column | str, needle: Column | str) -> Column:

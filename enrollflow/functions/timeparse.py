@@ -75,7 +75,8 @@ def parse_log_timestamp(raw: Column | str) -> Column:
         F.lit(0).cast("decimal(16,6)"),
     )
     return (
-        F.when(s.rlike(_ISO), iso)
+        # The cast reads nearly all of them, many times faster; the rest is for a second 60.
+        F.when(s.rlike(_ISO), F.coalesce(s.try_cast("timestamp_ntz"), iso))
         .when(s.rlike(_SLASHED), slashed)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )

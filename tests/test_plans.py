@@ -124,3 +124,7 @@ def test_store_reads_prune_old_commits(spark, static_plans, root):
 def test_rows_are_spread_before_they_are_combined(spark, root, job):
     plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning") :]
+
+
+def test_action_texts_are_stripped_once(spark, static_plans, root):
+    assert static_plans(raw_logs.normalize_actions(spark, root)).count("lower(") == 1

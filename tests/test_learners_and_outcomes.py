@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from enrollflow.operators import quantiles
+from enrollflow.operators import learners, quantiles
 from enrollflow.operators.corrections import correct_keywords
 from enrollflow.operators.course_identity import course_spellings, unify_courses
 from enrollflow.operators.follow_up import predict_enrollments
+from enrollflow.operators.graphs import stored
 from enrollflow.operators.keyword_gaps import keyword_gaps
 from enrollflow.operators.learners import paths_to_enrollment
 from enrollflow.operators.outcomes import search_outcomes
@@ -109,6 +110,22 @@ def test_frequent_paths_match_counting(spark):
     assert any(len(path) == 3 for path, _ in want)
 
 
+def test_rare_courses_of_a_busy_user_are_not_paired(spark, monkeypatch):
+    written = []
+
+    def counted(df, label):
+        written.append(df.count())
+        return stored(df, label)
+
+    monkeypatch.setattr(learners, "stored", counted)
+    users = ["busy", *(f"u{i}" for i in range(10))]
+    events = [event(action, i, user, course, minutes) for i, user in enumerate(users) for action, course, minutes in (("view", "A", 1), ("enroll", "B", 900))]
+    events += [event("view", 100 + i, "busy", f"V{i}", 2 + i) for i in range(200)] + [event("enroll", 100 + i, "busy", f"E{i}", 300 + i) for i in range(200)]
+    got = paths_to_enrollment(spark.createDataFrame(events, EVENTS)).collect()
+    assert [tuple(r) for r in got] == [(1, ["A"], "B", 11)]
+    assert max(written) < 500  # 200 views before each of 200 enrollments would be 40,000
+
+
 def test_keyword_gaps(spark):
     events = [event("search", i, "u", None, keyword=k) for i, k in enumerate(["Data Viz"] * 4 + ["viz data"] * 2 + ["(sql)"] * 3 + ["/"] * 5)]
     events += [event("view", i, "u", "C1", name=n, keyword=k) for i, (n, k) in enumerate([("Practical data/viz", "x"), ("DATA: viz 2", "data viz")])]
